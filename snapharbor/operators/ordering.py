@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapharbor.session import checkpoint_root
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -47,10 +49,15 @@ def dense_ids(df: DataFrame, order: Sequence, start=1, id_col: str = "id",
 
     ``start`` may be an int or a Column holding a constant. The result does not depend on
     how the input is split: rows equal in ``order`` are equal rows or get ids in an order the
-    caller declared irrelevant. The explicit partition count keeps adaptive execution from
-    re-coalescing the range partitions, so both reads of them agree.
+    caller declared irrelevant.
+
+    The range-sorted, tagged rows are written once with a reliable checkpoint: the counting
+    pass and the numbering pass must see the same partitions, and two independent range
+    shuffles of one input need not sample the same bounds. The checkpoint also cuts lineage,
+    so a lost executor does not trigger a re-sort.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
     keyed = df.withColumns({f"_o{i}": c for i, c in enumerate(order_cols)})
@@ -59,7 +66,7 @@ def dense_ids(df: DataFrame, order: Sequence, start=1, id_col: str = "id",
     tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumns({
         "_part": F.shiftright(F.col("_mid"), 33),
         "_local": F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)),
-    })
+    }).checkpoint(eager=True)
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -1,4 +1,235 @@
 """Reference SQL for checking the jobs: DuckDB statements over the stored tables registered as
-views under their own names. Each states what its job must return."""
+views under their own names. Each states, independently of the Spark code, what its job must
+return with default parameters. Jobs whose input is CSV or map-valued have no entry here and
+are checked by tests instead.
+"""
 
-QUERIES: dict[str, str] = {}
+from __future__ import annotations
+
+
+def _pid(c: str) -> str:
+    """Text as bigint when it is ASCII digits fitting one."""
+    return f"(CASE WHEN regexp_full_match({c}, '[0-9]+') THEN TRY_CAST({c} AS BIGINT) END)"
+
+
+def _trim(c: str) -> str:
+    return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+
+_RANK = ("(CASE source WHEN 'by_date' THEN 1 WHEN 'by_date_1' THEN 2 WHEN 'date_slice' THEN 3 "
+         "WHEN 'from_queries' THEN 4 END)")
+
+
+def _lastseg(u: str) -> str:
+    return f"(CASE WHEN {u} IS NOT NULL AND {u} <> '' THEN regexp_extract({u}, '[^/]*$') END)"
+
+
+def _pad11dir(fn: str) -> str:
+    return f"('store/' || array_to_string(string_split(lpad(split_part({fn}, '_', 1), 11, '0'), ''), '/'))"
+
+
+def _fields(line: str = "line") -> str:
+    return f"string_split(regexp_replace(regexp_replace({line}, '\\r$', ''), ' {{2,}}', '\t', 'g'), '\t')"
+
+
+_OPEN = "(1,2,3,4,5,6,7,8)"
+_HAS_URL = "(original_url IS NOT NULL AND original_url <> '')"
+_LATEST_LEDGER = """
+latest AS (SELECT photo_id, arg_max(struct_pack(status, downloader, started), entry_seq) AS w
+           FROM download_log GROUP BY photo_id)"""
+_FIRST_CAT = """
+firstcat AS (SELECT photo_id, arg_min(original_url, id) AS original_url FROM catalog GROUP BY photo_id)"""
+
+QUERIES: dict[str, str] = {
+    "id_range_batch": "SELECT id, photo_id, original_url, (id - 1) // 200 AS batch_id FROM catalog WHERE id >= 1",
+    "original_url_repair": """
+        SELECT id, photo_id, original_url, r AS repaired_url, r <> original_url AS repaired FROM (
+          SELECT *, CASE WHEN suffix(original_url, '.jpg') AND NOT suffix(original_url, '_o.jpg')
+                    THEN left(original_url, length(original_url) - 4) || '_o.jpg' ELSE original_url END AS r
+          FROM catalog)""",
+    "storage_layout": f"""
+        SELECT id, photo_id, d AS dir, fn AS filename, d || '/' || fn AS filepath FROM (
+          SELECT id, photo_id, fn, CASE WHEN fn IS NOT NULL THEN {_pad11dir('fn')} END AS d
+          FROM (SELECT *, {_lastseg('original_url')} AS fn FROM catalog))""",
+    "license_enrich": """
+        SELECT id, photo_id, license,
+          CASE license WHEN 0 THEN '' WHEN 1 THEN 'https://creativecommons.org/licenses/by-nc-sa/2.0/'
+            WHEN 2 THEN 'https://creativecommons.org/licenses/by-nc/2.0/'
+            WHEN 3 THEN 'https://creativecommons.org/licenses/by-nc-nd/2.0/'
+            WHEN 4 THEN 'https://creativecommons.org/licenses/by/2.0/'
+            WHEN 5 THEN 'https://creativecommons.org/licenses/by-sa/2.0/'
+            WHEN 6 THEN 'https://creativecommons.org/licenses/by-nd/2.0/'
+            WHEN 7 THEN 'http://www.photos.example.com/commons/usage/'
+            WHEN 8 THEN 'http://www.usa.gov/copyright.shtml' END AS license_url,
+          CASE license WHEN 0 THEN 'is All Rights Reserved'
+            WHEN 1 THEN 'is licensed under a <a rel="license" href="https://creativecommons.org/licenses/by-nc-sa/2.0/">Creative Commons Attribution-NonCommercial-ShareAlike 2.0 Generic License</a>'
+            WHEN 2 THEN 'is licensed under a <a rel="license" href="https://creativecommons.org/licenses/by-nc/2.0/">Creative Commons Attribution-NonCommercial 2.0 Generic License</a>'
+            WHEN 3 THEN 'is licensed under a <a rel="license" href="https://creativecommons.org/licenses/by-nc-nd/2.0/">Creative Commons Attribution-NonCommercial-NoDerivatives 2.0 Generic License</a>'
+            WHEN 4 THEN 'is licensed under a <a rel="license" href="https://creativecommons.org/licenses/by/2.0/">Creative Commons Attribution 2.0 Generic License</a>'
+            WHEN 5 THEN 'is licensed under a <a rel="license" href="https://creativecommons.org/licenses/by-sa/2.0/">Creative Commons Attribution-ShareAlike 2.0 Generic License</a>'
+            WHEN 6 THEN 'is licensed under a <a rel="license" href="https://creativecommons.org/licenses/by-nd/2.0/">Creative Commons Attribution-NoDerivatives 2.0 Generic License</a>'
+            WHEN 7 THEN 'has <a rel="license" href="http://www.photos.example.com/commons/usage/">no known copyright restrictions</a>'
+            WHEN 8 THEN 'is <a rel="license" href="http://www.usa.gov/copyright.shtml">a United States Government Work</a>'
+          END AS license_phrase
+        FROM catalog""",
+    "pending_downloads": """
+        SELECT * FROM catalog c WHERE NOT EXISTS (SELECT 1 FROM download_log d WHERE d.photo_id = c.photo_id)""",
+    "download_plan": f"""
+        WITH todo AS (
+          SELECT * FROM catalog c WHERE license IN {_OPEN} AND {_HAS_URL} AND NOT contains(original_url, 'video')
+            AND NOT EXISTS (SELECT 1 FROM download_log d WHERE d.photo_id = c.photo_id)),
+        firsts AS (SELECT * FROM todo QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY id) = 1)
+        SELECT id, photo_id, license, original_url, d AS dir, fn AS filename, d || '/' || fn AS filepath FROM (
+          SELECT *, {_pad11dir('fn')} AS d FROM (SELECT *, {_lastseg('original_url')} AS fn FROM firsts))""",
+    "drop_videos": """
+        SELECT id, photo_id, original_url, title FROM catalog WHERE NOT coalesce(contains(original_url, 'video'), false)""",
+    "catalog_scan": "SELECT id, photo_id, original_url FROM catalog",
+    "delimited_export": """
+        SELECT CAST(photo_id AS VARCHAR) || chr(9) || replace(replace(replace(replace(original_url, '\\', '\\\\'),
+               chr(9), '\\t'), chr(10), '\\n'), chr(13), '\\r') AS line FROM catalog""",
+    "offset_page": """
+        SELECT * FROM (SELECT row_number() OVER (ORDER BY id) - 1 AS position, id, photo_id, original_url FROM catalog)
+        WHERE position >= 0 AND position < 10000""",
+    "download_ledger_apply": f"""
+        WITH {_LATEST_LEDGER.strip()}, {_FIRST_CAT.strip()},
+        attempts AS (SELECT photo_id, count(DISTINCT CASE WHEN status = -1 THEN entry_seq END) AS attempts
+                     FROM download_log GROUP BY photo_id)
+        SELECT l.photo_id, w.status, w.downloader, w.started, a.attempts,
+          CASE WHEN w.status = 0 AND f.photo_id IS NOT NULL AND f.original_url <> ''
+               THEN {_pad11dir(_lastseg('f.original_url'))} || '/' || {_lastseg('f.original_url')} END AS filepath
+        FROM latest l JOIN attempts a USING (photo_id) LEFT JOIN firstcat f USING (photo_id)""",
+    "resume_downloads": f"""
+        WITH {_LATEST_LEDGER.strip()}, {_FIRST_CAT.strip()}
+        SELECT l.photo_id, w.downloader, w.started, f.original_url
+        FROM latest l LEFT JOIN firstcat f USING (photo_id) WHERE w.status = -1""",
+    "download_status_summary": f"""
+        WITH {_LATEST_LEDGER.strip()}
+        SELECT w.downloader AS downloader, w.status AS status, count(DISTINCT photo_id) AS photos,
+               max(w.started) AS last_started FROM latest GROUP BY ALL""",
+    "daily_download_counts": """
+        SELECT CAST(started AT TIME ZONE 'UTC' AS DATE) AS day, downloader,
+          count(*) FILTER (WHERE status = -1) AS started, count(*) FILTER (WHERE status = 0) AS done,
+          count(*) FILTER (WHERE status = 1) AS download_errors, count(*) FILTER (WHERE status = 2) AS write_errors
+        FROM (SELECT DISTINCT * FROM download_log) GROUP BY ALL""",
+    "next_batch": """
+        WITH o AS (SELECT arg_max(ids_offset, id) AS o FROM batch_offsets)
+        SELECT id, photo_id, license, original_url, owner, owner_name, title, accessed, o.o + 200 AS next_offset
+        FROM catalog, o WHERE id >= o.o AND id < o.o + 200""",
+    "unify_sources": f"""
+        SELECT {_pid(_trim('photo_id'))} AS photo_id, license, original_url, owner, owner_name, title, source,
+               {_RANK} AS source_rank FROM harvest_photos""",
+    "license_filter": f"SELECT * FROM harvest_photos WHERE license IN {_OPEN}",
+    "catalog_unify": f"""
+        WITH v AS (SELECT * REPLACE ({_pid(_trim('photo_id'))} AS photo_id), {_RANK} AS source_rank
+                   FROM harvest_photos WHERE {_pid(_trim('photo_id'))} IS NOT NULL),
+        w AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY source_rank, arrival_seq) = 1)
+        SELECT row_number() OVER (ORDER BY source_rank, arrival_seq) AS id, photo_id, license, original_url, owner,
+               owner_name, title, accessed, source, source_rank, arrival_seq FROM w""",
+    "dense_ids": f"""
+        SELECT row_number() OVER (ORDER BY {_RANK}, arrival_seq) AS id, * FROM harvest_photos""",
+    "insert_ignore": f"""
+        WITH v AS (SELECT * REPLACE ({_pid(_trim('photo_id'))} AS photo_id), {_RANK} AS r
+                   FROM harvest_photos WHERE {_pid(_trim('photo_id'))} IS NOT NULL)
+        SELECT photo_id, license, original_url, owner, owner_name, title, accessed, source, arrival_seq FROM v
+        WHERE photo_id NOT IN (SELECT photo_id FROM catalog)
+        QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY r, arrival_seq) = 1""",
+    "duplicate_report": f"""
+        WITH v AS (SELECT * REPLACE ({_pid(_trim('photo_id'))} AS photo_id), {_RANK} AS r
+                   FROM harvest_photos WHERE {_pid(_trim('photo_id'))} IS NOT NULL),
+        n AS (SELECT *, row_number() OVER (PARTITION BY photo_id ORDER BY r, arrival_seq) AS rn,
+                     photo_id IN (SELECT photo_id FROM catalog) AS known FROM v)
+        SELECT photo_id, license, original_url, owner, owner_name, title, accessed, source, arrival_seq,
+               CASE WHEN known THEN 'in_target' ELSE 'repeat' END AS reason
+        FROM n WHERE known OR rn > 1""",
+    "harvest_coverage_report": f"""
+        WITH h AS (SELECT *, {_pid(_trim('photo_id'))} AS pid FROM harvest_photos),
+        p AS (SELECT source, pid, bool_or(license IN {_OPEN} AND {_HAS_URL}) AS usable,
+                     pid IN (SELECT photo_id FROM catalog) AS known
+              FROM h WHERE pid IS NOT NULL GROUP BY source, pid)
+        SELECT source, (SELECT count(*) FROM h h2 WHERE h2.source = s.source) AS rows,
+               (SELECT count(*) FROM h h2 WHERE h2.source = s.source AND pid IS NULL) AS bad_ids,
+               coalesce((SELECT count(*) FROM p WHERE p.source = s.source), 0) AS photos,
+               coalesce((SELECT count(*) FROM p WHERE p.source = s.source AND usable), 0) AS usable,
+               coalesce((SELECT count(*) FROM p WHERE p.source = s.source AND NOT known), 0) AS new_photos
+        FROM (SELECT DISTINCT source FROM h) s""",
+    "bulk_dump_ingest": f"""
+        SELECT file_name, line_no, f[1] AS photo_id_text, {_pid('f[1]')} AS photo_id, f[15] AS original_url
+        FROM (SELECT *, {_fields()} AS f FROM dump_lines)""",
+    "dump_reconcile": f"""
+        WITH l AS (SELECT file_name, line_no, {_fields()} AS f FROM dump_lines),
+        v AS (SELECT file_name, line_no,
+                CASE WHEN {_pid('f[1]')} IS NOT NULL AND (starts_with(f[15], 'http://') OR starts_with(f[15], 'https://'))
+                     THEN {_pid('f[1]')} END AS photo_id, f[15] AS u FROM l),
+        r AS (SELECT *, row_number() OVER (PARTITION BY photo_id ORDER BY file_name, line_no) AS rn FROM v)
+        SELECT file_name, line_no,
+          CASE WHEN photo_id IS NULL THEN 'reject'
+               WHEN photo_id IN (SELECT photo_id FROM catalog) OR rn > 1 THEN 'duplicate' ELSE 'new' END AS status,
+          photo_id, CASE WHEN photo_id IS NOT NULL THEN u END AS original_url FROM r""",
+    "unify_dedup": f"""
+        WITH h AS (SELECT {_pid(_trim('photo_id'))} AS photo_id, license, original_url, owner, owner_name, title,
+                          source, {_RANK} AS source_rank, arrival_seq AS s, NULL::VARCHAR AS f, NULL::BIGINT AS l
+                   FROM harvest_photos),
+        d AS (SELECT {_pid('f[1]')} AS photo_id, NULL::INT AS license, f[15] AS original_url, NULL::VARCHAR AS owner,
+                     NULL::VARCHAR AS owner_name, NULL::VARCHAR AS title, 'dump' AS source, 5 AS source_rank,
+                     NULL::BIGINT AS s, file_name AS f, line_no AS l
+              FROM (SELECT *, {_fields()} AS f FROM dump_lines) WHERE len(f) >= 15)
+        SELECT photo_id, license, original_url, owner, owner_name, title, source, source_rank
+        FROM (SELECT * FROM h UNION ALL SELECT * FROM d) WHERE photo_id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY source_rank, s, f, l) = 1""",
+    "slice_assign": f"""
+        SELECT file_name, line_no, photo_id, uploaded,
+          CASE WHEN uploaded >= 1398683777 AND uploaded < 1455408000 THEN (uploaded - 1398683777) // 600 + 1 END
+            AS time_slice_id
+        FROM (SELECT file_name, line_no, {_pid('f[1]')} AS photo_id, {_pid('f[5]')} AS uploaded
+              FROM (SELECT *, {_fields()} AS f FROM dump_lines))
+        WHERE photo_id IS NOT NULL AND uploaded IS NOT NULL""",
+    "page_expand": """
+        SELECT task_id, kind, CAST(unnest(range(greatest(page_current, 1), page_total + 1)) AS INT) AS page
+        FROM search_tasks WHERE greatest(page_current, 1) <= page_total""",
+    "unfinished_tasks": """
+        SELECT task_id, kind, worker, page_total, page_current, state,
+               state IN ('fresh', 'claimed', 'partial', 'last_page') AS resumable FROM (
+          SELECT *, CASE WHEN worker IS NULL THEN 'fresh' WHEN page_total = 0 THEN 'claimed'
+            WHEN page_current < page_total THEN 'partial' WHEN page_current = page_total THEN 'last_page'
+            WHEN page_current = page_total + 1 THEN 'done' ELSE 'abandoned' END AS state FROM search_tasks)""",
+    "query_log_filter": """
+        SELECT line_no, line FROM phrase_log
+        WHERE NOT contains(line, 'http') AND NOT contains(line, '}') AND NOT regexp_full_match(line, '\\s*')
+          AND NOT list_contains(string_split(',`''~^<>.?/_=|\\:;-', ''), left(line, 1))""",
+    "singleton_queries": """
+        SELECT line, min(line_no) AS line_no FROM phrase_log
+        WHERE NOT contains(line, 'http') AND NOT contains(line, '}') AND NOT regexp_full_match(line, '\\s*')
+          AND NOT list_contains(string_split(',`''~^<>.?/_=|\\:;-', ''), left(line, 1))
+        GROUP BY line HAVING count(*) = 1""",
+    "query_task_load": f"""
+        WITH c AS (SELECT line_no, left({_trim('line')}, 255) AS query FROM phrase_log),
+        f AS (SELECT * FROM c WHERE query <> '' QUALIFY row_number() OVER (PARTITION BY lower(query) ORDER BY line_no) = 1)
+        SELECT row_number() OVER (ORDER BY line_no) AS query_id, query, line_no FROM f""",
+    "query_shuffle": """
+        SELECT line_no, line, row_number() OVER (ORDER BY md5(line), line_no) AS position FROM phrase_log""",
+    "search_plan_build": f"""
+        WITH k AS (SELECT line, min(line_no) AS line_no FROM phrase_log
+          WHERE NOT contains(line, 'http') AND NOT contains(line, '}}') AND NOT regexp_full_match(line, '\\s*')
+            AND NOT list_contains(string_split(',`''~^<>.?/_=|\\:;-', ''), left(line, 1))
+          GROUP BY line HAVING count(*) = 1),
+        c AS (SELECT md5(line) AS h, line_no, left({_trim('line')}, 255) AS query FROM k),
+        f AS (SELECT * FROM c WHERE query <> '' QUALIFY row_number() OVER (PARTITION BY lower(query) ORDER BY h, line_no) = 1)
+        SELECT row_number() OVER (ORDER BY h, line_no) AS query_id, query FROM f""",
+    "top_owners": f"""
+        SELECT owner, photos, CAST(row_number() OVER (ORDER BY photos DESC, owner) AS INT) AS rank FROM (
+          SELECT owner, count(DISTINCT photo_id) AS photos FROM catalog WHERE license IN {_OPEN} AND {_HAS_URL}
+          GROUP BY owner) ORDER BY photos DESC, owner LIMIT 20""",
+    "store_audit": f"""
+        WITH r AS (SELECT id, photo_id, CASE WHEN suffix(original_url, '.jpg') AND NOT suffix(original_url, '_o.jpg')
+                    THEN left(original_url, length(original_url) - 4) || '_o.jpg' ELSE original_url END AS u
+                   FROM catalog WHERE original_url <> ''),
+        p AS (SELECT id, photo_id, {_pad11dir(_lastseg('u'))} || '/' || {_lastseg('u')} AS filepath FROM r)
+        SELECT id, photo_id, p.filepath, s.path IS NOT NULL AS listed, coalesce(s.path IS NOT NULL AND s.size > 0, false)
+               AS present FROM p LEFT JOIN store_listing s ON s.path = p.filepath""",
+    "journal_load": """
+        WITH j AS (SELECT host, line_no, string_split_regex(regexp_replace(line, '\\s+$', ''), '\\s+') AS f
+                   FROM client_logs WHERE log = 'journal' AND starts_with(line, 'U '))
+        SELECT host, line_no, url_decode(replace(f[2], '+', '%2B')) AS file, CAST(f[3] AS BIGINT) AS mtime, f[4] AS item,
+               url_decode(replace(f[5], '+', '%2B')) AS filename
+        FROM j WHERE len(f) = 5 AND regexp_full_match(f[3], '-?[0-9]+')""",
+}
