@@ -35,11 +35,13 @@ def read_output(spark: SparkSession, out: str, schema: str) -> DataFrame:
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a Parquet dataset folder, or over one Parquet file (its folder,
-    filtered to that file name: the file source watches folders, not files)."""
+    """A file stream over a Parquet dataset folder, a glob of folders, or one Parquet file (its
+    folder, filtered to that file name: the file source watches folders, not files)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if any(ch in path for ch in "*?[{"):
+        return reader.parquet(path)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.getFileStatus(jpath).isFile():
