@@ -37,9 +37,15 @@ def drop_videos(catalog: DataFrame, scope: str = "url") -> DataFrame:
     return catalog.where(~hit)
 
 
+def ledger_keys(download_log: DataFrame) -> DataFrame:
+    """Distinct photo ids of the ledger. A photo has several ledger rows; de-duplicating
+    map-side first means the anti-join shuffles one row per photo, hashed as the join needs."""
+    return download_log.select("photo_id").distinct()
+
+
 def pending_downloads(catalog: DataFrame, download_log: DataFrame) -> DataFrame:
     """Catalogue rows whose photo never entered the ledger, whatever the ledger status."""
-    return catalog.join(download_log.select("photo_id"), "photo_id", "left_anti").select(*CATALOG_COLUMNS)
+    return catalog.join(ledger_keys(download_log), "photo_id", "left_anti").select(*CATALOG_COLUMNS)
 
 
 def first_catalog_row(catalog: DataFrame, cols=("original_url",)) -> DataFrame:
@@ -53,7 +59,7 @@ def download_plan(catalog: DataFrame, download_log: DataFrame, root: str = DEFAU
     wanted = (catalog.select("id", "photo_id", "license", "original_url")
               .where(F.col("license").isin(list(OPEN_LICENSES)) & has_url()
                      & ~F.col("original_url").contains("video")))
-    todo = wanted.join(download_log.select("photo_id"), "photo_id", "left_anti")
+    todo = wanted.join(ledger_keys(download_log), "photo_id", "left_anti")
     firsts = first_per_key(todo, ["photo_id"], ["id"])
     return firsts.withColumns(layout_columns(root=root)).select(
         "id", "photo_id", "license", "original_url", "dir", "filename", "filepath")
