@@ -40,28 +40,15 @@ latest AS (SELECT photo_id, arg_max(struct_pack(status, downloader, started), en
 _FIRST_CAT = """
 firstcat AS (SELECT photo_id, arg_min(original_url, id) AS original_url FROM catalog GROUP BY photo_id)"""
 
-QUERIES: dict[str, str] = {
-    "id_range_batch": "SELECT id, photo_id, original_url, (id - 1) // 200 AS batch_id FROM catalog WHERE id >= 1",
-    "original_url_repair": """
-        SELECT id, photo_id, original_url, r AS repaired_url, r <> original_url AS repaired FROM (
-          SELECT *, CASE WHEN suffix(original_url, '.jpg') AND NOT suffix(original_url, '_o.jpg')
-                    THEN left(original_url, length(original_url) - 4) || '_o.jpg' ELSE original_url END AS r
-          FROM catalog)""",
-    "storage_layout": f"""
-        SELECT id, photo_id, d AS dir, fn AS filename, d || '/' || fn AS filepath FROM (
-          SELECT id, photo_id, fn, CASE WHEN fn IS NOT NULL THEN {_pad11dir('fn')} END AS d
-          FROM (SELECT *, {_lastseg('original_url')} AS fn FROM catalog))""",
-    "license_enrich": """
-        SELECT id, photo_id, license,
-          CASE license WHEN 0 THEN '' WHEN 1 THEN 'https://creativecommons.org/licenses/by-nc-sa/2.0/'
+_LICENSE_URL = """CASE license WHEN 0 THEN '' WHEN 1 THEN 'https://creativecommons.org/licenses/by-nc-sa/2.0/'
             WHEN 2 THEN 'https://creativecommons.org/licenses/by-nc/2.0/'
             WHEN 3 THEN 'https://creativecommons.org/licenses/by-nc-nd/2.0/'
             WHEN 4 THEN 'https://creativecommons.org/licenses/by/2.0/'
             WHEN 5 THEN 'https://creativecommons.org/licenses/by-sa/2.0/'
             WHEN 6 THEN 'https://creativecommons.org/licenses/by-nd/2.0/'
             WHEN 7 THEN 'http://www.photos.example.com/commons/usage/'
-            WHEN 8 THEN 'http://www.usa.gov/copyright.shtml' END AS license_url,
-          CASE license WHEN 0 THEN 'is All Rights Reserved'
+            WHEN 8 THEN 'http://www.usa.gov/copyright.shtml' END"""
+_LICENSE_PHRASE = """CASE license WHEN 0 THEN 'is All Rights Reserved'
             WHEN 1 THEN 'is licensed under a <a rel="license" href="https://creativecommons.org/licenses/by-nc-sa/2.0/">Creative Commons Attribution-NonCommercial-ShareAlike 2.0 Generic License</a>'
             WHEN 2 THEN 'is licensed under a <a rel="license" href="https://creativecommons.org/licenses/by-nc/2.0/">Creative Commons Attribution-NonCommercial 2.0 Generic License</a>'
             WHEN 3 THEN 'is licensed under a <a rel="license" href="https://creativecommons.org/licenses/by-nc-nd/2.0/">Creative Commons Attribution-NonCommercial-NoDerivatives 2.0 Generic License</a>'
@@ -70,7 +57,21 @@ QUERIES: dict[str, str] = {
             WHEN 6 THEN 'is licensed under a <a rel="license" href="https://creativecommons.org/licenses/by-nd/2.0/">Creative Commons Attribution-NoDerivatives 2.0 Generic License</a>'
             WHEN 7 THEN 'has <a rel="license" href="http://www.photos.example.com/commons/usage/">no known copyright restrictions</a>'
             WHEN 8 THEN 'is <a rel="license" href="http://www.usa.gov/copyright.shtml">a United States Government Work</a>'
-          END AS license_phrase
+          END"""
+
+QUERIES: dict[str, str] = {
+    "id_range_batch": "SELECT id, photo_id, original_url, (id - 1) // 200 AS batch_id FROM catalog WHERE id >= 1",
+    "original_url_repair": """
+        SELECT id, photo_id, original_url, r AS repaired_url, r <> original_url AS repaired FROM (
+          SELECT *, CASE WHEN suffix(original_url, '.jpg') AND NOT suffix(original_url, '_o.jpg')
+                    THEN left(original_url, length(original_url) - 4) || '_o.jpg' ELSE original_url END AS r
+          FROM catalog)""",
+    "storage_layout": f"""
+        SELECT id, photo_id, d AS dir, fn AS filename, d || '/' || fn AS filepath FROM (
+          SELECT id, photo_id, fn, CASE WHEN fn IS NOT NULL THEN {_pad11dir('fn')} END AS d
+          FROM (SELECT *, {_lastseg('original_url')} AS fn FROM catalog))""",
+    "license_enrich": f"""
+        SELECT id, photo_id, license, {_LICENSE_URL} AS license_url, {_LICENSE_PHRASE} AS license_phrase
         FROM catalog""",
     "pending_downloads": """
         SELECT * FROM catalog c WHERE NOT EXISTS (SELECT 1 FROM download_log d WHERE d.photo_id = c.photo_id)""",
@@ -233,3 +234,202 @@ QUERIES: dict[str, str] = {
                url_decode(replace(f[5], '+', '%2B')) AS filename
         FROM j WHERE len(f) = 5 AND regexp_full_match(f[3], '-?[0-9]+')""",
 }
+
+
+def _int(t: str) -> str:
+    """A JSON leaf's text as int when it is ASCII digits fitting one."""
+    return f"(CASE WHEN regexp_full_match({t}, '[0-9]+') THEN TRY_CAST({t} AS INT) END)"
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _shq(x: str) -> str:
+    """Shell single quoting of a SQL text expression."""
+    return f"({_lit(chr(39))} || replace({x}, {_lit(chr(39))}, {_lit(chr(39) + chr(92) + chr(39) + chr(39))}) || {_lit(chr(39))})"
+
+
+def _esc(x: str) -> str:
+    return f"replace(replace(replace(replace({x}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '\"', '&quot;')"
+
+
+# One row per photo element of answered-or-not pages with status 200 and a photos.photo array.
+_ELEMENTS = """
+p AS (SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN json_extract(body, '$.photos.photo') END AS arr
+      FROM search_pages),
+e AS (SELECT p.* EXCLUDE (arr), unnest(json_extract(arr, '$[*]')) AS el,
+             generate_subscripts(json_extract(arr, '$[*]'), 1) - 1 AS position
+      FROM p WHERE json_type(arr) = 'ARRAY')"""
+
+_QUALIFYING = f"""{_ELEMENTS.strip()},
+qe AS (SELECT fetched_at, response_id, task_id, page, position,
+              {_pid("json_extract_string(el, '$.id')")} AS photo_id,
+              {_int("json_extract_string(el, '$.license')")} AS license,
+              json_extract_string(el, '$.url_o') AS original_url, json_extract_string(el, '$.owner') AS owner,
+              json_extract_string(el, '$.ownername') AS owner_name, json_extract_string(el, '$.title') AS title
+       FROM e WHERE json_extract_string(body, '$.stat') = 'ok'),
+q AS (SELECT * FROM qe WHERE photo_id IS NOT NULL AND original_url IS NOT NULL AND original_url <> ''
+      AND license IN {_OPEN})"""
+
+_ANSWERED = f"""
+a AS (SELECT task_id, page, fetched_at, response_id, {_int("json_extract_string(body, '$.photos.pages')")} AS pages
+      FROM search_pages WHERE status = 200 AND json_valid(body) AND json_extract_string(body, '$.stat') = 'ok'),
+lat AS (SELECT task_id, pages AS lp FROM a
+        QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY fetched_at DESC, response_id DESC) = 1),
+d AS (SELECT DISTINCT task_id, page FROM a WHERE page >= 1),
+r AS (SELECT task_id, max(CASE WHEN page = rn THEN page ELSE 0 END) AS run
+      FROM (SELECT *, row_number() OVER (PARTITION BY task_id ORDER BY page) AS rn FROM d) GROUP BY task_id),
+prog AS (SELECT t.*, lat.task_id IS NOT NULL AS answered, coalesce(lat.lp, t.page_total) AS n, coalesce(r.run, 0) AS run
+         FROM search_tasks t LEFT JOIN lat USING (task_id) LEFT JOIN r USING (task_id))"""
+
+_ERROR_RE = (r"^\w+ +(\w{3}) +(\d{1,2}) +(\d{1,2}):(\d{2}):(\d{2}) +(PST|PDT|UTC) +(\d{4}) - "
+             r"(\S+): EXIT DUE TO ERROR:(.*)$")
+
+_JOURNAL = """
+j AS (SELECT host, line_no, string_split_regex(regexp_replace(line, '\\s+$', ''), '\\s+') AS f
+      FROM client_logs WHERE log = 'journal' AND starts_with(line, 'U ')),
+jl AS (SELECT host, line_no, url_decode(replace(f[2], '+', '%2B')) AS file, CAST(f[3] AS BIGINT) AS mtime,
+              f[4] AS item, url_decode(replace(f[5], '+', '%2B')) AS filename
+       FROM j WHERE len(f) = 5 AND regexp_full_match(f[3], '-?[0-9]+'))"""
+
+_TOKENS = "list_distinct(list_filter(regexp_split_to_array(lower({x}), '[^\\p{{L}}\\p{{Nd}}]+'), lambda t: t <> ''))"
+
+QUERIES.update({
+    "search_response_flatten": f"""
+        WITH {_ELEMENTS.strip()}
+        SELECT response_id, task_id, CAST(position AS INT) AS position,
+               {_pid("json_extract_string(el, '$.id')")} AS photo_id,
+               {_int("json_extract_string(el, '$.license')")} AS license,
+               json_extract_string(el, '$.url_o') AS original_url, json_extract_string(el, '$.owner') AS owner,
+               json_extract_string(el, '$.ownername') AS owner_name, json_extract_string(el, '$.title') AS title,
+               {_int("json_extract_string(body, '$.photos.page')")} AS page_no,
+               {_int("json_extract_string(body, '$.photos.pages')")} AS pages
+        FROM e""",
+    "downloadable_records": f"""
+        WITH {_ELEMENTS.strip()}
+        SELECT response_id, CAST(position AS INT) AS position, {_pid("json_extract_string(el, '$.id')")} AS photo_id,
+               json_extract_string(el, '$.url_o') AS original_url
+        FROM e WHERE list_contains(json_keys(el), 'url_o')""",
+    "harvest_load": f"""
+        WITH {_QUALIFYING.strip()}
+        SELECT photo_id, license, original_url, owner, owner_name, title, response_id, task_id, page FROM q
+        WHERE photo_id NOT IN (SELECT photo_id FROM catalog)
+        QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY fetched_at, response_id, position) = 1""",
+    "download_queue_feed": f"""
+        WITH {_QUALIFYING.strip()},
+        f AS (SELECT * FROM q QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY fetched_at, response_id,
+                                                                  position) = 1),
+        h AS (SELECT DISTINCT {_pid(_trim('photo_id'))} AS pid FROM harvest_photos),
+        g AS (SELECT f.*, photo_id NOT IN (SELECT pid FROM h WHERE pid IS NOT NULL) AS to_store,
+                     photo_id NOT IN (SELECT photo_id FROM catalog) AS to_queue FROM f)
+        SELECT photo_id, original_url, to_store, to_queue,
+               CASE WHEN to_queue THEN (SELECT max(id) FROM catalog)
+                    + row_number() OVER (PARTITION BY to_queue ORDER BY fetched_at, response_id, position) END
+                 AS queue_id
+        FROM g""",
+    "task_progress_update": f"""
+        WITH {_ANSWERED.strip()}
+        SELECT task_id, CAST(n AS INT) AS page_total, CAST(greatest(page_current, run + 1) AS INT) AS page_current,
+               page_current >= page_total + 2 AS abandoned FROM prog""",
+    "harvest_resume": f"""
+        WITH {_ANSWERED.strip()},
+        live AS (SELECT * FROM prog WHERE page_current < page_total + 2),
+        ranged AS (SELECT task_id, kind, unnest(range(greatest(page_current, 1), n + 1)) AS page FROM live
+                   WHERE NOT (NOT answered AND page_total = 0) AND greatest(page_current, 1) <= n)
+        SELECT task_id, kind, 1 AS page FROM live WHERE NOT answered AND page_total = 0
+        UNION ALL
+        SELECT task_id, kind, CAST(page AS INT) FROM ranged r
+        WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.task_id = r.task_id AND d.page = r.page)""",
+    "search_yield_by_kind": f"""
+        WITH u AS (SELECT * FROM search_pages WHERE status = 200 AND json_valid(body)
+                     AND json_extract_string(body, '$.stat') = 'ok'
+                   QUALIFY row_number() OVER (PARTITION BY task_id, page ORDER BY fetched_at DESC, response_id DESC) = 1),
+        uk AS (SELECT u.*, t.kind FROM u JOIN search_tasks t USING (task_id)),
+        e AS (SELECT kind, unnest(json_extract(json_extract(body, '$.photos.photo'), '$[*]')) AS el FROM uk
+              WHERE json_type(json_extract(body, '$.photos.photo')) = 'ARRAY'),
+        ev AS (SELECT kind, json_extract_string(el, '$.url_o') AS url, {_pid("json_extract_string(el, '$.id')")} AS pid,
+                      {_int("json_extract_string(el, '$.license')")} AS lic FROM e),
+        ec AS (SELECT kind, count(*) AS elements, count(*) FILTER (WHERE url IS NOT NULL AND url <> '') AS with_url,
+                      count(DISTINCT CASE WHEN url IS NOT NULL AND url <> '' AND lic IN {_OPEN} THEN pid END) AS qualifying
+               FROM ev GROUP BY kind),
+        pc AS (SELECT kind, count(DISTINCT task_id) AS answered, count(*) AS pages FROM uk GROUP BY kind),
+        tc AS (SELECT kind, count(*) AS tasks FROM search_tasks GROUP BY kind)
+        SELECT kind, tasks, coalesce(answered, 0) AS answered, coalesce(pages, 0) AS pages,
+               coalesce(elements, 0) AS elements, coalesce(with_url, 0) AS with_url, coalesce(qualifying, 0) AS qualifying
+        FROM tc LEFT JOIN pc USING (kind) LEFT JOIN ec USING (kind)""",
+    "query_match": f"""
+        WITH q AS (SELECT task_id, {_TOKENS.format(x='query')} AS qt FROM search_tasks WHERE kind = 'query'),
+        c AS (SELECT photo_id, {_TOKENS.format(x='title')} AS tt FROM catalog WHERE title IS NOT NULL)
+        SELECT DISTINCT task_id, photo_id FROM q, c WHERE len(qt) > 0 AND list_has_all(tt, qt)""",
+    "failure_summary": f"""
+        WITH m AS (SELECT regexp_extract(line, {_lit(_ERROR_RE)},
+                            ['mon', 'd', 'hh', 'mi', 'ss', 'z', 'y', 'host', 'rest']) AS s
+                   FROM client_logs WHERE log = 'error' AND regexp_matches(line, {_lit(_ERROR_RE)})),
+        t AS (SELECT s.host AS host, trim(regexp_replace(trim(s.rest, ' '), '^- ', ''), ' ') AS stage,
+                     make_timestamp(CAST(s.y AS BIGINT),
+                       list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], s.mon),
+                       CAST(s.d AS BIGINT), CAST(s.hh AS BIGINT), CAST(s.mi AS BIGINT), CAST(s.ss AS DOUBLE))
+                     + CASE s.z WHEN 'PST' THEN INTERVAL 8 HOUR WHEN 'PDT' THEN INTERVAL 7 HOUR ELSE INTERVAL 0 HOUR END
+                       AS ts
+              FROM m)
+        SELECT host, stage, count(*) AS failures, min(ts) AS first_at, max(ts) AS last_at FROM t GROUP BY ALL""",
+    "journal_latest": f"""
+        WITH {_JOURNAL.strip()}
+        SELECT host, file, line_no, mtime, item, filename FROM jl
+        QUALIFY row_number() OVER (PARTITION BY host, file ORDER BY line_no DESC) = 1""",
+    "attribution_render": f"""
+        SELECT id, photo_id, CASE WHEN ({_LICENSE_PHRASE}) IS NOT NULL THEN
+          '<span xmlns:dct="http://purl.org/dc/terms/" href="http://purl.org/dc/dcmitype/StillImage" property="dct:title" rel="dct:type">'
+          || {_esc("coalesce(title, '')")} || '</span> by <a xmlns:cc="http://creativecommons.org/ns#" href="'
+          || 'https://www.photos.example.com/photos/' || owner || '/' || CAST(photo_id AS VARCHAR)
+          || '" property="cc:attributionName" rel="cc:attributionURL">' || {_esc("coalesce(owner_name, '')")}
+          || '</a> ' || ({_LICENSE_PHRASE}) || '.' END AS description
+        FROM catalog""",
+    "archive_manifest_build": f"""
+        SELECT (id - 1) // 200 AS batch_id, id, 'opensnaps-' || CAST(photo_id AS VARCHAR) AS item,
+          'images/' || coalesce({_lastseg('original_url')}, '') AS file, 'image' AS mediatype, 'opensnaps' AS collection,
+          coalesce(title, '') AS title, coalesce(owner_name, '') AS creator, '' AS language,
+          CASE WHEN ({_LICENSE_PHRASE}) IS NOT NULL THEN
+            '<span xmlns:dct="http://purl.org/dc/terms/" href="http://purl.org/dc/dcmitype/StillImage" property="dct:title" rel="dct:type">'
+            || coalesce(title, '') || '</span> by <a xmlns:cc="http://creativecommons.org/ns#" href="'
+            || 'https://www.photos.example.com/photos/' || owner || '/' || CAST(photo_id AS VARCHAR)
+            || '" property="cc:attributionName" rel="cc:attributionURL">' || coalesce(owner_name, '')
+            || '</a> ' || ({_LICENSE_PHRASE}) || '.' END AS description,
+          'Open Snaps Mirror' AS contributor, strftime(accessed, '%Y-%m-%d %H:%M:%S') AS date,
+          {_LICENSE_URL} AS licenseurl, original_url AS url
+        FROM catalog WHERE id >= 1""",
+    "fetch_plan_export": f"""
+        WITH pg AS (SELECT * FROM catalog ORDER BY id LIMIT 10000 OFFSET 0),
+        d AS (SELECT id, photo_id, original_url, 'store/' || array_to_string(string_split(
+                lpad(CAST(photo_id AS VARCHAR), CAST(greatest(10, length(CAST(photo_id AS VARCHAR))) AS INT), '0'), ''), '/') AS path
+              FROM pg)
+        SELECT id, photo_id, 1 AS line_no, 'mkdir -p ' || {_shq('path')} AS command FROM d
+        UNION ALL
+        SELECT id, photo_id, 2, 'wget ' || {_shq('original_url')} || ' -O '
+               || {_shq("path || '/' || coalesce(" + _lastseg('original_url') + ", '')")} FROM d""",
+    "schema_conform": f"""
+        SELECT {_pid(_trim('photo_id'))} AS photo_id, license, original_url, owner, owner_name, title, accessed, source,
+               arrival_seq,
+               list_filter([CASE WHEN {_pid(_trim('photo_id'))} IS NULL THEN 'photo_id_not_integer' END,
+                 CASE WHEN license IS NULL THEN 'null_license' END,
+                 CASE WHEN original_url IS NULL THEN 'null_original_url' END,
+                 CASE WHEN owner IS NULL THEN 'null_owner' END,
+                 CASE WHEN owner_name IS NULL THEN 'null_owner_name' END,
+                 CASE WHEN title IS NULL THEN 'null_title' END,
+                 CASE WHEN length(original_url) > 255 THEN 'too_long_original_url' END,
+                 CASE WHEN length(owner) > 14 THEN 'too_long_owner' END,
+                 CASE WHEN length(owner_name) > 255 THEN 'too_long_owner_name' END,
+                 CASE WHEN length(title) > 255 THEN 'too_long_title' END], lambda x: x IS NOT NULL) AS reasons
+        FROM harvest_photos""",
+    "manifest_split": """
+        WITH l AS (SELECT manifest_id, string_split(regexp_replace(content, '\\n$', ''), chr(10)) AS ls FROM manifests),
+        u AS (SELECT manifest_id, unnest(ls) AS raw, generate_subscripts(ls, 1) AS line_no FROM l),
+        c AS (SELECT manifest_id, line_no, regexp_replace(raw, '\\r$', '') AS line FROM u)
+        SELECT manifest_id, CAST(line_no AS INT) AS line_no,
+          CASE WHEN regexp_matches(line, ',(https?://[^,]+)$') THEN regexp_replace(line, ',(https?://[^,]+)$', '')
+               ELSE line END AS metadata,
+          CASE WHEN regexp_matches(line, ',(https?://[^,]+)$') THEN regexp_extract(line, ',(https?://[^,]+)$', 1) END
+            AS url
+        FROM c""",
+})
