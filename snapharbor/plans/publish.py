@@ -291,7 +291,9 @@ class ManifestInputs:
 
     def __init__(self, manifests: DataFrame, store_listing: DataFrame, default_item: str | None = None,
                  default_collections: str | None = None):
-        self.all_cells = manifest_cells(manifests)
+        # Parsed once per plan: every later table reads these cells, and a Python stage is
+        # not shared between plan branches the way a reused exchange is.
+        self.all_cells = manifest_cells(manifests).checkpoint()
         self.cells = self.all_cells.where(F.col("error").isNull() & (F.col("row_no") >= 1)).select(
             "manifest_id", "row_no", "col_no", "name", "value")
         self.filled = manifest_fill_down(self.cells, default_item, default_collections)
