@@ -96,6 +96,16 @@ def catalog_scan(catalog: DataFrame, columns=("photo_id", "original_url"), lo: i
     return out.select("id", *columns)
 
 
+def catalog_scan_jdbc(spark: SparkSession, url: str, table: str, lo: int, hi: int, num_partitions: int,
+                      columns=("photo_id", "original_url"), properties: dict | None = None) -> DataFrame:
+    """Chosen columns of a catalogue held in a database, read in ``num_partitions`` parallel id
+    ranges between lo and hi (each task issues one range query; rows outside still arrive in the
+    first and last ranges). Connection settings come in ``properties``."""
+    df = spark.read.jdbc(url, table, column="id", lowerBound=lo, upperBound=hi, numPartitions=num_partitions,
+                         properties=properties or {})
+    return df.select("id", *columns)
+
+
 # --- the ledger -----------------------------------------------------------------------------------
 
 def latest_ledger(download_log: DataFrame) -> DataFrame:

@@ -117,3 +117,19 @@ def test_distinct_estimate_within_five_percent(spark, sf01):
     for src, n in by_source:
         assert abs(est[src] - n) <= 0.05 * n
     assert est["catalog"] >= 0 and abs(est["all"] - exact) <= 0.05 * exact or est["all"] >= exact
+
+
+def test_task_grids(spark):
+    slices = tasks.time_slice_grid(spark)
+    assert slices.count() == 94541
+    first, last = slices.orderBy("time_slice_id").first(), slices.orderBy(F.desc("time_slice_id")).first()
+    assert (first["time_slice_id"], first["start_date"], first["end_date"]) == (1, 1398683777, 1398684376)
+    assert last["start_date"] < tasks.SLICE_TO <= last["end_date"]
+    # slice_of agrees with the grid for every bound
+    chk = slices.select("time_slice_id", tasks.slice_of(F.col("start_date")).alias("a"),
+                        tasks.slice_of(F.col("end_date")).alias("b"))
+    assert chk.where("a != time_slice_id or (b != time_slice_id and end_date < %d)" % tasks.SLICE_TO).count() == 0
+    grid = tasks.license_prefix_grid(spark)
+    assert grid.count() == 5408 and grid.select("characters", "license").distinct().count() == 5408
+    head = [(r["shard_id"], r["license"], r["characters"]) for r in grid.orderBy("shard_id").limit(9).collect()]
+    assert head[:8] == [(i + 1, i + 1, "aa") for i in range(8)] and head[8] == (9, 1, "ab")
