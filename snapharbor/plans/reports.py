@@ -54,3 +54,36 @@ def top_owners_job(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFra
 
 def failure_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failure_summary(read_table(spark, tables_dir, "client_logs"))
+
+
+def store_orphans(catalog: DataFrame, store_listing: DataFrame, root: str = "store/") -> DataFrame:
+    """Files under the photo store that no catalogue photo expects (by the repaired URL and the
+    pad11 layout), such as temporary or superseded files, for cleanup."""
+    from snapharbor.functions.layout import layout_columns, repaired_url
+    expected = (catalog.where(F.col("original_url").isNotNull() & (F.col("original_url") != ""))
+                .select(repaired_url("original_url").alias("original_url"), "photo_id")
+                .select(layout_columns(root=root)["filepath"].alias("path")).distinct())
+    files = store_listing.where(F.col("path").startswith(root)).select("path", "size", "mtime")
+    return files.join(expected, "path", "left_anti")
+
+
+def license_mix(catalog: DataFrame, download_log: DataFrame) -> DataFrame:
+    """Per licence code: distinct photos, downloadable ones (open licence, a URL, not a video),
+    those whose latest ledger entry is done, and downloadable ones never entered in the ledger."""
+    from snapharbor.plans.downloads import latest_ledger
+    usable = (F.col("license").isin(list(OPEN_LICENSES)) & F.col("original_url").isNotNull()
+              & (F.col("original_url") != "") & ~F.col("original_url").contains("video"))
+    per_photo = catalog.groupBy("license", "photo_id").agg(F.max(usable.cast("int")).alias("_u"))
+    state = latest_ledger(download_log).select("photo_id", F.col("status").alias("_s"))
+    return (per_photo.join(state, "photo_id", "left").groupBy("license")
+            .agg(F.count(F.lit(1)).alias("photos"), F.sum("_u").cast("bigint").alias("downloadable"),
+                 F.count_if(F.col("_s") == 0).alias("downloaded"),
+                 F.count_if((F.col("_u") == 1) & F.col("_s").isNull()).alias("pending")))
+
+
+def store_orphans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_orphans(read_table(spark, tables_dir, "catalog"), read_table(spark, tables_dir, "store_listing"))
+
+
+def license_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return license_mix(read_table(spark, tables_dir, "catalog"), read_table(spark, tables_dir, "download_log"))

@@ -433,3 +433,20 @@ QUERIES.update({
             AS url
         FROM c""",
 })
+
+QUERIES.update({
+    "store_orphans": f"""
+        WITH r AS (SELECT CASE WHEN suffix(original_url, '.jpg') AND NOT suffix(original_url, '_o.jpg')
+                    THEN left(original_url, length(original_url) - 4) || '_o.jpg' ELSE original_url END AS u
+                   FROM catalog WHERE original_url <> ''),
+        e AS (SELECT DISTINCT {_pad11dir(_lastseg('u'))} || '/' || {_lastseg('u')} AS path FROM r)
+        SELECT path, size, mtime FROM store_listing WHERE starts_with(path, 'store/') AND path NOT IN (SELECT path FROM e)""",
+    "license_mix": f"""
+        WITH {_LATEST_LEDGER.strip()},
+        p AS (SELECT license, photo_id, bool_or(license IN {_OPEN} AND {_HAS_URL} AND NOT contains(original_url, 'video'))
+                     AS u FROM catalog GROUP BY license, photo_id)
+        SELECT license, count(*) AS photos, sum(CAST(u AS BIGINT)) AS downloadable,
+               count(*) FILTER (WHERE l.w.status = 0) AS downloaded,
+               count(*) FILTER (WHERE u AND l.photo_id IS NULL) AS pending
+        FROM p LEFT JOIN latest l USING (photo_id) GROUP BY license""",
+})

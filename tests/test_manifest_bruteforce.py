@@ -208,3 +208,82 @@ def test_remote_state(spark, case):
     got = {r["item"]: (r["state"], None if r["metadata"] is None else {k: list(v) for k, v in r["metadata"].items()})
            for r in remote_metadata_load(spark.read.parquet(table_path(d, "remote_items"))).collect()}
     assert got == expect
+
+
+def _remote_files(d):
+    rem = pd.read_parquet(table_path(d, "remote_items"))
+    latest = {}
+    for item, ts, status, body in zip(rem["item"], rem["fetched_at"], rem["status"], rem["body"]):
+        if item not in latest or latest[item][0] < ts:
+            latest[item] = (ts, status, body)
+    files = defaultdict(list)
+    for item, (_, status, body) in latest.items():
+        if status != 200 or body is None:
+            continue
+        try:
+            obj = json.loads(body)
+        except ValueError:
+            continue
+        for f in (obj.get("files") or []) if isinstance(obj, dict) else []:
+            m = f.get("mtime")
+            if isinstance(m, str) and re.fullmatch(r"-?[0-9]+", m):
+                files[item].append((f.get("name"), int(m)))
+    return files
+
+
+def test_freshness_metadata_tasks_and_sequence(spark, case):
+    d, parsed, filled, files = case
+    planned = changed(files, journal(pd.read_parquet(table_path(d, "client_logs"))))
+    remote = _remote_files(d)
+    fresh = {k: v for k, v in planned.items()
+             if not any(name == v[2] and m >= v[3] for name, m in remote.get(v[0], []))}
+    items_first = {}
+    for (mid, r) in sorted(filled):
+        item = filled[(mid, r)][0]
+        if item is not None and item not in items_first:
+            items_first[item] = (mid, r)
+    with_files = {v[0] for v in planned.values()}
+    tasks_expect = {k: "file" for k in planned}
+    tasks_expect.update({k: "metadata" for item, k in items_first.items() if item not in with_files})
+
+    m = publish.ManifestInputs(spark.read.parquet(table_path(d, "manifests")),
+                               spark.read.parquet(table_path(d, "store_listing")))
+    jl = journal_load(spark.read.parquet(table_path(d, "client_logs")))
+    got_planned = publish.changed_files(m.files, jl)
+    got_fresh = publish.remote_freshness_filter(got_planned, spark.read.parquet(table_path(d, "remote_items")))
+    assert {(r["manifest_id"], r["row_no"]) for r in got_fresh.collect()} == set(fresh)
+    got_tasks = publish.metadata_only_items(got_planned, m.filled)
+    assert {(r["manifest_id"], r["row_no"]): r["task"] for r in got_tasks.collect()} == tasks_expect
+
+    by_item = defaultdict(list)
+    for k, t in tasks_expect.items():
+        item = planned[k][0] if t == "file" else next(i for i, kk in items_first.items() if kk == k)
+        by_item[item].append((k, t))
+    seq_expect = {}
+    for item, rows in by_item.items():
+        rows.sort()
+        last_file = max((k for k, t in rows if t == "file"), default=None)
+        for i, (k, t) in enumerate(rows, start=1):
+            seq_expect[k] = (i, i == 1, k == last_file)
+    got_seq = {(r["manifest_id"], r["row_no"]): (r["seq"], r["sends_metadata"], r["derive"])
+               for r in publish.upload_sequence(got_tasks, no_derive=False).collect()}
+    assert got_seq == seq_expect
+
+
+def test_manifest_health(spark, case, data_root):
+    d, parsed, filled, files = case
+    m = pd.read_parquet(table_path(d, "manifests"))
+    expect = {}
+    for mid in m["manifest_id"].astype(int):
+        if mid not in parsed:
+            expect[mid] = (False, 0, 0, 0, 0, 0, 0, 0, 0)
+            continue
+        rows = [(k, v) for k, v in files.items() if k[0] == mid]
+        errs = [v[6] for _, v in rows]
+        expect[mid] = (True, len(rows), len({v[0] for _, v in rows if v[0] is not None}),
+                       sum(v[1] is not None for _, v in rows), errs.count("missing"), errs.count("unreadable"),
+                       errs.count("name_clash"), sum(v[1] is None for _, v in rows),
+                       sum(filled[k][0] is None for k, _ in rows))
+    got = {r["manifest_id"]: tuple(r)[1:] for r in publish.manifest_health(
+        spark.read.parquet(table_path(d, "manifests")), spark.read.parquet(table_path(d, "store_listing"))).collect()}
+    assert got == expect
