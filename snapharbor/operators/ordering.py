@@ -74,3 +74,11 @@ def dense_ids(df: DataFrame, order: Sequence, start=1, id_col: str = "id",
     return (tagged.join(F.broadcast(offsets), "_part")
             .withColumn(id_col, (start_col + F.col("_off") + F.col("_local")).cast("bigint"))
             .drop("_mid", "_part", "_local", "_off", *okeys))
+
+
+def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 2_000_000) -> DataFrame:
+    """Join, broadcasting ``small`` only when a count shows it has at most ``max_rows`` rows;
+    beyond that the planner's shuffle join is used. The count is one small job."""
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

@@ -133,10 +133,15 @@ def manifest_file_check(cells: DataFrame, manifests: DataFrame, store_listing: D
                     F.when(has_file, F.substring_index("file_cell", "/", -1)).alias("filename"),
                     F.when(has_file, F.concat(F.col("_dir"), F.lit("/"), F.col("file_cell"))).alias("path")))
     listing = store_listing.select("path", "size", "mtime", F.lit(True).alias("_listed"))
-    joined = rows.join(listing, "path", "left")
-    clash = (joined.where(F.col("file").isNotNull() & F.col("item").isNotNull())
+    # Metadata-only rows have no path; they skip the joins so nulls never gather in one partition.
+    with_file = rows.where(F.col("path").isNotNull()).join(listing, "path", "left")
+    clash = (with_file.where(F.col("item").isNotNull())
              .groupBy("item", "filename").agg(F.count(F.lit(1)).alias("_same")))
-    joined = joined.join(clash, ["item", "filename"], "left")
+    with_file = with_file.join(clash, ["item", "filename"], "left")
+    no_file = rows.where(F.col("path").isNull()).select(
+        "*", F.lit(None).cast("bigint").alias("size"), F.lit(None).cast("bigint").alias("mtime"),
+        F.lit(None).cast("boolean").alias("_listed"), F.lit(None).cast("bigint").alias("_same"))
+    joined = with_file.unionByName(no_file)
     error = (F.when(F.col("file").isNull(), F.lit(None))
              .when(F.col("_listed").isNull(), "missing")
              .when(F.col("size").isNull() | F.col("mtime").isNull(), "unreadable")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapharbor.functions.ids import bigint_or_null, int_or_null
 from snapharbor.functions.licenses import OPEN_LICENSES
 from snapharbor.functions.text import seeded_md5, tokens
-from snapharbor.operators.ordering import dense_ids, first_per_key, last_per_key
+from snapharbor.operators.ordering import dense_ids, first_per_key, join_bounded, last_per_key
 from snapharbor.sources.dump import dump_fields, field
 from snapharbor.sources.search import flatten_elements, is_answered, parse_pages
 from snapharbor.tables import read_table
@@ -222,7 +222,9 @@ def query_match(tasks: DataFrame, catalog: DataFrame) -> DataFrame:
     rarest = (qtok.join(freq, "token", "left").withColumn("df", F.coalesce("df", F.lit(0)))
               .groupBy("task_id").agg(F.min_by(F.struct("token", "qt"), F.struct("df", "token")).alias("_p"))
               .select("task_id", "_p.token", "_p.qt"))
-    cand = rarest.join(postings, "token")
+    # One row per phrase task: broadcast when a count bounds it, so the postings are probed in
+    # place instead of shuffled by token.
+    cand = join_bounded(postings, rarest, "token")
     return (cand.where(F.size(F.array_except("qt", "tt")) == 0)
             .select("task_id", "photo_id").distinct())
 
