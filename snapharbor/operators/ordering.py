@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapharbor.session import checkpoint_root
+from snapharbor.session import checkpoint_root, partitions_for
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -58,7 +58,7 @@ def dense_ids(df: DataFrame, order: Sequence, start=1, id_col: str = "id",
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or partitions_for(df)
     order_cols = _cols(order)
     keyed = df.withColumns({f"_o{i}": c for i, c in enumerate(order_cols)})
     okeys = [f"_o{i}" for i in range(len(order_cols))]

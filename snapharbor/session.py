@@ -60,3 +60,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder name under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def partitions_for(df, target_bytes: int = 64 << 20) -> int:
+    """A partition count for an explicit repartition: the planner's size estimate of ``df``
+    divided by ``target_bytes``, at least 1 and at most ``spark.sql.shuffle.partitions``.
+
+    Explicit counts are needed where both passes over a range partitioning must agree, and
+    adaptive execution does not coalesce them, so they are sized from the data here.
+    """
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return cap
+    return max(1, min(cap, -(-size // target_bytes)))
