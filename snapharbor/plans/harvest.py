@@ -183,18 +183,20 @@ def dump_reconcile(dump_lines: DataFrame, catalog: DataFrame) -> DataFrame:
     valid = pid.isNotNull() & (url.startswith("http://") | url.startswith("https://"))
     lines = f.select("file_name", "line_no", F.when(valid, pid).alias("photo_id"),
                      F.when(valid, url).alias("original_url"))
-    valid = lines.where(F.col("photo_id").isNotNull())
-    firsts = valid.groupBy("photo_id").agg(F.min(F.struct("file_name", "line_no")).alias("_first"))
+    firsts = (lines.where(F.col("photo_id").isNotNull())
+              .groupBy("photo_id").agg(F.min(F.struct("file_name", "line_no")).alias("_first")))
     known = catalog.select("photo_id").distinct().withColumn("_known", F.lit(True))
-    status = (F.when(F.col("_known") | (F.struct("file_name", "line_no") != F.col("_first")), F.lit("duplicate"))
+    # Rejects have no id. A unique negative stand-in key (ids are never negative) keeps them out
+    # of every match and spreads them over partitions instead of one null-key partition.
+    keyed = lines.withColumn("_k", F.coalesce(
+        F.col("photo_id"), F.lit(-1) - F.xxhash64("file_name", "line_no").bitwiseAND(F.lit((1 << 62) - 1))))
+    status = (F.when(F.col("photo_id").isNull(), F.lit("reject"))
+              .when(F.coalesce(F.col("_known"), F.lit(False))
+                    | (F.struct("file_name", "line_no") != F.col("_first")), F.lit("duplicate"))
               .otherwise(F.lit("new")))
-    # Rejects carry no key; they skip the joins so they never pile up in one null-key partition.
-    judged = (valid.join(firsts, "photo_id").join(known, "photo_id", "left")
-              .select("file_name", "line_no", F.coalesce(status, F.lit("new")).alias("status"), "photo_id",
-                      "original_url"))
-    rejects = lines.where(F.col("photo_id").isNull()).select("file_name", "line_no", F.lit("reject").alias("status"),
-                                                             "photo_id", "original_url")
-    return judged.unionByName(rejects)
+    return (keyed.join(firsts.withColumnRenamed("photo_id", "_k"), "_k", "left")
+            .join(known.withColumnRenamed("photo_id", "_k"), "_k", "left")
+            .select("file_name", "line_no", status.alias("status"), "photo_id", "original_url"))
 
 
 # --- reports ----------------------------------------------------------------------------------

@@ -301,8 +301,8 @@ class ManifestInputs:
         self.all_cells = manifest_cells(manifests).checkpoint()
         self.cells = self.all_cells.where(F.col("error").isNull() & (F.col("row_no") >= 1)).select(
             "manifest_id", "row_no", "col_no", "name", "value")
-        self.filled = manifest_fill_down(self.cells, default_item, default_collections)
-        self.files = manifest_file_check(self.cells, manifests, store_listing, self.filled)
+        self.filled = manifest_fill_down(self.cells, default_item, default_collections).checkpoint()
+        self.files = manifest_file_check(self.cells, manifests, store_listing, self.filled).checkpoint()
 
 
 def manifest_health(manifests: DataFrame, store_listing: DataFrame) -> DataFrame:
@@ -339,21 +339,26 @@ def control_headers(sizes: DataFrame, mode: str = "update") -> DataFrame:
 
 def archive_upload_plan(manifests: DataFrame, store_listing: DataFrame, client_logs: DataFrame,
                         remote_items: DataFrame, host: str | None = None, force: bool = False,
-                        mode: str = "update", no_derive: bool = True, check_remote: bool = True) -> DataFrame:
-    """Every upload request with its headers, before anything is sent.
+                        mode: str = "update", no_derive: bool = True, check_remote: bool = True,
+                        inputs: ManifestInputs | None = None) -> DataFrame:
+    """Every upload request with its headers and the local path to send, before anything is sent.
 
     Items whose stored state could not be fetched are held back; items still missing required
     metadata are flagged rather than dropped.
     """
-    m = ManifestInputs(manifests, store_listing)
+    m = inputs or ManifestInputs(manifests, store_listing)
     journal = journal_load(client_logs)
     planned = changed_files(m.files, journal, host, force)
     if check_remote:
         planned = remote_freshness_filter(planned, remote_items)
-    tasks = metadata_only_items(planned, m.filled)
-    seq = upload_sequence(tasks, no_derive).join(tasks.select(*_ROW, "file", "filename", "mtime"), _ROW)
+    # The planned tasks and the merged metadata each feed several branches of the plan, so
+    # they are materialised once rather than recomputed per branch.
+    tasks = metadata_only_items(planned, m.filled).checkpoint()
+    seq = (upload_sequence(tasks, no_derive).join(tasks.select(*_ROW, "file", "filename", "mtime"), _ROW)
+           .join(m.files.select(*_ROW, "path"), _ROW, "left")
+           .withColumn("path", F.when(F.col("task") == "file", F.col("path"))))
     stored = remote_metadata_load(remote_items)
-    merged = metadata_merge(item_metadata_collect(m.cells, m.filled), stored, mode)
+    merged = metadata_merge(item_metadata_collect(m.cells, m.filled), stored, mode).checkpoint()
     meta_h = metadata_headers(merged).select("item", "header", "value")
     ctrl_h = control_headers(item_size(m.files), mode)
     headers = (meta_h.unionByName(ctrl_h).groupBy("item")
@@ -361,7 +366,7 @@ def archive_upload_plan(manifests: DataFrame, store_listing: DataFrame, client_l
     missing = required_metadata_check(merged)
     plan = (seq.join(merged.select("item"), "item", "left_semi")
             .join(headers, "item", "left").join(missing, "item", "left"))
-    return plan.select(*_ROW, "item", "task", "seq", "file", "filename", "mtime", "sends_metadata", "derive",
+    return plan.select(*_ROW, "item", "task", "seq", "file", "filename", "path", "mtime", "sends_metadata", "derive",
                        F.when(F.col("sends_metadata"), F.coalesce("item_headers", F.array()))
                        .otherwise(F.array()).alias("headers"),
                        F.coalesce("missing", F.array().cast("array<string>")).alias("missing_metadata"))
