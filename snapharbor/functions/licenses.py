@@ -58,8 +58,3 @@ def license_url(code, commons_url: str = DEFAULT_COMMONS_URL) -> Column:
 
 def license_phrase(code, commons_url: str = DEFAULT_COMMONS_URL) -> Column:
     return _lookup(license_phrases(commons_url), code)
-
-
-def is_open_license(code, licenses=OPEN_LICENSES) -> Column:
-    code = F.col(code) if isinstance(code, str) else code
-    return code.isin(list(licenses))

@@ -101,9 +101,6 @@ def invalid_manifests(manifests: DataFrame) -> DataFrame:
             .select("manifest_id", F.col("error").alias("reason")))
 
 
-def valid_manifest_ids(cells: DataFrame) -> DataFrame:
-    return cells.where(F.col("error").isNull()).select("manifest_id").distinct()
-
 
 def manifest_split(manifests: DataFrame) -> DataFrame:
     """Each manifest line split into metadata and a trailing http(s) URL field, as text."""
