@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from snapharbor.functions.licenses import DEFAULT_COMMONS_URL, license_phrase, license_url
 from snapharbor.functions.text import csv_field, format_utc, header_value_encode, html_escape, url_last_segment
 from snapharbor.operators.ordering import first_per_key, last_per_key
+from snapharbor.session import materialize
 from snapharbor.sources.journal import journal_line, journal_load
 from snapharbor.sources.manifests import manifest_cells
 from snapharbor.sources.remote import remote_files, remote_metadata_load
@@ -298,11 +299,11 @@ class ManifestInputs:
                  default_collections: str | None = None):
         # Parsed once per plan: every later table reads these cells, and a Python stage is
         # not shared between plan branches the way a reused exchange is.
-        self.all_cells = manifest_cells(manifests).checkpoint()
+        self.all_cells = materialize(manifest_cells(manifests))
         self.cells = self.all_cells.where(F.col("error").isNull() & (F.col("row_no") >= 1)).select(
             "manifest_id", "row_no", "col_no", "name", "value")
-        self.filled = manifest_fill_down(self.cells, default_item, default_collections).checkpoint()
-        self.files = manifest_file_check(self.cells, manifests, store_listing, self.filled).checkpoint()
+        self.filled = materialize(manifest_fill_down(self.cells, default_item, default_collections))
+        self.files = materialize(manifest_file_check(self.cells, manifests, store_listing, self.filled))
 
 
 def manifest_health(manifests: DataFrame, store_listing: DataFrame) -> DataFrame:
@@ -353,12 +354,12 @@ def archive_upload_plan(manifests: DataFrame, store_listing: DataFrame, client_l
         planned = remote_freshness_filter(planned, remote_items)
     # The planned tasks and the merged metadata each feed several branches of the plan, so
     # they are materialised once rather than recomputed per branch.
-    tasks = metadata_only_items(planned, m.filled).checkpoint()
+    tasks = materialize(metadata_only_items(planned, m.filled))
     seq = (upload_sequence(tasks, no_derive).join(tasks.select(*_ROW, "file", "filename", "mtime"), _ROW)
            .join(m.files.select(*_ROW, "path"), _ROW, "left")
            .withColumn("path", F.when(F.col("task") == "file", F.col("path"))))
     stored = remote_metadata_load(remote_items)
-    merged = metadata_merge(item_metadata_collect(m.cells, m.filled), stored, mode).checkpoint()
+    merged = materialize(metadata_merge(item_metadata_collect(m.cells, m.filled), stored, mode))
     meta_h = metadata_headers(merged).select("item", "header", "value")
     ctrl_h = control_headers(item_size(m.files), mode)
     headers = (meta_h.unionByName(ctrl_h).groupBy("item")

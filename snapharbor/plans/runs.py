@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from snapharbor.plans import downloads, harvest, publish, tasks
+from snapharbor.session import materialize
 from snapharbor.sources.manifests import manifest_split
 from snapharbor.sources.search import SEARCH_PAGES_SCHEMA, parse_pages
 
@@ -53,7 +54,7 @@ def run_harvest_load(spark: SparkSession, pages_path: str, catalog_path: str, ta
      .join(read_or_empty(spark, quarantine_out, "response_id bigint").select("response_id"), "response_id",
            "left_anti")
      .write.mode("append").parquet(quarantine_out))
-    new = harvest.harvest_load(pages, known).checkpoint()
+    new = materialize(harvest.harvest_load(pages, known))
     new.write.mode("append").parquet(harvest_out)
     task_table = spark.read.parquet(tasks_path)
     progress = tasks.task_progress_update(task_table, pages)
@@ -74,7 +75,7 @@ def run_insert_ignore(spark: SparkSession, catalog_path: str, harvest_path: str,
     """Append unseen photos to the catalogue additions table; a replay appends nothing."""
     target = spark.read.parquet(catalog_path).select("photo_id").unionByName(
         read_or_empty(spark, additions, "photo_id bigint").select("photo_id"))
-    rows = harvest.insert_ignore(target, spark.read.parquet(harvest_path)).checkpoint()
+    rows = materialize(harvest.insert_ignore(target, spark.read.parquet(harvest_path)))
     rows.write.mode("append").parquet(additions)
     return rows.count()
 
@@ -85,7 +86,7 @@ def run_dump_reconcile(spark: SparkSession, dump_path: str, catalog_path: str, a
     as a report snapshot. Returns the number of new photos."""
     target = spark.read.parquet(catalog_path).select("photo_id").unionByName(
         read_or_empty(spark, additions, "photo_id bigint").select("photo_id"))
-    sorted_lines = harvest.dump_reconcile(spark.read.parquet(dump_path), target).checkpoint()
+    sorted_lines = materialize(harvest.dump_reconcile(spark.read.parquet(dump_path), target))
     new = sorted_lines.where(F.col("status") == "new").select("photo_id", "original_url", "file_name", "line_no")
     new.write.mode("append").parquet(additions)
     sorted_lines.where(F.col("status") != "new").write.mode("error").parquet(report_out)
@@ -100,7 +101,7 @@ def run_download_queue_feed(spark: SparkSession, pages_path: str, harvest_path:
     harvest_rows = spark.read.parquet(harvest_path).select("photo_id").unionByName(
         store.select(F.col("photo_id").cast("string")))
     queue = spark.read.parquet(queue_path).select("id", "photo_id").unionByName(queued.select("id", "photo_id"))
-    feed = harvest.download_queue_feed(spark.read.parquet(pages_path), harvest_rows, queue).checkpoint()
+    feed = materialize(harvest.download_queue_feed(spark.read.parquet(pages_path), harvest_rows, queue))
     feed.where("to_store").select("photo_id", "original_url").write.mode("append").parquet(store_additions)
     (feed.where("to_queue").select(F.col("queue_id").alias("id"), "photo_id", "original_url")
      .write.mode("append").parquet(queue_additions))
@@ -120,7 +121,7 @@ def run_download_ledger_apply(spark: SparkSession, log_path: str, catalog_path:
                               catalog_out: str) -> None:
     """Write the current ledger snapshot and the catalogue with stored file paths."""
     catalog = spark.read.parquet(catalog_path)
-    ledger = downloads.download_ledger_apply(spark.read.parquet(log_path), catalog).checkpoint()
+    ledger = materialize(downloads.download_ledger_apply(spark.read.parquet(log_path), catalog))
     ledger.write.mode("error").parquet(ledger_out)
     downloads.catalog_with_filepaths(catalog, ledger).write.mode("error").parquet(catalog_out)
 
@@ -130,7 +131,7 @@ def run_next_batch(spark: SparkSession, catalog_path: str, offsets_path: str, ma
     """Serve one batch: write it as a manifest CSV and append the next offset. Returns rows."""
     catalog = spark.read.parquet(catalog_path)
     offsets = spark.read.parquet(offsets_path)
-    batch = downloads.next_batch(catalog, offsets, size).checkpoint()
+    batch = materialize(downloads.next_batch(catalog, offsets, size))
     rows = batch.count()
     if rows == 0:
         return 0

@@ -75,3 +75,11 @@ def partitions_for(df, target_bytes: int = 64 << 20) -> int:
     except Exception:
         return cap
     return max(1, min(cap, -(-size // target_bytes)))
+
+
+def materialize(df):
+    """Write ``df`` once to the checkpoint folder and continue from the written copy: reused
+    intermediates are computed once and lineage is cut, so a lost executor does not trigger a
+    recomputation of everything before this point."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
