@@ -82,3 +82,18 @@ def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner", max_r
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def anti_join_probe(small: DataFrame, big: DataFrame, keys, max_rows: int = 2_000_000) -> DataFrame:
+    """``small`` rows whose keys are not in ``big``, without shuffling ``big``.
+
+    When a count bounds ``small``'s distinct keys, they are broadcast and ``big`` is only
+    scanned and probed (a semi-join), giving the few keys that exist; the anti-join is then
+    between two small sides. Beyond the bound it is an ordinary shuffled anti-join.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    wanted = small.select(*keys).distinct()
+    if wanted.count() > max_rows:
+        return small.join(big.select(*keys), keys, "left_anti")
+    present = big.select(*keys).join(F.broadcast(wanted), keys, "left_semi").distinct()
+    return small.join(F.broadcast(present), keys, "left_anti")

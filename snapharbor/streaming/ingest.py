@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapharbor.operators.ordering import first_per_key
+from snapharbor.operators.ordering import anti_join_probe, first_per_key
 from snapharbor.session import scratch_path
 from snapharbor.sources.search import SEARCH_PAGES_SCHEMA, qualifying_elements
 from snapharbor.streaming.common import batch_path, earlier_batches, read_output, run_available, stream_parquet
@@ -23,11 +23,17 @@ _COLS = ["photo_id", "license", "original_url", "owner", "owner_name", "title"]
 
 def ingest_batch(spark: SparkSession, pages: DataFrame, catalog: DataFrame, out: str, batch_id: int) -> None:
     """Write this batch's new photos: qualifying, not catalogued, not written by an earlier batch."""
-    fresh = (qualifying_elements(pages)
-             .join(catalog.select("photo_id"), "photo_id", "left_anti")
-             .join(earlier_batches(spark, out, batch_id, OUTPUT_SCHEMA).select("photo_id"), "photo_id", "left_anti"))
-    firsts = first_per_key(fresh, ["photo_id"], ["fetched_at", "response_id", "position"]).select(*_COLS)
-    firsts.write.mode("overwrite").parquet(batch_path(out, batch_id))
+    # A micro-batch is small and the catalogue and earlier output are large: the batch's ids
+    # probe them by broadcast, so neither large table is shuffled per batch.
+    candidates = qualifying_elements(pages).persist()
+    try:
+        known = catalog.select("photo_id").unionByName(
+            earlier_batches(spark, out, batch_id, OUTPUT_SCHEMA).select("photo_id"))
+        fresh = anti_join_probe(candidates, known, "photo_id")
+        firsts = first_per_key(fresh, ["photo_id"], ["fetched_at", "response_id", "position"]).select(*_COLS)
+        firsts.write.mode("overwrite").parquet(batch_path(out, batch_id))
+    finally:
+        candidates.unpersist()
 
 
 def stream_ingest(spark: SparkSession, pages_path: str, catalog: DataFrame, out: str, checkpoint: str,

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapharbor.operators.ordering import anti_join_probe
 from snapharbor.plans.tasks import SLICE_FROM, SLICE_STRIDE, slice_assign
 from snapharbor.session import scratch_path
 from snapharbor.sources.search import PAGE_SIZE
@@ -24,10 +25,15 @@ PAIRS_SCHEMA = "time_slice_id bigint, photo_id bigint"
 
 def slice_pairs_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int) -> None:
     pairs = (slice_assign(lines).where(F.col("time_slice_id").isNotNull())
-             .select("time_slice_id", "photo_id").distinct())
-    seen = earlier_batches(spark, out, batch_id, PAIRS_SCHEMA)
-    pairs.join(seen, ["time_slice_id", "photo_id"], "left_anti").write.mode("overwrite").parquet(
-        batch_path(out, batch_id))
+             .select("time_slice_id", "photo_id").distinct().persist())
+    try:
+        seen = earlier_batches(spark, out, batch_id, PAIRS_SCHEMA)
+        # The batch's pairs probe the stored pairs by broadcast: the stored table is scanned,
+        # never shuffled, per batch.
+        anti_join_probe(pairs, seen, ["time_slice_id", "photo_id"]).write.mode("overwrite").parquet(
+            batch_path(out, batch_id))
+    finally:
+        pairs.unpersist()
 
 
 def slice_totals(pairs: DataFrame) -> DataFrame:

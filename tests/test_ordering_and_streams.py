@@ -55,3 +55,12 @@ def test_stream_slice_progress_equals_batch(spark, sf01, tmp_dir):
                                 max_files_per_trigger=1)
     pairs = slice_assign(lines).where("time_slice_id is not null").select("time_slice_id", "photo_id").distinct()
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, slice_totals(pairs).collect()))
+
+
+def test_anti_join_probe_matches_anti_join(spark):
+    from snapharbor.operators.ordering import anti_join_probe
+    small = spark.createDataFrame([(i % 7, i) for i in range(30)], "k int, v int")
+    big = spark.createDataFrame([(i,) for i in range(0, 50, 3)], "k int")
+    expect = sorted(map(tuple, small.join(big, "k", "left_anti").collect()))
+    assert sorted(map(tuple, anti_join_probe(small, big, "k").collect())) == expect
+    assert sorted(map(tuple, anti_join_probe(small, big, "k", max_rows=1).collect())) == expect
