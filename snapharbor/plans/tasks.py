@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapharbor.functions.ids import bigint_or_null, int_or_null
 from snapharbor.functions.licenses import OPEN_LICENSES
 from snapharbor.functions.text import seeded_md5, tokens
-from snapharbor.operators.ordering import dense_ids, first_per_key, join_bounded, last_per_key
+from snapharbor.operators.ordering import dense_ids, join_bounded, last_per_key
 from snapharbor.sources.dump import dump_fields, field
 from snapharbor.sources.search import flatten_elements, is_answered, parse_pages
 from snapharbor.tables import read_table

@@ -40,7 +40,8 @@ def slice_totals(pairs: DataFrame) -> DataFrame:
     """Per slice: its start, distinct photos and the pages of 500 they fill."""
     return (pairs.groupBy("time_slice_id").agg(F.count(F.lit(1)).alias("photos"))
             .select("time_slice_id",
-                    (F.lit(SLICE_FROM) + (F.col("time_slice_id") - 1) * SLICE_STRIDE).cast("bigint").alias("start_date"),
+                    (F.lit(SLICE_FROM) + (F.col("time_slice_id") - 1) * SLICE_STRIDE)
+                    .cast("bigint").alias("start_date"),
                     F.col("photos").cast("bigint").alias("photos"),
                     F.ceil(F.col("photos") / F.lit(PAGE_SIZE)).cast("bigint").alias("pages")))
 

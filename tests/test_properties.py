@@ -5,7 +5,6 @@ import urllib.parse
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from snapharbor.functions.layout import repaired_url
 from snapharbor.functions.text import (header_value_encode, percent_decode, percent_encode, tsv_escape,

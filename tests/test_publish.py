@@ -13,8 +13,9 @@ T0 = dt.datetime(2015, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def test_journal_line_round_trip(spark):
-    planned = spark.createDataFrame([(1, 1, "it", "dir/a b+c.jpg", "a b+c.jpg", 20), (1, 2, "it", "ü/~x*.jpg", "~x*.jpg", 5)],
-                                    "manifest_id bigint, row_no int, item string, file string, filename string, mtime bigint")
+    planned = spark.createDataFrame(
+        [(1, 1, "it", "dir/a b+c.jpg", "a b+c.jpg", 20), (1, 2, "it", "ü/~x*.jpg", "~x*.jpg", 5)],
+        "manifest_id bigint, row_no int, item string, file string, filename string, mtime bigint")
     lines = publish.journal_append(planned).collect()
     assert lines[0]["line"] == "U dir%2Fa%20b%2Bc.jpg 20 it a%20b%2Bc.jpg"
     logs = spark.createDataFrame([("h", "journal", i + 1, r["line"], T0) for i, r in enumerate(lines)],
@@ -79,8 +80,9 @@ def test_manifest_export_is_csv_with_url_column(spark):
 
 
 def test_attribution_escaping(spark):
-    cat = spark.createDataFrame([(1, 5, 4, "o@N0", "<b>&", "N&")],
-                                "id bigint, photo_id bigint, license int, owner string, title string, owner_name string")
+    cat = spark.createDataFrame(
+        [(1, 5, 4, "o@N0", "<b>&", "N&")],
+        "id bigint, photo_id bigint, license int, owner string, title string, owner_name string")
     d = publish.attribution_render(cat, page_root="https://p/").collect()[0]["description"]
     assert ">&lt;b&gt;&amp;</span> by <a " in d and 'href="https://p/o@N0/5"' in d and ">N&amp;</a> is licensed" in d
     raw = publish.attribution_render(cat, page_root="https://p/", escape=False).collect()[0]["description"]
