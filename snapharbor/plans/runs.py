@@ -157,3 +157,25 @@ def run_manifest_split(spark: SparkSession, manifests_path: str, out_dir: str) -
 def append_journal(lines: DataFrame, journal_dir: str) -> None:
     """Append journal lines as new files; earlier lines are never rewritten."""
     lines.select(F.col("line").alias("value")).write.mode("append").option("lineSep", "\n").text(journal_dir)
+
+
+def run_publish(spark: SparkSession, manifests_path: str, listing_path: str, logs_path: str, remote_path: str,
+                transport, host: str, dry_run: bool = False) -> DataFrame:
+    """Plan, send, and journal: the successful file uploads are appended to the client logs as
+    journal lines of ``host`` (numbered after that host's last line), so the next plan skips
+    them. Returns the per-request results."""
+    from snapharbor.operators.ordering import dense_ids
+    from snapharbor.plans import io
+    tables = [spark.read.parquet(p) for p in (manifests_path, listing_path, logs_path, remote_path)]
+    plan = materialize(publish.archive_upload_plan(*tables))
+    results = materialize(io.archive_publish(plan, transport, dry_run=dry_run))
+    if dry_run:
+        return results
+    lines = io.publish_journal(results, plan)
+    last = (tables[2].where((F.col("host") == host) & (F.col("log") == "journal"))
+            .agg(F.coalesce(F.max("line_no"), F.lit(0))).first()[0])
+    numbered = dense_ids(lines, ["item", "file"], start=last + 1, id_col="line_no")
+    (numbered.select(F.lit(host).alias("host"), F.lit("journal").alias("log"), "line_no", "line",
+                     F.current_timestamp().alias("collected_at"))
+     .write.mode("append").parquet(logs_path))
+    return results
