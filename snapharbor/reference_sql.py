@@ -367,9 +367,9 @@ QUERIES.update({
                             ['mon', 'd', 'hh', 'mi', 'ss', 'z', 'y', 'host', 'rest']) AS s
                    FROM client_logs WHERE log = 'error' AND regexp_matches(line, {_lit(_ERROR_RE)})),
         t AS (SELECT s.host AS host, trim(regexp_replace(trim(s.rest, ' '), '^- ', ''), ' ') AS stage,
-                     make_timestamp(CAST(s.y AS BIGINT),
+                     make_timestamptz(CAST(s.y AS BIGINT),
                        list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], s.mon),
-                       CAST(s.d AS BIGINT), CAST(s.hh AS BIGINT), CAST(s.mi AS BIGINT), CAST(s.ss AS DOUBLE))
+                       CAST(s.d AS BIGINT), CAST(s.hh AS BIGINT), CAST(s.mi AS BIGINT), CAST(s.ss AS DOUBLE), 'UTC')
                      + CASE s.z WHEN 'PST' THEN INTERVAL 8 HOUR WHEN 'PDT' THEN INTERVAL 7 HOUR ELSE INTERVAL 0 HOUR END
                        AS ts
               FROM m)
@@ -396,7 +396,7 @@ QUERIES.update({
             || 'https://www.photos.example.com/photos/' || owner || '/' || CAST(photo_id AS VARCHAR)
             || '" property="cc:attributionName" rel="cc:attributionURL">' || coalesce(owner_name, '')
             || '</a> ' || ({_LICENSE_PHRASE}) || '.' END AS description,
-          'Open Snaps Mirror' AS contributor, strftime(accessed, '%Y-%m-%d %H:%M:%S') AS date,
+          'Open Snaps Mirror' AS contributor, strftime(accessed AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS date,
           {_LICENSE_URL} AS licenseurl, original_url AS url
         FROM catalog WHERE id >= 1""",
     "fetch_plan_export": f"""
