@@ -1,8 +1,10 @@
 """Shared pieces of the file-stream jobs.
 
-Each micro-batch writes its rows under ``{out}/batch_id={N}`` with overwrite, so a batch replayed
-after a crash (same input files, same id, recorded in the offset log before it ran) replaces
-its own earlier attempt instead of adding to it. Earlier batches are read back as the state.
+Each micro-batch writes its rows under ``{out}/batch_id={N}``. A batch replayed after a crash has
+the same input files and id (the offset log records them before the batch runs), so when its
+folder already holds a committed write the replay writes nothing; an attempt that died before
+committing left only ``_temporary`` files, which readers ignore. Nothing is ever deleted.
+Earlier batches are read back as the state.
 """
 
 from __future__ import annotations
@@ -16,6 +18,16 @@ def batch_path(out: str, batch_id: int) -> str:
     return f"{out.rstrip('/')}/batch_id={batch_id}"
 
 
+def write_batch_once(df: DataFrame, out: str, batch_id: int) -> None:
+    """Write one micro-batch's rows unless a committed write of that batch already exists."""
+    spark = df.sparkSession
+    path = batch_path(out, batch_id)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+        return
+    df.write.mode("append").parquet(path)
+
+
 def earlier_batches(spark: SparkSession, out: str, batch_id: int, schema: str) -> DataFrame:
     """Rows written by batches before ``batch_id`` (empty before the first write)."""
     try:

@@ -64,3 +64,11 @@ def test_anti_join_probe_matches_anti_join(spark):
     expect = sorted(map(tuple, small.join(big, "k", "left_anti").collect()))
     assert sorted(map(tuple, anti_join_probe(small, big, "k").collect())) == expect
     assert sorted(map(tuple, anti_join_probe(small, big, "k", max_rows=1).collect())) == expect
+
+
+def test_replayed_batch_writes_nothing(spark, tmp_dir):
+    from snapharbor.streaming.common import read_output, write_batch_once
+    df = spark.createDataFrame([(1,), (2,)], "photo_id bigint")
+    write_batch_once(df, f"{tmp_dir}/out", 0)
+    write_batch_once(df, f"{tmp_dir}/out", 0)
+    assert sorted(r[0] for r in read_output(spark, f"{tmp_dir}/out", "photo_id bigint").collect()) == [1, 2]
