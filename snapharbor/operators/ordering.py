@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapharbor.session import checkpoint_root, partitions_for
+from snapharbor.session import checkpoint_root, materialize, partitions_for
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -78,7 +78,9 @@ def dense_ids(df: DataFrame, order: Sequence, start=1, id_col: str = "id",
 
 def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 2_000_000) -> DataFrame:
     """Join, broadcasting ``small`` only when a count shows it has at most ``max_rows`` rows;
-    beyond that the planner's shuffle join is used. The count is one small job."""
+    beyond that the planner's shuffle join is used. ``small`` is written once, so counting it
+    and joining it do not compute it twice."""
+    small = materialize(small)
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
