@@ -72,3 +72,36 @@ def test_replayed_batch_writes_nothing(spark, tmp_dir):
     write_batch_once(df, f"{tmp_dir}/out", 0)
     write_batch_once(df, f"{tmp_dir}/out", 0)
     assert sorted(r[0] for r in read_output(spark, f"{tmp_dir}/out", "photo_id bigint").collect()) == [1, 2]
+
+
+def test_stream_download_queue_restarts_without_refetching(spark, sf01, tmp_dir):
+    import sys
+    from pyspark import cloudpickle
+    from snapharbor.streaming import downloads as sdl
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    catalog = spark.read.parquet(f"{sf01}/catalog.parquet")
+    original = spark.read.parquet(f"{sf01}/download_log.parquet")
+    ledger = f"{tmp_dir}/ledger"
+    original.write.parquet(ledger)
+    queue, ckpt, store = f"{tmp_dir}/queue", f"{tmp_dir}/ckpt", f"{tmp_dir}/store"
+    sdl.write_queue(catalog, queue, to_id=1000)
+    sdl.stream_download_queue(spark, queue, ledger, store, ByteHost(), ckpt, batches_per_trigger=2)
+    sdl.write_queue(catalog, queue, from_id=1000)
+    after = sdl.stream_download_queue(spark, queue, ledger, store, ByteHost(), ckpt, batches_per_trigger=2)
+    added = after.join(original.select("entry_seq"), "entry_seq", "left_anti")
+    expect = (catalog.where(~F.coalesce(F.col("original_url").contains("video"), F.lit(False)))
+              .join(original.select("photo_id"), "photo_id", "left_anti").select("photo_id").distinct())
+    per_photo = added.groupBy("photo_id").count()
+    assert per_photo.where("count != 2").count() == 0
+    assert sorted(r[0] for r in per_photo.select("photo_id").collect()) == sorted(r[0] for r in expect.collect())
+    # a replayed trigger over rows already handled adds nothing
+    before = spark.read.parquet(ledger).count()
+    sdl.download_trigger(spark, spark.read.parquet(queue), ledger, store, ByteHost(), "spark")
+    assert spark.read.parquet(ledger).count() == before
+
+
+class ByteHost:
+    """Made-up image host: a few bytes for every URL."""
+
+    def __call__(self, req):
+        return {"status": 200, "content": b"img"}
