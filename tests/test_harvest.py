@@ -108,15 +108,20 @@ def test_failure_summary_zones(spark):
 
 
 def test_distinct_estimate_within_five_percent(spark, sf01):
+    from snapharbor.sources.dump import bulk_dump_ingest
     h = spark.read.parquet(f"{sf01}/harvest_photos.parquet")
     d = spark.read.parquet(f"{sf01}/dump_lines.parquet")
     c = spark.read.parquet(f"{sf01}/catalog.parquet")
     est = {r["scope"]: r["estimate"] for r in harvest.distinct_photos_estimate(h, d, c).collect()}
-    exact = harvest.valid_incoming(h).select("photo_id").distinct().count()
-    by_source = harvest.valid_incoming(h).groupBy("source").agg(F.count_distinct("photo_id")).collect()
-    for src, n in by_source:
-        assert abs(est[src] - n) <= 0.05 * n
-    assert est["catalog"] >= 0 and abs(est["all"] - exact) <= 0.05 * exact or est["all"] >= exact
+    ids = (harvest.valid_incoming(h).select(F.col("source").alias("scope"), "photo_id")
+           .unionByName(bulk_dump_ingest(d).where("photo_id is not null").select(F.lit("dump").alias("scope"),
+                                                                                  "photo_id"))
+           .unionByName(c.select(F.lit("catalog").alias("scope"), "photo_id")))
+    exact = {r[0]: r[1] for r in ids.groupBy("scope").agg(F.count_distinct("photo_id")).collect()}
+    exact["all"] = ids.select("photo_id").distinct().count()
+    assert set(est) == set(exact)
+    for scope, n in exact.items():
+        assert abs(est[scope] - n) <= 0.05 * n, (scope, est[scope], n)
 
 
 def test_task_grids(spark):
