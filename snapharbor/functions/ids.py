@@ -23,11 +23,6 @@ def strip_ws(c) -> Column:
     return F.regexp_replace(_col(c), _WS_EDGES, "")
 
 
-def is_bigint_text(c) -> Column:
-    """True when the text is ASCII digits fitting a bigint; null text gives null."""
-    return bigint_or_null(c).isNotNull() & _col(c).isNotNull()
-
-
 def bigint_or_null(c) -> Column:
     """Text as bigint when it is ASCII digits fitting a bigint, else null."""
     c = _col(c)
