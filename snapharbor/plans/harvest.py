@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from snapharbor.functions.ids import bigint_or_null, strip_ws
 from snapharbor.functions.licenses import OPEN_LICENSES
 from snapharbor.operators.ordering import dense_ids, first_per_key
+from snapharbor.session import materialize
 from snapharbor.sources.dump import dump_photos
 from snapharbor.sources.search import qualifying_elements
 from snapharbor.tables import read_table
@@ -164,8 +165,10 @@ def download_queue_feed(search_pages: DataFrame, harvest: DataFrame, catalog: Da
                            ["photo_id"], ["fetched_at", "response_id", "position"])
     stored = valid_incoming(harvest).select("photo_id").distinct().withColumn("_stored", F.lit(True))
     queued = catalog.select("photo_id").distinct().withColumn("_queued", F.lit(True))
-    flagged = (firsts.join(stored, "photo_id", "left").join(queued, "photo_id", "left")
-               .withColumns({"to_store": F.col("_stored").isNull(), "to_queue": F.col("_queued").isNull()}))
+    # Written once: the numbered queue side and the rest both read it, and the numbering runs as
+    # its own job, so without this the response pages would be parsed twice.
+    flagged = materialize(firsts.join(stored, "photo_id", "left").join(queued, "photo_id", "left")
+                          .withColumns({"to_store": F.col("_stored").isNull(), "to_queue": F.col("_queued").isNull()}))
     start = catalog.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
     queue = dense_ids(flagged.where("to_queue"), ["fetched_at", "response_id", "position"], start=start,
                       id_col="queue_id")
