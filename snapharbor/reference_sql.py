@@ -450,3 +450,14 @@ QUERIES.update({
                count(*) FILTER (WHERE u AND l.photo_id IS NULL) AS pending
         FROM p LEFT JOIN latest l USING (photo_id) GROUP BY license""",
 })
+
+QUERIES.update({
+    "stream_slice_progress": f"""
+        WITH l AS (SELECT {_pid('f[1]')} AS photo_id, {_pid('f[5]')} AS uploaded
+                   FROM (SELECT {_fields()} AS f FROM dump_lines)),
+        s AS (SELECT (uploaded - 1398683777) // 600 + 1 AS time_slice_id, photo_id FROM l
+              WHERE photo_id IS NOT NULL AND uploaded IS NOT NULL AND uploaded >= 1398683777 AND uploaded < 1455408000)
+        SELECT time_slice_id, 1398683777 + (time_slice_id - 1) * 600 AS start_date,
+               count(DISTINCT photo_id) AS photos, CAST(ceil(count(DISTINCT photo_id) / 500.0) AS BIGINT) AS pages
+        FROM s GROUP BY time_slice_id""",
+})
