@@ -477,3 +477,21 @@ QUERIES.update({
                page_current >= page_total + 2 AS abandoned, coalesce(pages_left, 0) AS pages_left
         FROM prog LEFT JOIN left_ USING (task_id)""",
 })
+
+
+QUERIES.update({
+    "remote_metadata_load": """
+        WITH l AS (SELECT * FROM remote_items QUALIFY row_number() OVER (PARTITION BY item ORDER BY fetched_at DESC) = 1),
+        s AS (SELECT item, CASE WHEN status <> 200 OR body IS NULL OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'failed'
+                                WHEN json_array_length(json_keys(body)) = 0 THEN 'absent' ELSE 'exists' END AS state, body FROM l)
+        SELECT item, state,
+          CASE WHEN state = 'exists' THEN
+            map_from_entries(list_transform(
+              map_entries(coalesce(CAST(json_extract(body, '$.metadata') AS MAP(VARCHAR, JSON)), MAP {}::MAP(VARCHAR, JSON))),
+              lambda e: struct_pack(key := e.key, value := CASE WHEN json_type(e.value) = 'ARRAY'
+                THEN list_transform(list_filter(json_extract(e.value, '$[*]'), lambda x: json_type(x) = 'VARCHAR'),
+                                    lambda x: json_extract_string(x, '$'))
+                ELSE [json_extract_string(e.value, '$')] END)))
+          END AS metadata
+        FROM s""",
+})
