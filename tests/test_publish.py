@@ -89,3 +89,19 @@ def test_attribution_escaping(spark):
     assert "><b>&</span>" in raw and raw.endswith("2.0 Generic License</a>.")
     none = publish.attribution_render(cat.withColumn("license", F.lit(9))).collect()[0]["description"]
     assert none is None
+
+
+def test_upload_plan_headers_on_first_request(spark, sf01):
+    from snapharbor.tables import table_path
+    tables = [spark.read.parquet(table_path(sf01, n)) for n in ("manifests", "store_listing", "client_logs",
+                                                                 "remote_items")]
+    m = publish.ManifestInputs(tables[0], tables[1])
+    plan = publish.archive_upload_plan(*tables, inputs=m).collect()
+    sizes = {r["item"]: r["bytes"] for r in publish.item_size(m.files).collect()}
+    firsts = [r for r in plan if r["sends_metadata"]]
+    assert len(firsts) == len({r["item"] for r in plan})
+    assert all(r["headers"] == [] for r in plan if not r["sends_metadata"])
+    for r in firsts:
+        hints = [h["value"] for h in r["headers"] if h["header"] == "x-archive-size-hint"]
+        assert hints == ([str(sizes[r["item"]])] if r["item"] in sizes else [])
+    assert all(r["path"] is not None for r in plan if r["task"] == "file")
