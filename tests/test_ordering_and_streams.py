@@ -105,3 +105,11 @@ class ByteHost:
 
     def __call__(self, req):
         return {"status": 200, "content": b"img"}
+
+
+def test_partitions_follow_the_size_estimate(spark):
+    from snapharbor.session import partitions_for
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert partitions_for(spark.range(10)) == 1
+    assert partitions_for(spark.range(10 ** 12)) == cap
+    assert 1 <= partitions_for(spark.range(10 ** 8), target_bytes=1 << 20) <= cap
