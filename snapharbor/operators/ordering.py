@@ -3,11 +3,12 @@
 Spark keeps no arrival order, so every function here takes the order as explicit columns.
 
 * ``first_per_key`` / ``last_per_key`` aggregate with ``min_by`` / ``max_by`` over a struct of
-  the ordering columns. That is a hash aggregate with a map-side partial step, so a hot key
-  is combined before the shuffle instead of being sorted in one task as a window would.
-* ``dense_ids`` numbers rows 1, 2, 3... without a single-partition window: rows are range
-  partitioned and sorted on the order, each partition counts its rows, and the running sum of
-  those counts (one row per partition, a bounded broadcast) gives every partition its offset.
+  the ordering columns. The partial step keeps one row per key and task, so a hot key is
+  reduced before the shuffle instead of being sorted whole in one task as a window would.
+* ``range_bucket`` cuts a table into ranges of an order at bounds that are fixed once, so
+  every later pass over the table sees the same ranges.
+* ``dense_ids`` numbers rows 1, 2, 3... without a single-partition window: rows are counted
+  per range, and each range is numbered by its own window, starting after the ranges before it.
 """
 
 from __future__ import annotations
@@ -17,9 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapharbor.session import checkpoint_root, materialize, partitions_for
-
-_LOW_BITS = (1 << 33) - 1
+from snapharbor.session import materialize
 
 
 def _cols(cs) -> list[Column]:
@@ -43,6 +42,32 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence) -> DataFra
     return _pick_per_key(df, keys, order, F.max_by)
 
 
+def range_bucket(df: DataFrame, keys: Sequence[str], rows_per_bucket: int = 100_000,
+                 buckets: int | None = None) -> Column:
+    """An int column placing every row of ``df`` in one of many ranges of the ``keys`` order
+    (ascending, nulls first): 0 holds the smallest keys, and equal keys share a range.
+
+    The ranges are cut at sampled keys, about 50 per range, and the cuts become literals: the
+    number of ranges follows the row count without a cap, and reading ``df`` again cannot move
+    a row to another range.
+    """
+    rows = df.count()
+    wanted = buckets or max(2, -(-rows // rows_per_bucket))
+    sampled = df.select(*keys).sample(min(1.0, 50.0 * wanted / max(rows, 1)), seed=7).orderBy(*keys).collect()
+    step = max(1, len(sampled) // wanted)
+    cuts = sampled[step::step]
+    types = [df.schema[k].dataType for k in keys]
+    if not cuts:
+        return F.lit(0)
+    bounds = F.array(*[F.struct(*[F.lit(v).cast(t).alias(f"c{i}") for i, (v, t) in enumerate(zip(cut, types))])
+                       for cut in cuts])
+    key = F.struct(*[F.col(k).alias(f"c{i}") for i, k in enumerate(keys)])
+    # binary search: how many cuts are at or below the key
+    widths = F.array(*[F.lit(1 << b) for b in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(widths, F.lit(0), lambda low, w: F.when(F.get(bounds, low + w - 1) <= key, low + w)
+                       .otherwise(low))
+
+
 def dense_ids(df: DataFrame, order: Sequence, start=1, id_col: str = "id",
               num_partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = start, start + 1, ... in ``order`` with no gaps.
@@ -51,29 +76,21 @@ def dense_ids(df: DataFrame, order: Sequence, start=1, id_col: str = "id",
     how the input is split: rows equal in ``order`` are equal rows or get ids in an order the
     caller declared irrelevant.
 
-    The range-sorted, tagged rows are written once with a reliable checkpoint: the counting
-    pass and the numbering pass must see the same partitions, and two independent range
-    shuffles of one input need not sample the same bounds. The checkpoint also cuts lineage,
-    so a lost executor does not trigger a re-sort.
+    ``df`` is read a few times (for the ranges, for their row counts, for the result) but never
+    copied; a caller whose ``df`` is expensive writes it first. The only thing broadcast is one
+    count per range.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or partitions_for(df)
-    order_cols = _cols(order)
-    keyed = df.withColumns({f"_o{i}": c for i, c in enumerate(order_cols)})
-    okeys = [f"_o{i}" for i in range(len(order_cols))]
-    ranged = keyed.repartitionByRange(n, *okeys).sortWithinPartitions(*okeys)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).withColumns({
-        "_part": F.shiftright(F.col("_mid"), 33),
-        "_local": F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)),
-    }).checkpoint(eager=True)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    okeys = [f"_o{i}" for i in range(len(order))]
+    keyed = df.withColumns(dict(zip(okeys, _cols(order))))
+    ranged = keyed.withColumn("_part", range_bucket(keyed, okeys, buckets=num_partitions))
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*okeys)) - 1
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (tagged.join(F.broadcast(offsets), "_part")
+    return (ranged.withColumn("_local", local).join(F.broadcast(offsets), "_part")
             .withColumn(id_col, (start_col + F.col("_off") + F.col("_local")).cast("bigint"))
-            .drop("_mid", "_part", "_local", "_off", *okeys))
+            .drop("_part", "_local", "_off", *okeys))
 
 
 def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 2_000_000) -> DataFrame:

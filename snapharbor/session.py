@@ -23,12 +23,13 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "snapharbor",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "snapharbor",
                   extra: dict | None = None) -> SparkSession:
     """Create (or fetch) a session configured the way the jobs expect: UTC, AQE on, no UI."""
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -64,17 +65,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def partitions_for(df, target_bytes: int = 64 << 20) -> int:
     """A partition count for an explicit repartition: the planner's size estimate of ``df``
-    divided by ``target_bytes``, at least 1 and at most ``spark.sql.shuffle.partitions``.
-
-    Explicit counts are needed where both passes over a range partitioning must agree, and
-    adaptive execution does not coalesce them, so they are sized from the data here.
+    divided by ``target_bytes``, at least 1. It grows with the data and has no upper limit,
+    as adaptive execution neither splits nor merges explicit counts.
     """
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return cap
-    return max(1, min(cap, -(-size // target_bytes)))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(1, -(-size // target_bytes))
 
 
 def materialize(df):

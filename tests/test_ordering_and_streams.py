@@ -109,7 +109,6 @@ class ByteHost:
 
 def test_partitions_follow_the_size_estimate(spark):
     from snapharbor.session import partitions_for
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert partitions_for(spark.range(10)) == 1
-    assert partitions_for(spark.range(10 ** 12)) == cap
-    assert 1 <= partitions_for(spark.range(10 ** 8), target_bytes=1 << 20) <= cap
+    small, large = (partitions_for(spark.range(n)) for n in (10 ** 8, 10 ** 11))
+    assert 1 < small and 900 * small < large < 1100 * small
