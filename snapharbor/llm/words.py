@@ -26,6 +26,12 @@ def as_text(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
+def lower(texts: pa.Array) -> pa.Array:
+    """ASCII letters in lower case. The texts are copied first, as Arrow's kernel misreads large
+    strings that were cut from a longer array."""
+    return pc.ascii_lower(texts.take(pa.array(np.arange(len(texts)))))
+
+
 def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """``(starts, codes, distinct)``: the words of text i are
     ``distinct[codes[starts[i]:starts[i + 1]]]``."""
@@ -54,7 +60,7 @@ def scramble(x: np.ndarray) -> np.ndarray:
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Per text the sorted distinct 64-bit hashes of its runs of ``size`` words, ASCII letters
     lower-cased; a text with fewer words has one run holding them all, one without words none."""
-    starts, codes, distinct = word_codes(pc.ascii_lower(texts))
+    starts, codes, distinct = word_codes(lower(texts))
     hashed = word_hashes(distinct)[codes] if len(codes) else np.zeros(0, np.uint64)
     runs = np.zeros(max(0, len(hashed) - size + 1), np.uint64)
     for k in range(size):
