@@ -23,6 +23,7 @@ import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from snapharbor.llm.tables import read
 from snapharbor.llm.words import as_text, lookup_runs, worker_cache
@@ -36,6 +37,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 # kind of space after a space, nothing is cut before the pattern above has seen the whole text.
 ODD_SPACE = r" ([^!-~\pL\pN\pP\pS]|$)"
 LONGEST_ROW = 256
+ROWS = 4000  # texts encoded at once
 NO_PAIR = np.int32(2**31 - 1)
 
 
@@ -235,7 +237,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     ``ranks_path`` names a file of base64 tokens and ranks that every executor can read."""
     def run(batches):
         voc = vocabulary(ranks_path)
-        for batch in batches:
+        for batch in (whole.slice(k, ROWS) for whole in batches for k in range(0, whole.num_rows, ROWS)):
             ids, bounds = encode_texts(as_text(batch.column(1)), voc)
             yield pa.record_batch({id_col: batch.column(0), "n_tokens": pa.array(np.diff(bounds)),
                                    "ids": _binaries(ids, bounds)})
@@ -246,7 +248,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` with ``content``, the bytes that each row's ``ids`` stand for."""
-    schema = encoded.schema.add("content", "binary")
+    schema = StructType([*encoded.schema.fields, StructField("content", BinaryType())])
 
     def run(batches):
         voc = vocabulary(ranks_path)

@@ -64,13 +64,18 @@ def _shared(n: Column, percent: int) -> Column:
 
 
 def _survivors(sizes: DataFrame, percent: int) -> DataFrame:
-    """One document of each set that may have a link."""
-    runs = sizes.select("set_id", F.explode("runs").alias("run"))
-    alone = (runs.groupBy("run").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
-             .where("set_id = other").groupBy("set_id").agg(F.count("*").alias("alone")))
-    sets = sizes.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.max("n").alias("n"))
-    return (sets.join(alone, "set_id", "left")
-            .where(F.coalesce("alone", F.lit(0)) <= F.col("n") - _shared(F.col("n"), percent)).select("id"))
+    """One document of each set that may have a link. The second turn looks only at the sets that the
+    first one left, so runs shared with a set that is gone no longer count as shared."""
+    for turn in range(2):
+        runs = sizes.select("set_id", F.explode("runs").alias("run"))
+        alone = (runs.groupBy("run").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
+                 .where("set_id = other").groupBy("set_id").agg(F.count("*").alias("alone")))
+        sets = sizes.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.max("n").alias("n"))
+        left = keep(sets.join(alone, "set_id", "left")
+                    .where(F.coalesce("alone", F.lit(0)) <= F.col("n") - _shared(F.col("n"), percent))
+                    .select("set_id", "id"), "candidates")
+        sizes = sizes.join(left.select("set_id"), "set_id", "left_semi")
+    return left.select("id")
 
 
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
@@ -177,7 +182,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n bigint, set_id bigint, runs array<bigint>"
     sizes = keep(rows.mapInArrow(_sets(size, False), schema), "set-sizes")
-    some = keep(_survivors(sizes, percent), "candidates")
+    some = _survivors(sizes, percent)
     sets = keep(rows.join(some, "id").mapInArrow(_sets(size, True), schema).dropDuplicates(["set_id"])
                 .select("set_id", "n", "runs"), "sets")
     regions = _split(keep(_regions(sets, percent).select("set_id", "runs", "region"), "regions"), percent)

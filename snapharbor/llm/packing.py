@@ -29,6 +29,7 @@ from snapharbor.llm.words import as_text, lookup_runs, word_codes, worker_cache
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CACHED_WORDS = 400_000
+ROWS = 4000  # texts encoded at once
 MARKS = ".,;:!?%$&*#|"
 
 
@@ -83,7 +84,7 @@ def _tokenize(tokenizer_path: str, end_id: int):
     """White space always ends a token of this tokenizer, so every distinct word is encoded once."""
     def run(batches):
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in (whole.slice(k, ROWS) for whole in batches for k in range(0, whole.num_rows, ROWS)):
             starts, codes, distinct = word_codes(as_text(batch.column(1)))
             flat, lengths = encode_words(distinct.to_pylist() + [""], tokenizer_path)
             # the end token is one more word, standing after each document's own
