@@ -37,7 +37,7 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{
 # kind of space after a space, nothing is cut before the pattern above has seen the whole text.
 ODD_SPACE = r" ([^!-~\pL\pN\pP\pS]|$)"
 LONGEST_ROW = 256
-ROWS = 4000  # texts encoded at once
+ROWS = 1000  # texts encoded or decoded at once
 NO_PAIR = np.int32(2**31 - 1)
 
 
@@ -231,13 +231,17 @@ def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
                                             [None, offsets.buffers()[1], pa.py_buffer(values)]).cast(pa.binary())
 
 
+def _parts(batches):
+    return (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS))
+
+
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) of each text.
 
     ``ranks_path`` names a file of base64 tokens and ranks that every executor can read."""
     def run(batches):
         voc = vocabulary(ranks_path)
-        for batch in (whole.slice(k, ROWS) for whole in batches for k in range(0, whole.num_rows, ROWS)):
+        for batch in _parts(batches):
             ids, bounds = encode_texts(as_text(batch.column(1)), voc)
             yield pa.record_batch({id_col: batch.column(0), "n_tokens": pa.array(np.diff(bounds)),
                                    "ids": _binaries(ids, bounds)})
@@ -252,7 +256,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches):
         voc = vocabulary(ranks_path)
-        for batch in batches:
+        for batch in _parts(batches):
             column = batch.column(batch.schema.get_field_index("ids"))
             sizes = pc.fill_null(pc.binary_length(column), 0).to_numpy() // 4
             ids = np.frombuffer(b"".join(x or b"" for x in column.to_pylist()), np.uint32).astype(np.int64)
