@@ -104,15 +104,13 @@ def at_most(k: int, n: int, p: float) -> float:
 
 def _beta(a: float, b: float, x: float) -> float:
     front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)) / a
-    tiny, c, d = 1e-300, 1.0, 0.0
-    value = 1.0
-    for i in range(100_000):
-        m = i // 2
-        term = 1.0 if i == 0 else (m * (b - m) * x / ((a + i - 1) * (a + i)) if i % 2 == 0
-                                   else -(a + m) * (a + b + m) * x / ((a + i - 1) * (a + i)))
-        d = 1 / ((1 + term * d) or tiny)
-        c = (1 + term / c) or tiny
-        value *= c * d
+    c, d = 1.0, 1 / (1 - (a + b) * x / (a + 1))
+    value = d
+    for m in range(1, 100_000):
+        for term in (m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)),
+                     -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1))):
+            d, c = 1 / (1 + term * d), 1 + term / c
+            value *= c * d
         if abs(c * d - 1) < 1e-12:
             break
     return front * value
