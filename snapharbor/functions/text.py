@@ -74,9 +74,10 @@ def percent_encode(c) -> Column:
 
 
 def percent_decode(c) -> Column:
-    """Decode %XX bytes as UTF-8, leaving '+' as '+'; undecodable text is kept as is."""
+    """Decode %XX bytes as UTF-8, leaving '+' as '+'; a '%' without two hex digits stays."""
     c = _col(c)
-    return F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)
+    stray = F.regexp_replace(c, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.coalesce(F.try_url_decode(F.replace(stray, F.lit("+"), F.lit("%2B"))), c)
 
 
 # Bytes an archive header value may keep literally: ASCII letters, digits and underscore,

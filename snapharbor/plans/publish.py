@@ -180,7 +180,7 @@ def metadata_headers(items: DataFrame) -> DataFrame:
     vals = pairs.select("item", "name", F.size("values").alias("_n"), F.posexplode("values").alias("_i", "_v"))
     h = F.replace(F.col("name"), F.lit("_"), F.lit("--"))
     header = F.when(F.col("_n") == 1, F.concat(F.lit("x-archive-meta-"), h)).otherwise(
-        F.concat(F.lit("x-archive-meta"), F.lpad((F.col("_i") + 1).cast("string"), 2, "0"), F.lit("-"), h))
+        F.concat(F.lit("x-archive-meta"), F.format_string("%02d", F.col("_i") + 1), F.lit("-"), h))
     return vals.select("item", "name", header.alias("header"), header_value_encode("_v").alias("value"))
 
 

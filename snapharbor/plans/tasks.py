@@ -53,9 +53,10 @@ def license_prefix_grid(spark: SparkSession, alphabet: str = ALPHABET, licenses=
 
 def slice_of(uploaded: Column, start: int = SLICE_FROM, end: int = SLICE_TO, stride: int = SLICE_STRIDE) -> Column:
     """The id of the grid slice holding an epoch second, or null. The grid is regular, so the
-    range match is arithmetic: no join, no broadcast of the grid."""
+    range match is arithmetic: no join, no broadcast of the grid. The last slice may end after ``end``."""
+    after = start - (start - end) // stride * stride
     k = F.floor((uploaded - F.lit(start)) / F.lit(stride))
-    return F.when((uploaded >= start) & (uploaded < end), (k + 1).cast("bigint"))
+    return F.when((uploaded >= start) & (uploaded < after), (k + 1).cast("bigint"))
 
 
 def slice_assign(dump_lines: DataFrame) -> DataFrame:

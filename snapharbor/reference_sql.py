@@ -179,7 +179,7 @@ QUERIES: dict[str, str] = {
         QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY source_rank, s, f, l) = 1""",
     "slice_assign": f"""
         SELECT file_name, line_no, photo_id, uploaded,
-          CASE WHEN uploaded >= 1398683777 AND uploaded < 1455408000 THEN (uploaded - 1398683777) // 600 + 1 END
+          CASE WHEN uploaded >= 1398683777 AND uploaded < 1455408377 THEN (uploaded - 1398683777) // 600 + 1 END
             AS time_slice_id
         FROM (SELECT file_name, line_no, {_pid('f[1]')} AS photo_id, {_pid('f[5]')} AS uploaded
               FROM (SELECT *, {_fields()} AS f FROM dump_lines))
@@ -456,7 +456,7 @@ QUERIES.update({
         WITH l AS (SELECT {_pid('f[1]')} AS photo_id, {_pid('f[5]')} AS uploaded
                    FROM (SELECT {_fields()} AS f FROM dump_lines)),
         s AS (SELECT (uploaded - 1398683777) // 600 + 1 AS time_slice_id, photo_id FROM l
-              WHERE photo_id IS NOT NULL AND uploaded IS NOT NULL AND uploaded >= 1398683777 AND uploaded < 1455408000)
+              WHERE photo_id IS NOT NULL AND uploaded IS NOT NULL AND uploaded >= 1398683777 AND uploaded < 1455408377)
         SELECT time_slice_id, 1398683777 + (time_slice_id - 1) * 600 AS start_date,
                count(DISTINCT photo_id) AS photos, CAST(ceil(count(DISTINCT photo_id) / 500.0) AS BIGINT) AS pages
         FROM s GROUP BY time_slice_id""",

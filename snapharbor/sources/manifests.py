@@ -55,6 +55,7 @@ def parse_manifest(manifest_id: int, content: str):
     Header cells come out as row 0. An invalid manifest yields a single row carrying its
     error and nothing else.
     """
+    csv.field_size_limit(sys.maxsize)  # a cell may have any length
     records = csv.reader(io.StringIO(content or "", newline=""))
     header = next(records, None)
     names = header_names(header) if header is not None else []

@@ -133,7 +133,7 @@ def test_task_grids(spark):
     # slice_of agrees with the grid for every bound
     chk = slices.select("time_slice_id", tasks.slice_of(F.col("start_date")).alias("a"),
                         tasks.slice_of(F.col("end_date")).alias("b"))
-    assert chk.where("a != time_slice_id or (b != time_slice_id and end_date < %d)" % tasks.SLICE_TO).count() == 0
+    assert chk.where("a is distinct from time_slice_id or b is distinct from time_slice_id").count() == 0
     grid = tasks.license_prefix_grid(spark)
     assert grid.count() == 5408 and grid.select("characters", "license").distinct().count() == 5408
     head = [(r["shard_id"], r["license"], r["characters"]) for r in grid.orderBy("shard_id").limit(9).collect()]

@@ -114,3 +114,16 @@ def test_manifest_split_lines(spark):
     got = [tuple(r)[1:] for r in manifest_split(manifests(spark, [(1, "m", content)])).orderBy("line_no").collect()]
     assert got == [(1, "item,file", None), (2, "x,a.jpg", "https://h/p/1_o.jpg"), (3, "y,b.jpg,http://h/2.jpg,", None),
                    (4, "z,c.jpg", None), (5, "", None)]
+
+
+def test_long_cells_stray_percent_signs_and_many_values(spark):
+    from pyspark.sql import functions as F
+    from snapharbor.functions.text import percent_decode
+    from snapharbor.plans.publish import metadata_headers
+    from snapharbor.sources.manifests import parse_manifest
+    long = "x" * 200_000
+    assert [r[4] for r in parse_manifest(1, f"file\n{long}\n")][1] == long
+    assert spark.range(1).select(percent_decode(F.lit("a%20b%.jpg"))).first()[0] == "a b%.jpg"
+    item = spark.createDataFrame([("i", {"subject": [str(n) for n in range(120)]})],
+                                 "item string, metadata map<string,array<string>>")
+    assert metadata_headers(item).select("header").distinct().count() == 120
