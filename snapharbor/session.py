@@ -63,15 +63,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def partitions_for(df, target_bytes: int = 64 << 20) -> int:
-    """A partition count for an explicit repartition: the planner's size estimate of ``df``
-    divided by ``target_bytes``, at least 1. It grows with the data and has no upper limit,
-    as adaptive execution neither splits nor merges explicit counts.
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(1, -(-size // target_bytes))
-
-
 def materialize(df):
     """Write ``df`` once to the checkpoint folder and continue from the written copy: reused
     intermediates are computed once and lineage is cut, so a lost executor does not trigger a

@@ -107,8 +107,6 @@ class ByteHost:
         return {"status": 200, "content": b"img"}
 
 
-def test_partitions_follow_the_size_estimate(spark):
-    from snapharbor.session import partitions_for
-    assert partitions_for(spark.range(10)) == 1
-    small, large = (partitions_for(spark.range(n)) for n in (10 ** 8, 10 ** 11))
-    assert 1 < small and 900 * small < large < 1100 * small
+def test_partitions_follow_the_number_of_requests(spark):
+    from snapharbor.transport import default_partitions
+    assert [default_partitions(spark.range(n)) for n in (0, 10, 8_001, 80_000_000)] == [1, 1, 2, 10_000]
