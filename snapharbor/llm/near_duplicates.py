@@ -36,6 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REGION = 1000   # sets compared in one task
 PIVOTS = 8
+MARKS = 1 << 25  # bits sent to every task (4 MB) to tell most texts without candidates apart
 
 
 def _lists(sets: list[np.ndarray]) -> pa.Array:
@@ -58,6 +59,29 @@ def _sets(size: int, whole: bool):
     return run
 
 
+def _marks(ids: DataFrame) -> np.ndarray:
+    """``MARKS`` bits, packed, with those set that the ids hash to."""
+    parts = (ids.select((_mark("id") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    marks = np.zeros((MARKS >> 15, 4096), np.uint8)
+    for part in parts:
+        marks[part["part"] - 1] = np.frombuffer(part["bits"], np.uint8)
+    return marks.ravel()
+
+
+def _mark(name: str) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(MARKS))
+
+
+def _marked_sets(size: int, marks):
+    """Whole sets of the rows whose third column names a set bit of the broadcast ``marks``."""
+    def marked(batches):
+        for batch in batches:
+            bit = batch.column(2).to_numpy()
+            yield batch.filter(pa.array((marks.value[bit >> 3] >> (bit & 7) & 1).astype(bool)))
+    return lambda batches: _sets(size, True)(marked(batches))
+
+
 def _shared(n: Column, percent: int) -> Column:
     """How many runs a set of ``n`` must share with any set it is linked to."""
     return F.ceil(n * percent / 100)
@@ -70,7 +94,7 @@ def _survivors(sizes: DataFrame, percent: int) -> DataFrame:
              .where("set_id = other").groupBy("set_id").agg(F.count("*").alias("alone")))
     sets = sizes.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.max("n").alias("n"))
     return (sets.join(alone, "set_id", "left")
-            .where(F.coalesce("alone", F.lit(0)) <= F.col("n") - _shared(F.col("n"), percent)).select("id"))
+            .where(F.coalesce("alone", F.lit(0)) <= F.col("n") - _shared(F.col("n"), percent)).select("set_id", "id"))
 
 
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
@@ -178,8 +202,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     schema = f"id {kind}, n bigint, set_id bigint, runs array<bigint>"
     sizes = keep(rows.mapInArrow(_sets(size, False), schema), "set-sizes")
     some = keep(_survivors(sizes, percent), "candidates")
-    sets = keep(rows.join(some, "id").mapInArrow(_sets(size, True), schema).dropDuplicates(["set_id"])
-                .select("set_id", "n", "runs"), "sets")
+    # Texts stay where they are: only sets are shuffled, those of candidates and of the few other
+    # ids that share a bit with one.
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(some))
+    whole = rows.withColumn("mark", _mark("id")).mapInArrow(_marked_sets(size, marks), schema)
+    sets = keep(whole.join(some.withColumnRenamed("id", "chosen"), "set_id").where("id = chosen")
+                .dropDuplicates(["set_id"]).select("set_id", "n", "runs"), "sets")
     regions = _split(keep(_regions(sets, percent).select("set_id", "runs", "region"), "regions"), percent)
     links = regions.groupBy("region").applyInArrow(_compare(percent), "a bigint, b bigint")
     roots = components(links)
