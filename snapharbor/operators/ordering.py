@@ -18,8 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapharbor.session import materialize
-
 
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -93,14 +91,20 @@ def dense_ids(df: DataFrame, order: Sequence, start=1, id_col: str = "id",
             .drop("_part", "_local", "_off", *okeys))
 
 
-def join_bounded(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 2_000_000) -> DataFrame:
-    """Join, broadcasting ``small`` only when a count shows it has at most ``max_rows`` rows;
-    beyond that the planner's shuffle join is used. ``small`` is written once, so counting it
-    and joining it do not compute it twice."""
-    small = materialize(small)
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+def ordered_slice(df: DataFrame, order: Sequence[str], offset: int, count: int, position: str) -> DataFrame:
+    """Rows offset .. offset + count - 1 of ``df`` in ``order``, with their ``position`` from 0."""
+    ranged = df.withColumn("_part", range_bucket(df, order))
+    before, starts = 0, {}
+    for part, rows in sorted(ranged.groupBy("_part").count().collect()):
+        if before < offset + count and before + rows > offset:
+            starts[part] = before
+        before += rows
+    if not starts:
+        return df.where(F.lit(False)).withColumn(position, F.lit(0).cast("bigint"))
+    start = F.get(F.array(*[F.lit(n).cast("bigint") for n in starts.values()]), F.col("_part") - min(starts))
+    at = start + F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    return (ranged.where(F.col("_part").between(min(starts), max(starts))).withColumn(position, at)
+            .where(F.col(position).between(offset, offset + count - 1)).drop("_part"))
 
 
 def anti_join_probe(small: DataFrame, big: DataFrame, keys, max_rows: int = 2_000_000) -> DataFrame:

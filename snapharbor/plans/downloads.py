@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapharbor.functions.layout import DEFAULT_ROOT, layout_columns, repaired_url, store_dir
 from snapharbor.functions.licenses import OPEN_LICENSES
 from snapharbor.functions.text import shell_quote, url_last_segment, utc_date
-from snapharbor.operators.ordering import dense_ids, first_per_key, last_per_key
+from snapharbor.operators.ordering import first_per_key, last_per_key, ordered_slice
 from snapharbor.tables import read_table
 
 CATALOG_COLUMNS = ("id", "photo_id", "license", "original_url", "owner", "owner_name", "title", "accessed")
@@ -43,6 +43,11 @@ def ledger_keys(download_log: DataFrame) -> DataFrame:
     return download_log.select("photo_id").distinct()
 
 
+def to_fetch(rows: DataFrame) -> DataFrame:
+    """One row per photo worth fetching: no videos, no empty URLs, the smallest id of a photo listed twice."""
+    return first_per_key(drop_videos(rows).where(has_url()), ["photo_id"], ["id"])
+
+
 def pending_downloads(catalog: DataFrame, download_log: DataFrame) -> DataFrame:
     """Catalogue rows whose photo never entered the ledger, whatever the ledger status."""
     return catalog.join(ledger_keys(download_log), "photo_id", "left_anti").select(*CATALOG_COLUMNS)
@@ -190,22 +195,13 @@ def record_next_offset(batch: DataFrame, batch_offsets: DataFrame, offsets_path:
     return True
 
 
-def offset_page(catalog: DataFrame, offset: int = 0, count: int = PAGE_COUNT,
-                top_k_limit: int = 2_000_000) -> DataFrame:
+def offset_page(catalog: DataFrame, offset: int = 0, count: int = PAGE_COUNT) -> DataFrame:
     """Rows at positions offset .. offset + count - 1 of the catalogue in id order.
 
-    A near page is a bounded top-k (each task keeps offset + count rows); a far page numbers
-    the rows with range-partitioned dense ids instead, so no task holds the whole prefix.
+    Rows are counted per range of ids, and only the ranges that hold the page are sorted.
     """
     rows = catalog.select("id", "photo_id", "original_url")
-    if offset + count <= top_k_limit:
-        page = rows.orderBy("id").offset(offset).limit(count)
-        w = Window.orderBy("id")
-        return page.select((F.row_number().over(w) - 1 + offset).cast("bigint").alias("position"),
-                           "id", "photo_id", "original_url")
-    numbered = dense_ids(rows, ["id"], start=0, id_col="position")
-    return (numbered.where((F.col("position") >= offset) & (F.col("position") < offset + count))
-            .select("position", "id", "photo_id", "original_url"))
+    return ordered_slice(rows, ["id"], offset, count, "position").select("position", *rows.columns)
 
 
 def fetch_plan_export(catalog: DataFrame, root: str = DEFAULT_ROOT, offset: int = 0,

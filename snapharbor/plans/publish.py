@@ -6,6 +6,8 @@ Nothing here sends anything: the plan is a DataFrame to inspect before a transpo
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -235,15 +237,14 @@ def changed_files(files: DataFrame, journal: DataFrame, host: str | None = None,
     """Files to upload: skipped only when the journal's last entry for the file names the same
     item and filename with an mtime no older than the file's.
 
-    With ``host`` the journal of that host decides, as on that client. Without it every host's
-    journal is consulted and a file is skipped when any host's last entry says it was sent.
+    The journal of ``host`` decides, as on that client. Without a host there is no journal, and no
+    file is skipped: sending a file twice does less harm than never sending it.
     """
     ok = files.where(F.col("file").isNotNull() & F.col("error").isNull()).select(
         *_ROW, "item", "file", "filename", "mtime")
-    if force:
+    if force or host is None:
         return ok
-    j = journal if host is None else journal.where(F.col("host") == host)
-    latest = journal_latest(j).select("file", F.col("item").alias("j_item"), F.col("filename").alias("j_filename"),
+    latest = journal_latest(journal.where(F.col("host") == host)).select("file", F.col("item").alias("j_item"), F.col("filename").alias("j_filename"),
                                       F.col("mtime").alias("j_mtime"))
     cond = ((ok["file"] == latest["file"]) & (ok["item"] == latest["j_item"])
             & (ok["filename"] == latest["j_filename"]) & (latest["j_mtime"] >= ok["mtime"]))
@@ -293,9 +294,10 @@ def journal_append(planned: DataFrame) -> DataFrame:
 # --- whole plans -------------------------------------------------------------------------------------
 
 class ManifestInputs:
-    """Parsed manifests and their derived row tables, computed once per plan."""
+    """Parsed manifests and their derived row tables, computed once per plan. The store listing is
+    joined only when ``files`` is asked for."""
 
-    def __init__(self, manifests: DataFrame, store_listing: DataFrame, default_item: str | None = None,
+    def __init__(self, manifests: DataFrame, store_listing: DataFrame | None = None, default_item: str | None = None,
                  default_collections: str | None = None):
         # Parsed once per plan: every later table reads these cells, and a Python stage is
         # not shared between plan branches the way a reused exchange is.
@@ -303,7 +305,11 @@ class ManifestInputs:
         self.cells = self.all_cells.where(F.col("error").isNull() & (F.col("row_no") >= 1)).select(
             "manifest_id", "row_no", "col_no", "name", "value")
         self.filled = materialize(manifest_fill_down(self.cells, default_item, default_collections))
-        self.files = materialize(manifest_file_check(self.cells, manifests, store_listing, self.filled))
+        self._manifests, self._listing = manifests, store_listing
+
+    @functools.cached_property
+    def files(self) -> DataFrame:
+        return materialize(manifest_file_check(self.cells, self._manifests, self._listing, self.filled))
 
 
 def manifest_health(manifests: DataFrame, store_listing: DataFrame) -> DataFrame:
@@ -326,16 +332,27 @@ def manifest_health(manifests: DataFrame, store_listing: DataFrame) -> DataFrame
                         for c in counts])
 
 
-def control_headers(sizes: DataFrame, mode: str = "update") -> DataFrame:
-    """Bucket creation, overwrite and size-hint headers for each item's first request."""
-    rows = sizes.select("item", F.array(
-        F.struct(F.lit("x-archive-auto-make-bucket").alias("header"), F.lit("1").alias("value")),
-        F.struct(F.lit("x-archive-size-hint").alias("header"), F.col("bytes").cast("string").alias("value"))
-    ).alias("_h"))
-    if mode != "keep":
-        rows = rows.withColumn("_h", F.array_union("_h", F.array(F.struct(
-            F.lit("x-archive-ignore-preexisting-bucket").alias("header"), F.lit("1").alias("value")))))
-    return rows.select("item", F.explode("_h").alias("_x")).select("item", "_x.header", "_x.value")
+DERIVE_HEADER = "x-archive-queue-derive"
+
+
+def upload_control_headers(requests: DataFrame, merged: DataFrame, sizes: DataFrame, mode: str = "update") -> DataFrame:
+    """One row per header that steers how the archive takes a request, for items in ``merged``.
+
+    Every request that must not start post-processing says so. An item's first request also creates
+    the item, allows for an existing one unless stored metadata is kept, hints the item's size, and
+    gives the item its name as title when it has none.
+    """
+    untitled = merged.select("item", _missing(F.try_element_at("metadata", F.lit("title"))).alias("_untitled"))
+    first = F.col("sends_metadata")
+    headers = [(DERIVE_HEADER, ~F.col("derive"), F.lit("0")),
+               ("x-amz-auto-make-bucket", first, F.lit("1")),
+               ("x-archive-ignore-preexisting-bucket", first & F.lit(mode != "keep"), F.lit("1")),
+               ("x-archive-size-hint", first & (F.col("bytes") > 0), F.col("bytes").cast("string")),
+               ("x-archive-meta-title", first & F.col("_untitled"), F.col("item"))]
+    applying = F.array_compact(F.array(*[F.when(applies, F.struct(F.lit(name).alias("header"), value.alias("value")))
+                                         for name, applies, value in headers]))
+    return (requests.join(untitled, "item").join(sizes.select("item", "bytes"), "item", "left")
+            .select(*_ROW, "item", F.explode(applying).alias("_h")).select(*_ROW, "item", "_h.header", "_h.value"))
 
 
 def archive_upload_plan(manifests: DataFrame, store_listing: DataFrame, client_logs: DataFrame,
@@ -361,15 +378,20 @@ def archive_upload_plan(manifests: DataFrame, store_listing: DataFrame, client_l
     stored = remote_metadata_load(remote_items)
     merged = materialize(metadata_merge(item_metadata_collect(m.cells, m.filled), stored, mode))
     meta_h = metadata_headers(merged).select("item", "header", "value")
-    ctrl_h = control_headers(item_size(m.files), mode)
-    headers = (meta_h.unionByName(ctrl_h).groupBy("item")
-               .agg(F.array_sort(F.collect_list(F.struct("header", "value"))).alias("item_headers")))
+    pair = F.collect_list(F.struct("header", "value"))
+    headers = meta_h.groupBy("item").agg(pair.alias("item_headers"))
+    control = (upload_control_headers(seq, merged, item_size(m.files), mode).groupBy(*_ROW)
+               .agg(pair.alias("control")))
     missing = required_metadata_check(merged)
     plan = (seq.join(merged.select("item"), "item", "left_semi")
-            .join(headers, "item", "left").join(missing, "item", "left"))
+            .join(headers, "item", "left").join(missing, "item", "left").join(control, _ROW, "left"))
+    none = F.array().cast("array<struct<header:string,value:string>>")
+    control = F.coalesce("control", none)
+    named = F.transform(control, lambda h: h["header"])
+    metadata = F.when(F.col("sends_metadata"), F.filter(F.coalesce("item_headers", none),
+                                                        lambda h: ~F.array_contains(named, h["header"]))).otherwise(none)
     return plan.select(*_ROW, "item", "task", "seq", "file", "filename", "path", "mtime", "sends_metadata", "derive",
-                       F.when(F.col("sends_metadata"), F.coalesce("item_headers", F.array()))
-                       .otherwise(F.array()).alias("headers"),
+                       F.array_sort(F.concat(control, metadata)).alias("headers"),
                        F.coalesce("missing", F.array().cast("array<string>")).alias("missing_metadata"))
 
 
@@ -397,7 +419,7 @@ def manifest_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def manifest_fill_down_job(spark: SparkSession, tables_dir: str, default_item: str | None = None,
                            default_collections: str | None = None) -> DataFrame:
-    m = ManifestInputs(*_t(spark, tables_dir, "manifests", "store_listing"), default_item, default_collections)
+    m = ManifestInputs(read_table(spark, tables_dir, "manifests"), None, default_item, default_collections)
     return m.filled.drop("file_cell")
 
 
@@ -406,7 +428,7 @@ def manifest_file_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def item_metadata_collect_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = ManifestInputs(*_t(spark, tables_dir, "manifests", "store_listing"))
+    m = ManifestInputs(read_table(spark, tables_dir, "manifests"))
     return item_metadata_collect(m.cells, m.filled)
 
 
@@ -449,12 +471,25 @@ def metadata_only_items_job(spark: SparkSession, tables_dir: str, host: str | No
     return metadata_only_items(planned, m.filled, ignore_nofile)
 
 
-def upload_sequence_job(spark: SparkSession, tables_dir: str, no_derive: bool = True) -> DataFrame:
-    return upload_sequence(metadata_only_items_job(spark, tables_dir), no_derive)
+def upload_sequence_job(spark: SparkSession, tables_dir: str, no_derive: bool = True, **options) -> DataFrame:
+    """``options`` are those of ``metadata_only_items_job``."""
+    return upload_sequence(metadata_only_items_job(spark, tables_dir, **options), no_derive)
+
+
+def upload_control_headers_job(spark: SparkSession, tables_dir: str, mode: str = "update", no_derive: bool = True,
+                               host: str | None = None, force: bool = False, ignore_nofile: bool = False) -> DataFrame:
+    manifests, listing, logs, remote = _t(spark, tables_dir, "manifests", "store_listing", "client_logs",
+                                          "remote_items")
+    m = ManifestInputs(manifests, listing)
+    planned = changed_files(m.files, journal_load(logs), host, force)
+    requests = upload_sequence(metadata_only_items(planned, m.filled, ignore_nofile), no_derive)
+    merged = materialize(metadata_merge(item_metadata_collect(m.cells, m.filled), remote_metadata_load(remote), mode))
+    complete = merged.join(required_metadata_check(merged), "item", "left_anti")
+    return upload_control_headers(requests, complete, item_size(m.files), mode)
 
 
-def journal_append_job(spark: SparkSession, tables_dir: str, host: str | None = None) -> DataFrame:
-    return journal_append(changed_files_job(spark, tables_dir, host))
+def journal_append_job(spark: SparkSession, tables_dir: str, host: str | None = None, force: bool = False) -> DataFrame:
+    return journal_append(changed_files_job(spark, tables_dir, host, force))
 
 
 def manifest_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:

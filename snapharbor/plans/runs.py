@@ -167,7 +167,7 @@ def run_publish(spark: SparkSession, manifests_path: str, listing_path: str, log
     from snapharbor.operators.ordering import dense_ids
     from snapharbor.plans import io
     tables = [spark.read.parquet(p) for p in (manifests_path, listing_path, logs_path, remote_path)]
-    plan = materialize(publish.archive_upload_plan(*tables))
+    plan = materialize(publish.archive_upload_plan(*tables, host=host))
     results = materialize(io.archive_publish(plan, transport, dry_run=dry_run))
     if dry_run:
         return results

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from snapharbor.functions.ids import bigint_or_null, int_or_null
 from snapharbor.functions.licenses import OPEN_LICENSES
 from snapharbor.functions.text import seeded_md5, tokens
-from snapharbor.operators.ordering import dense_ids, join_bounded, last_per_key
+from snapharbor.operators.ordering import dense_ids, last_per_key
 from snapharbor.sources.dump import dump_fields, field
 from snapharbor.sources.search import flatten_elements, is_answered, parse_pages
 from snapharbor.tables import read_table
@@ -104,9 +104,8 @@ def answered_pages(search_pages: DataFrame) -> DataFrame:
                     int_or_null("parsed.photos.pages").alias("pages")))
 
 
-def _progress(tasks: DataFrame, search_pages: DataFrame) -> DataFrame:
+def _progress(tasks: DataFrame, answered: DataFrame) -> DataFrame:
     """Per task: latest answered page count, and the longest answered run 1..p."""
-    answered = answered_pages(search_pages)
     latest = (last_per_key(answered.select("task_id", "fetched_at", "response_id", "pages"), ["task_id"],
                            ["fetched_at", "response_id"])
               .select("task_id", F.col("pages").alias("_latest_pages"), F.lit(True).alias("_answered")))
@@ -121,7 +120,12 @@ def _progress(tasks: DataFrame, search_pages: DataFrame) -> DataFrame:
 
 def task_progress_update(tasks: DataFrame, search_pages: DataFrame) -> DataFrame:
     """Each task's newest page count and a cursor moved past its answered pages."""
-    p = _progress(tasks, search_pages)
+    return cursors_after(tasks, answered_pages(search_pages))
+
+
+def cursors_after(tasks: DataFrame, answered: DataFrame) -> DataFrame:
+    """``task_progress_update`` from rows of ``answered_pages``."""
+    p = _progress(tasks, answered)
     return p.select("task_id",
                     F.coalesce("_latest_pages", "page_total").cast("int").alias("page_total"),
                     F.greatest(F.col("page_current"), F.col("_run") + 1).cast("int").alias("page_current"),
@@ -130,14 +134,19 @@ def task_progress_update(tasks: DataFrame, search_pages: DataFrame) -> DataFrame
 
 def harvest_resume(tasks: DataFrame, search_pages: DataFrame) -> DataFrame:
     """Every page still to fetch per task, from the stored cursors and the answered pages."""
-    p = _progress(tasks, search_pages).where(F.col("page_current") < F.col("page_total") + 2)
+    return pages_due(tasks, answered_pages(search_pages))
+
+
+def pages_due(tasks: DataFrame, answered: DataFrame) -> DataFrame:
+    """``harvest_resume`` from rows of ``answered_pages``."""
+    p = _progress(tasks, answered).where(F.col("page_current") < F.col("page_total") + 2)
     n = F.coalesce("_latest_pages", "page_total")
     lo = F.greatest(F.col("page_current"), F.lit(1))
     fresh = p.where(F.col("_answered").isNull() & (F.col("page_total") == 0)).select("task_id", "kind",
                                                                                       F.lit(1).alias("page"))
     ranged = (p.where(~(F.col("_answered").isNull() & (F.col("page_total") == 0)) & (lo <= n))
               .select("task_id", "kind", F.explode(F.sequence(lo, n)).alias("page")))
-    done = answered_pages(search_pages).select("task_id", "page").distinct()
+    done = answered.select("task_id", "page").distinct()
     return fresh.unionByName(ranged.join(done, ["task_id", "page"], "left_anti")).select(
         "task_id", "kind", F.col("page").cast("int").alias("page"))
 
@@ -223,9 +232,7 @@ def query_match(tasks: DataFrame, catalog: DataFrame) -> DataFrame:
     rarest = (qtok.join(freq, "token", "left").withColumn("df", F.coalesce("df", F.lit(0)))
               .groupBy("task_id").agg(F.min_by(F.struct("token", "qt"), F.struct("df", "token")).alias("_p"))
               .select("task_id", "_p.token", "_p.qt"))
-    # One row per phrase task: broadcast when a count bounds it, so the postings are probed in
-    # place instead of shuffled by token.
-    cand = join_bounded(postings, rarest, "token")
+    cand = postings.join(rarest, "token")
     return (cand.where(F.size(F.array_except("qt", "tt")) == 0)
             .select("task_id", "photo_id").distinct())
 

@@ -463,19 +463,6 @@ QUERIES.update({
 })
 
 QUERIES.update({
-    "harvest_until_done": f"""
-        WITH {_ANSWERED.strip()},
-        live AS (SELECT * FROM prog WHERE page_current < page_total + 2),
-        ranged AS (SELECT task_id, unnest(range(greatest(page_current, 1), n + 1)) AS page FROM live
-                   WHERE NOT (NOT answered AND page_total = 0) AND greatest(page_current, 1) <= n),
-        due AS (SELECT task_id, 1 AS page FROM live WHERE NOT answered AND page_total = 0
-                UNION ALL
-                SELECT task_id, page FROM ranged r
-                WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.task_id = r.task_id AND d.page = r.page)),
-        left_ AS (SELECT task_id, count(*) AS pages_left FROM due GROUP BY task_id)
-        SELECT task_id, kind, CAST(n AS INT) AS page_total, CAST(greatest(page_current, run + 1) AS INT) AS page_current,
-               page_current >= page_total + 2 AS abandoned, coalesce(pages_left, 0) AS pages_left
-        FROM prog LEFT JOIN left_ USING (task_id)""",
 })
 
 

@@ -12,7 +12,7 @@ from snapharbor.operators.ordering import last_per_key
 FILES_SCHEMA = StructType([StructField("files", ArrayType(StructType([
     StructField("name", StringType()), StructField("mtime", StringType()), StructField("size", StringType()),
 ])))])
-_METADATA_SCHEMA = StructType([StructField("metadata", MapType(StringType(), StringType()))])
+_METADATA_SCHEMA = "metadata map<string,variant>"
 
 
 def latest_fetch(remote_items: DataFrame) -> DataFrame:
@@ -21,9 +21,10 @@ def latest_fetch(remote_items: DataFrame) -> DataFrame:
 
 
 def _as_list(raw):
-    """A metadata value as a list of strings: arrays keep their elements, scalars become one."""
-    as_array = F.from_json(raw, ArrayType(StringType()))
-    return F.when(F.ltrim(raw).startswith("[") & as_array.isNotNull(), as_array).otherwise(F.array(raw))
+    """A metadata value as a list of strings: arrays keep their elements, scalars become one. The
+    JSON type decides, so a string that looks like a list stays one value."""
+    return (F.when(F.schema_of_variant(raw).startswith("ARRAY"), F.try_variant_get(raw, "$", "array<string>"))
+            .otherwise(F.array(F.try_variant_get(raw, "$", "string"))))
 
 
 def remote_metadata_load(remote_items: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def remote_metadata_load(remote_items: DataFrame) -> DataFrame:
     meta = F.from_json("body", _METADATA_SCHEMA).getField("metadata")
     state = (F.when((F.col("status") != 200) | F.col("_top").isNull(), "failed")
              .when(F.size("_top") == 0, "absent").otherwise("exists"))
-    metadata = F.transform_values(F.coalesce(meta, F.create_map().cast("map<string,string>")),
+    metadata = F.transform_values(F.coalesce(meta, F.create_map().cast("map<string,variant>")),
                                   lambda k, v: _as_list(v))
     return (latest.withColumn("_top", top)
             .select("item", state.alias("state"),

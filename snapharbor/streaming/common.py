@@ -1,10 +1,10 @@
 """Shared pieces of the file-stream jobs.
 
 Each micro-batch writes its rows under ``{out}/batch_id={N}``. A batch replayed after a crash has
-the same input files and id (the offset log records them before the batch runs), so when its
-folder already holds a committed write the replay writes nothing; an attempt that died before
-committing left only ``_temporary`` files, which readers ignore. Nothing is ever deleted.
-Earlier batches are read back as the state.
+the same input files and id (the offset log records them before the batch runs). When its folder
+holds a marked write, the replay writes nothing. An attempt that died while committing may have left
+some of its files without the marker, so the state a batch is checked against includes its own
+folder: a replay adds only the missing rows. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -28,15 +28,15 @@ def write_batch_once(df: DataFrame, out: str, batch_id: int) -> None:
     df.write.mode("append").parquet(path)
 
 
-def earlier_batches(spark: SparkSession, out: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty before the first write)."""
+def written_rows(spark: SparkSession, out: str, batch_id: int, schema: str) -> DataFrame:
+    """Rows written by earlier batches and by earlier attempts at this one."""
     try:
         df = spark.read.option("basePath", out).parquet(out)
     except AnalysisException:
         return spark.createDataFrame([], schema)
     if "batch_id" not in df.columns:
         return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") < batch_id).drop("batch_id")
+    return df.where(F.col("batch_id") <= batch_id).drop("batch_id")
 
 
 def read_output(spark: SparkSession, out: str, schema: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapharbor.operators.ordering import anti_join_probe, first_per_key
 from snapharbor.session import scratch_path
 from snapharbor.sources.search import SEARCH_PAGES_SCHEMA, qualifying_elements
-from snapharbor.streaming.common import earlier_batches, read_output, run_available, stream_parquet, write_batch_once
+from snapharbor.streaming.common import written_rows, read_output, run_available, stream_parquet, write_batch_once
 from snapharbor.tables import table_path
 
 OUTPUT_SCHEMA = ("photo_id bigint, license int, original_url string, owner string, owner_name string, "
@@ -28,7 +28,7 @@ def ingest_batch(spark: SparkSession, pages: DataFrame, catalog: DataFrame, out:
     candidates = qualifying_elements(pages).persist()
     try:
         known = catalog.select("photo_id").unionByName(
-            earlier_batches(spark, out, batch_id, OUTPUT_SCHEMA).select("photo_id"))
+            written_rows(spark, out, batch_id, OUTPUT_SCHEMA).select("photo_id"))
         fresh = anti_join_probe(candidates, known, "photo_id")
         firsts = first_per_key(fresh, ["photo_id"], ["fetched_at", "response_id", "position"]).select(*_COLS)
         write_batch_once(firsts, out, batch_id)

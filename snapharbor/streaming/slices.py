@@ -16,7 +16,7 @@ from snapharbor.operators.ordering import anti_join_probe
 from snapharbor.plans.tasks import SLICE_FROM, SLICE_STRIDE, slice_assign
 from snapharbor.session import scratch_path
 from snapharbor.sources.search import PAGE_SIZE
-from snapharbor.streaming.common import earlier_batches, read_output, run_available, stream_parquet, write_batch_once
+from snapharbor.streaming.common import written_rows, read_output, run_available, stream_parquet, write_batch_once
 from snapharbor.tables import table_path
 
 DUMP_LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -27,7 +27,7 @@ def slice_pairs_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id:
     pairs = (slice_assign(lines).where(F.col("time_slice_id").isNotNull())
              .select("time_slice_id", "photo_id").distinct().persist())
     try:
-        seen = earlier_batches(spark, out, batch_id, PAIRS_SCHEMA)
+        seen = written_rows(spark, out, batch_id, PAIRS_SCHEMA)
         # The batch's pairs probe the stored pairs by broadcast: the stored table is scanned,
         # never shuffled, per batch.
         write_batch_once(anti_join_probe(pairs, seen, ["time_slice_id", "photo_id"]), out, batch_id)

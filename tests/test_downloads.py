@@ -6,11 +6,15 @@ from snapharbor.plans import downloads
 from snapharbor.tables import table_path
 
 
-def test_far_page_equals_near_page(spark, sf01):
+def test_page_equals_sorting_everything(spark, sf01, monkeypatch):
+    from snapharbor.operators import ordering
     catalog = spark.read.parquet(table_path(sf01, "catalog"))
-    near = [tuple(r) for r in downloads.offset_page(catalog, 100, 250).orderBy("position").collect()]
-    far = [tuple(r) for r in downloads.offset_page(catalog, 100, 250, top_k_limit=0).orderBy("position").collect()]
-    assert near == far and len(near) == 250 and near[0][0] == 100
+    ids = [r[0] for r in catalog.select("id").orderBy("id").collect()]
+    cut = ordering.range_bucket
+    for ranges in (None, 40):
+        monkeypatch.setattr(ordering, "range_bucket", lambda df, keys: cut(df, keys, buckets=ranges))
+        page = downloads.offset_page(catalog, 100, 250).orderBy("position").collect()
+        assert [(r["position"], r["id"]) for r in page] == [(i, ids[i]) for i in range(100, 350)]
     assert downloads.offset_page(catalog, 10 ** 6, 10).count() == 0
 
 

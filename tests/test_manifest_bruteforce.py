@@ -124,6 +124,10 @@ def journal(logs: pd.DataFrame):
     return latest
 
 
+def busiest_host(logs: pd.DataFrame) -> str:
+    return logs[logs["log"] == "journal"]["host"].value_counts().idxmax()
+
+
 def changed(files, latest):
     planned = {}
     for k, (item, f, fn, path, size, mtime, err) in files.items():
@@ -173,15 +177,18 @@ def test_metadata_collect_and_sizes(spark, case):
     assert {r["item"]: [r["n_files"], r["bytes"]] for r in publish.item_size(m.files).collect()} == dict(sizes)
 
 
-def test_changed_files_all_hosts(spark, case):
+def test_changed_files_of_one_host(spark, case):
     d, parsed, filled, files = case
     logs = pd.read_parquet(table_path(d, "client_logs"))
-    expect = changed(files, journal(logs))
+    host = busiest_host(logs)
+    expect = changed(files, journal(logs[logs["host"] == host]))
     m = publish.ManifestInputs(spark.read.parquet(table_path(d, "manifests")),
                                spark.read.parquet(table_path(d, "store_listing")))
-    got = publish.changed_files(m.files, journal_load(spark.read.parquet(table_path(d, "client_logs"))))
-    assert {(r["manifest_id"], r["row_no"]): (r["item"], r["file"], r["filename"], r["mtime"])
-            for r in got.collect()} == expect
+    entries = journal_load(spark.read.parquet(table_path(d, "client_logs")))
+    for chosen, planned in ((host, expect), (None, changed(files, {}))):
+        got = publish.changed_files(m.files, entries, chosen)
+        assert {(r["manifest_id"], r["row_no"]): (r["item"], r["file"], r["filename"], r["mtime"])
+                for r in got.collect()} == planned
 
 
 def test_remote_state(spark, case):
@@ -233,7 +240,9 @@ def _remote_files(d):
 
 def test_freshness_metadata_tasks_and_sequence(spark, case):
     d, parsed, filled, files = case
-    planned = changed(files, journal(pd.read_parquet(table_path(d, "client_logs"))))
+    logs = pd.read_parquet(table_path(d, "client_logs"))
+    host = busiest_host(logs)
+    planned = changed(files, journal(logs[logs["host"] == host]))
     remote = _remote_files(d)
     fresh = {k: v for k, v in planned.items()
              if not any(name == v[2] and m >= v[3] for name, m in remote.get(v[0], []))}
@@ -249,7 +258,7 @@ def test_freshness_metadata_tasks_and_sequence(spark, case):
     m = publish.ManifestInputs(spark.read.parquet(table_path(d, "manifests")),
                                spark.read.parquet(table_path(d, "store_listing")))
     jl = journal_load(spark.read.parquet(table_path(d, "client_logs")))
-    got_planned = publish.changed_files(m.files, jl)
+    got_planned = publish.changed_files(m.files, jl, host)
     got_fresh = publish.remote_freshness_filter(got_planned, spark.read.parquet(table_path(d, "remote_items")))
     assert {(r["manifest_id"], r["row_no"]) for r in got_fresh.collect()} == set(fresh)
     got_tasks = publish.metadata_only_items(got_planned, m.filled)

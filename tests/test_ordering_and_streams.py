@@ -89,7 +89,7 @@ def test_stream_download_queue_restarts_without_refetching(spark, sf01, tmp_dir)
     sdl.write_queue(catalog, queue, from_id=1000)
     after = sdl.stream_download_queue(spark, queue, ledger, store, ByteHost(), ckpt, batches_per_trigger=2)
     added = after.join(original.select("entry_seq"), "entry_seq", "left_anti")
-    expect = (catalog.where(~F.coalesce(F.col("original_url").contains("video"), F.lit(False)))
+    expect = (catalog.where("original_url != ''").where(~F.col("original_url").contains("video"))
               .join(original.select("photo_id"), "photo_id", "left_anti").select("photo_id").distinct())
     per_photo = added.groupBy("photo_id").count()
     assert per_photo.where("count != 2").count() == 0
@@ -110,3 +110,23 @@ class ByteHost:
 def test_partitions_follow_the_number_of_requests(spark):
     from snapharbor.transport import default_partitions
     assert [default_partitions(spark.range(n)) for n in (0, 10, 8_001, 80_000_000)] == [1, 1, 2, 10_000]
+
+
+def test_replay_after_a_crash_in_commit_adds_only_what_is_missing(spark, sf01, tmp_dir):
+    from snapharbor.streaming.ingest import ingest_batch
+    from snapharbor.streaming.slices import slice_pairs_batch
+    pages = spark.read.parquet(f"{sf01}/search_pages.parquet")
+    catalog = spark.read.parquet(f"{sf01}/catalog.parquet").limit(0)
+    lines = spark.read.parquet(f"{sf01}/dump_lines.parquet")
+    for name, key, run in (("photos", ["photo_id"], lambda out: ingest_batch(spark, pages, catalog, out, 0)),
+                           ("pairs", ["time_slice_id", "photo_id"], lambda out: slice_pairs_batch(spark, lines, out, 0))):
+        whole, out = f"{tmp_dir}/{name}-whole", f"{tmp_dir}/{name}"
+        run(whole)
+        expect = spark.read.parquet(whole)
+        # the crash left some of the batch's rows and no marker
+        expect.where(F.col("photo_id") % 3 == 0).write.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch_id=0")
+        assert not os.path.exists(f"{out}/batch_id=0/_SUCCESS")
+        run(out)
+        got = spark.read.parquet(out)
+        assert got.count() == got.select(*key).distinct().count() == expect.count() > 0

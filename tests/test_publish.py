@@ -100,8 +100,40 @@ def test_upload_plan_headers_on_first_request(spark, sf01):
     sizes = {r["item"]: r["bytes"] for r in publish.item_size(m.files).collect()}
     firsts = [r for r in plan if r["sends_metadata"]]
     assert len(firsts) == len({r["item"] for r in plan})
-    assert all(r["headers"] == [] for r in plan if not r["sends_metadata"])
+    assert all([tuple(h) for h in r["headers"]] == [("x-archive-queue-derive", "0")] for r in plan
+               if not r["sends_metadata"])
     for r in firsts:
         hints = [h["value"] for h in r["headers"] if h["header"] == "x-archive-size-hint"]
-        assert hints == ([str(sizes[r["item"]])] if r["item"] in sizes else [])
+        assert hints == ([str(sizes[r["item"]])] if sizes.get(r["item"]) else [])
     assert all(r["path"] is not None for r in plan if r["task"] == "file")
+
+
+def test_control_headers_of_each_request(spark):
+    requests = spark.createDataFrame(
+        [(1, 1, "a", "file", 1, True, False), (1, 2, "a", "file", 2, False, False), (1, 3, "a", "file", 3, False, True),
+         (2, 1, "b", "metadata", 1, True, False), (3, 1, "held", "file", 1, True, False)],
+        "manifest_id bigint, row_no int, item string, task string, seq int, sends_metadata boolean, derive boolean")
+    merged = spark.createDataFrame([("a", {"title": ["t"]}), ("b", {"title": [""]})],
+                                   "item string, metadata map<string,array<string>>")
+    sizes = spark.createDataFrame([("a", 3, 70)], "item string, n_files bigint, bytes bigint")
+
+    def headers(mode):
+        got = {}
+        for r in publish.upload_control_headers(requests, merged, sizes, mode).collect():
+            got.setdefault((r["manifest_id"], r["row_no"]), {})[r["header"]] = r["value"]
+        return got
+
+    wait, make, known = "x-archive-queue-derive", "x-amz-auto-make-bucket", "x-archive-ignore-preexisting-bucket"
+    assert headers("update") == {
+        (1, 1): {wait: "0", make: "1", known: "1", "x-archive-size-hint": "70"}, (1, 2): {wait: "0"},
+        (2, 1): {wait: "0", make: "1", known: "1", "x-archive-meta-title": "b"}}
+    assert all(known not in h for h in headers("keep").values())
+
+
+def test_metadata_strings_that_look_like_lists(spark):
+    from snapharbor.sources.remote import remote_metadata_load
+    # made-up archive answer
+    body = '{"metadata": {"date": "[2014]", "note": "[]", "subject": ["a", ""], "title": "t"}}'
+    rows = spark.createDataFrame([("i", 1, 200, body)], "item string, fetched_at bigint, status int, body string")
+    assert remote_metadata_load(rows).first()["metadata"] == {"date": ["[2014]"], "note": ["[]"],
+                                                              "subject": ["a", ""], "title": ["t"]}
