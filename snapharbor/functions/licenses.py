@@ -58,3 +58,12 @@ def license_url(code, commons_url: str = DEFAULT_COMMONS_URL) -> Column:
 
 def license_phrase(code, commons_url: str = DEFAULT_COMMONS_URL) -> Column:
     return _lookup(license_phrases(commons_url), code)
+
+
+def license_code(url) -> Column:
+    """The code of a licence URL with or without its scheme: 0 for an empty one, null for others."""
+    rest = F.regexp_replace(F.col(url) if isinstance(url, str) else url, "^https?://", "")
+    code = F.when(rest == "", 0)
+    for number, (slug, _) in CC_LICENSES.items():
+        code = code.when(rest == f"creativecommons.org/licenses/{slug}/2.0/", number)
+    return code.when(rest.endswith("/commons/usage/"), 7).when(rest == "www.usa.gov/copyright.shtml", 8)

@@ -80,6 +80,11 @@ def percent_decode(c) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(stray, F.lit("+"), F.lit("%2B"))), c)
 
 
+def form_decode(c) -> Column:
+    """Decode form-encoded text: '+' is a space, %XX a byte of UTF-8; a stray '%' stays."""
+    return percent_decode(F.replace(_col(c), F.lit("+"), F.lit(" ")))
+
+
 # Bytes an archive header value may keep literally: ASCII letters, digits and underscore,
 # as upper-case hex pairs (0-9, A-Z, _, a-z).
 _HEADER_SAFE_HEX = r"^(3[0-9]|4[1-9A-F]|5[0-9A]|5F|6[1-9A-F]|7[0-9A])$"

@@ -308,3 +308,8 @@ def fetch_plan_export_job(spark: SparkSession, tables_dir: str, root: str = DEFA
 
 def store_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_audit(*_t(spark, tables_dir, "catalog", "store_listing"))
+
+
+def catalog_with_filepaths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    catalog, log = _t(spark, tables_dir, "catalog", "download_log")
+    return catalog_with_filepaths(catalog, download_ledger_apply(log, catalog)).select(*CATALOG_COLUMNS, "filepath")

@@ -14,7 +14,7 @@ from snapharbor.functions.ids import bigint_or_null, strip_ws
 from snapharbor.functions.licenses import OPEN_LICENSES
 from snapharbor.operators.ordering import dense_ids, first_per_key
 from snapharbor.session import materialize
-from snapharbor.sources.dump import dump_photos
+from snapharbor.sources.dump import dump_attribution_load, dump_photos
 from snapharbor.sources.search import qualifying_elements
 from snapharbor.tables import read_table
 
@@ -305,3 +305,40 @@ def distinct_photos_estimate_job(spark: SparkSession, tables_dir: str) -> DataFr
     return distinct_photos_estimate(read_table(spark, tables_dir, "harvest_photos"),
                                     read_table(spark, tables_dir, "dump_lines"),
                                     read_table(spark, tables_dir, "catalog"))
+
+
+# --- everything known about a photo ---------------------------------------------------------------
+
+def full_catalog_build(harvest: DataFrame, dump_lines: DataFrame) -> DataFrame:
+    """One row per photo of any source; each detail comes from the first source that knows it.
+
+    Every detail is its own ``min_by`` aggregate, so a photo's rows are combined before the shuffle."""
+    rows = valid_incoming(harvest).withColumn("_r", source_rank()).where(F.col("_r").isNotNull())
+    details = PHOTO_COLUMNS[1:]
+    records = rows.select("photo_id", *details, "source", F.struct("_r", "arrival_seq").alias("_o")).unionByName(
+        dump_attribution_load(dump_lines).select("photo_id", *details, F.lit(DUMP_SOURCE).alias("source"),
+                                                 F.struct(F.lit(DUMP_RANK).alias("_r"),
+                                                          F.lit(0).cast("bigint").alias("arrival_seq")).alias("_o")))
+    known = {c: F.col(c).isNotNull() if c == "license" else F.col(c) != "" for c in details}
+    sources = F.array_sort(F.collect_set(F.struct(F.col("_o._r").alias("r"), "source")))
+    return records.groupBy("photo_id").agg(
+        *[F.min_by(c, F.when(known[c], F.col("_o"))).alias(c) for c in details],
+        F.transform(sources, lambda s: s["source"]).alias("sources"))
+
+
+def license_conflicts(catalog: DataFrame, harvest: DataFrame, dump_lines: DataFrame) -> DataFrame:
+    """Photos recorded under several licences, with all their codes."""
+    codes = (catalog.select("photo_id", "license").unionByName(valid_incoming(harvest).select("photo_id", "license"))
+             .unionByName(dump_attribution_load(dump_lines).select("photo_id", "license")))
+    found = codes.groupBy("photo_id").agg(F.array_sort(F.collect_set("license")).alias("licenses"))
+    return found.where(F.size("licenses") > 1).withColumn(
+        "all_open", F.forall("licenses", lambda c: c.isin(list(OPEN_LICENSES))))
+
+
+def full_catalog_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The combined catalogue, written as a table under the checkpoint folder and read back."""
+    return materialize(full_catalog_build(*[read_table(spark, tables_dir, n) for n in ("harvest_photos", "dump_lines")]))
+
+
+def license_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return license_conflicts(*[read_table(spark, tables_dir, n) for n in ("catalog", "harvest_photos", "dump_lines")])

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapharbor.functions.licenses import OPEN_LICENSES
+from snapharbor.plans import downloads
+from snapharbor.sources.journal import journal_load
+from snapharbor.sources.remote import remote_files, remote_metadata_load
 from snapharbor.tables import read_table
 
 # English month abbreviations in calendar order, as client error logs print them.
@@ -87,3 +90,46 @@ def store_orphans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def license_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return license_mix(read_table(spark, tables_dir, "catalog"), read_table(spark, tables_dir, "download_log"))
+
+
+def photo_progress(catalog: DataFrame, download_log: DataFrame, store_listing: DataFrame,
+                   remote_items: DataFrame) -> DataFrame:
+    """How far each catalogue photo has come: archived, stored, lost, failed, started, excluded or pending."""
+    wanted = (F.col("license").isin(list(OPEN_LICENSES)) & (F.col("original_url") != "")
+              & ~F.col("original_url").contains("video"))
+    photos = catalog.groupBy("photo_id").agg(F.max(F.coalesce(wanted, F.lit(False))).alias("wanted"))
+    latest = download_log.groupBy("photo_id").agg(F.max_by("status", "entry_seq").alias("status"))
+    stored = (downloads.store_audit(catalog, store_listing).where("present").select("photo_id").distinct()
+              .withColumn("stored", F.lit(True)))
+    # archived files are named after their photo: its id, an underscore, the rest
+    archived = (remote_files(remote_items).select(F.regexp_extract("name", "^(0|[1-9][0-9]*)_", 1)
+                                                  .try_cast("bigint").alias("photo_id"))
+                .where(F.col("photo_id").isNotNull()).distinct().withColumn("archived", F.lit(True)))
+    stage = (F.when(F.col("archived"), "archived").when(F.col("stored"), "stored").when(F.col("status") == 0, "lost")
+             .when(F.col("status").isin(1, 2), "failed").when(F.col("status") == -1, "started")
+             .when(~F.col("wanted"), "excluded").otherwise("pending"))
+    return (photos.join(latest, "photo_id", "left").join(stored, "photo_id", "left").join(archived, "photo_id", "left")
+            .select("photo_id", "status", stage.alias("stage")))
+
+
+def upload_archive_audit(client_logs: DataFrame, remote_items: DataFrame) -> DataFrame:
+    """Whether the archive still holds every file the client journals call sent."""
+    sent = journal_load(client_logs).groupBy("item", "filename").agg(
+        F.max("mtime").alias("mtime"), F.count_distinct("host").alias("hosts"))
+    items = remote_metadata_load(remote_items).select("item", F.col("state").alias("found"))
+    files = (remote_files(remote_items).groupBy("item", F.col("name").alias("filename"))
+             .agg(F.max("mtime").alias("newest"), F.lit(True).alias("held")))
+    state = (F.when(F.col("found").isNull() | (F.col("found") == "failed"), "unknown")
+             .when(F.col("found") == "absent", "no_item").when(F.col("held").isNull(), "missing")
+             .when(F.col("newest") >= F.col("mtime"), "present").otherwise("older"))
+    return (sent.join(items, "item", "left").join(files, ["item", "filename"], "left")
+            .select("item", "filename", "mtime", "hosts", state.alias("state")))
+
+
+def photo_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return photo_progress(*[read_table(spark, tables_dir, n)
+                            for n in ("catalog", "download_log", "store_listing", "remote_items")])
+
+
+def upload_archive_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upload_archive_audit(*[read_table(spark, tables_dir, n) for n in ("client_logs", "remote_items")])

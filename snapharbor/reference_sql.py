@@ -462,10 +462,6 @@ QUERIES.update({
         FROM s GROUP BY time_slice_id""",
 })
 
-QUERIES.update({
-})
-
-
 QUERIES.update({
     "remote_metadata_load": """
         WITH l AS (SELECT * FROM remote_items QUALIFY row_number() OVER (PARTITION BY item ORDER BY fetched_at DESC) = 1),
@@ -482,3 +478,67 @@ QUERIES.update({
           END AS metadata
         FROM s""",
 })
+
+_DUMP_ATTRIBUTION = f"""
+    SELECT {_pid('f[1]')} AS photo_id,
+           CASE u WHEN '' THEN 0 WHEN 'creativecommons.org/licenses/by-nc-sa/2.0/' THEN 1
+                  WHEN 'creativecommons.org/licenses/by-nc/2.0/' THEN 2 WHEN 'creativecommons.org/licenses/by-nc-nd/2.0/' THEN 3
+                  WHEN 'creativecommons.org/licenses/by/2.0/' THEN 4 WHEN 'creativecommons.org/licenses/by-sa/2.0/' THEN 5
+                  WHEN 'creativecommons.org/licenses/by-nd/2.0/' THEN 6 WHEN 'www.usa.gov/copyright.shtml' THEN 8
+                  ELSE CASE WHEN suffix(u, '/commons/usage/') THEN 7 END END AS license,
+           f[15] AS original_url, f[2] AS owner, url_decode(replace(f[3], '+', ' ')) AS owner_name,
+           url_decode(replace(f[7], '+', ' ')) AS title
+    FROM (SELECT *, regexp_replace(f[17], '^https?://', '') AS u FROM (SELECT *, {_fields()} AS f FROM dump_lines))
+    WHERE len(f) = 23 AND {_pid('f[1]')} IS NOT NULL AND f[2] <> '' AND f[15] <> ''
+    QUALIFY row_number() OVER (PARTITION BY {_pid('f[1]')} ORDER BY file_name, line_no) = 1"""
+_HARVEST_ID = _pid(r"regexp_replace(photo_id, '^\s+|\s+$', '', 'g')")
+_FIRST_KNOWN = ", ".join(f"arg_min({c}, o) FILTER ({c} <> '') AS {c}" for c in ("original_url", "owner", "owner_name", "title"))
+
+QUERIES.update({
+    "dump_attribution_load": _DUMP_ATTRIBUTION,
+    "full_catalog_build": f"""
+        WITH r AS (SELECT {_HARVEST_ID} AS photo_id, license, original_url, owner, owner_name, title, source,
+                          (10 * {_RANK})::HUGEINT * 1000000000000000000 + arrival_seq AS o, {_RANK} AS k FROM harvest_photos
+                   WHERE {_RANK} IS NOT NULL AND {_HARVEST_ID} IS NOT NULL
+                   UNION ALL BY NAME
+                   SELECT *, 'dump' AS source, 50::HUGEINT * 1000000000000000000 AS o, 5 AS k FROM ({_DUMP_ATTRIBUTION}))
+        SELECT photo_id, arg_min(license, o) FILTER (license IS NOT NULL) AS license, {_FIRST_KNOWN},
+               list_transform(list_sort(list(DISTINCT struct_pack(k, source))), lambda s: s.source) AS sources
+        FROM r GROUP BY photo_id""",
+    "license_conflicts": f"""
+        WITH c AS (SELECT photo_id, license FROM catalog UNION SELECT {_HARVEST_ID}, license FROM harvest_photos
+                   UNION SELECT photo_id, license FROM ({_DUMP_ATTRIBUTION}))
+        SELECT photo_id, list(license ORDER BY license) AS licenses, bool_and(license BETWEEN 1 AND 8) AS all_open
+        FROM c WHERE photo_id IS NOT NULL AND license IS NOT NULL GROUP BY photo_id HAVING count(*) > 1""",
+    "catalog_with_filepaths": f"""
+        SELECT c.*, l.filepath FROM catalog c LEFT JOIN ({QUERIES["download_ledger_apply"]}) l USING (photo_id)""",
+    "photo_progress": f"""
+        WITH {_LATEST_LEDGER.strip()},
+        stored AS (SELECT DISTINCT photo_id FROM ({QUERIES["store_audit"]}) WHERE present),
+        r AS (SELECT * FROM remote_items QUALIFY row_number() OVER (PARTITION BY item ORDER BY fetched_at DESC) = 1),
+        archived AS (SELECT DISTINCT split_part(n, '_', 1) AS p FROM
+                     (SELECT unnest(json_extract_string(body, '$.files[*].name')) AS n FROM r
+                      WHERE status = 200 AND json_valid(body)) WHERE contains(n, '_')),
+        p AS (SELECT photo_id, bool_or(coalesce(license BETWEEN 1 AND 8 AND original_url <> ''
+                                                AND NOT contains(original_url, 'video'), false)) AS wanted
+              FROM catalog GROUP BY photo_id)
+        SELECT photo_id, w.status AS status,
+          CASE WHEN CAST(photo_id AS VARCHAR) IN (SELECT p FROM archived) THEN 'archived'
+               WHEN photo_id IN (SELECT photo_id FROM stored) THEN 'stored' WHEN w.status = 0 THEN 'lost'
+               WHEN w.status IN (1, 2) THEN 'failed' WHEN w.status = -1 THEN 'started'
+               WHEN NOT wanted THEN 'excluded' ELSE 'pending' END AS stage
+        FROM p LEFT JOIN latest USING (photo_id)""",
+    "upload_archive_audit": f"""
+        WITH {_JOURNAL.strip()},
+        s AS (SELECT item, filename, max(mtime) AS mtime, count(DISTINCT host) AS hosts FROM jl GROUP BY ALL),
+        state AS (SELECT item, state AS found FROM ({QUERIES["remote_metadata_load"]})),
+        r AS (SELECT * FROM remote_items QUALIFY row_number() OVER (PARTITION BY item ORDER BY fetched_at DESC) = 1),
+        f AS (SELECT item, json_extract_string(e, '$.name') AS filename,
+                     max(TRY_CAST(json_extract_string(e, '$.mtime') AS BIGINT)) AS newest
+              FROM (SELECT item, unnest(json_extract(body, '$.files[*]')) AS e FROM r WHERE status = 200 AND json_valid(body))
+              GROUP BY ALL)
+        SELECT item, s.filename, mtime, hosts,
+          CASE WHEN found IS NULL OR found = 'failed' THEN 'unknown' WHEN found = 'absent' THEN 'no_item'
+               WHEN f.filename IS NULL THEN 'missing' WHEN newest >= mtime THEN 'present' ELSE 'older' END AS state
+        FROM s LEFT JOIN state USING (item) LEFT JOIN f USING (item, filename)""",
+})

@@ -23,7 +23,9 @@ def latest_fetch(remote_items: DataFrame) -> DataFrame:
 def _as_list(raw):
     """A metadata value as a list of strings: arrays keep their elements, scalars become one. The
     JSON type decides, so a string that looks like a list stays one value."""
-    return (F.when(F.schema_of_variant(raw).startswith("ARRAY"), F.try_variant_get(raw, "$", "array<string>"))
+    strings = F.filter(F.try_variant_get(raw, "$", "array<variant>"), lambda v: F.schema_of_variant(v) == "STRING")
+    return (F.when(F.schema_of_variant(raw).startswith("ARRAY"),
+                   F.transform(strings, lambda v: F.try_variant_get(v, "$", "string")))
             .otherwise(F.array(F.try_variant_get(raw, "$", "string"))))
 
 
