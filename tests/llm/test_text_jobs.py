@@ -147,6 +147,21 @@ def test_shards_and_scores_of_odd_rows(spark, varied):
     assert scored[1].n_words == 0 and scored[1].mean_log_chance is None and scored[20].log_chance < 0
 
 
+def test_rare_words_are_scored_by_their_own_counts(spark):
+    """Words alone in their text have the same neighbours, so within a class only their counts differ."""
+    times = {f"w{i}ing": 2 + i // 10 for i in range(600)}
+    texts = [*times, *(" ".join([w] * (n - 1)) for w, n in times.items())]
+    got = {r.doc_id: r.log_chance for r in scoring.score(table(spark, texts[:-1] + ["other"])).collect()}
+    for i in range(1, 400):
+        assert got[i] - got[0] == pytest.approx(math.log(times[f"w{i}ing"] / times["w0ing"]), abs=1e-4)
+
+
+def test_class_chances_add_up_to_one():
+    net = scoring.Network(5)
+    text = np.concatenate([[0, 0], *([3, 7, c, 9, 1] for c in range(1, 26)), [0, 0]]).astype(np.uint8)
+    assert np.exp(net.log_chances(text, 4 + 5 * np.arange(25))).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_empty_tables(spark, tokenizers):
     none = table(spark, ["a"]).where("false")
     path = os.path.join(tokenizers, "word_bpe_49k.json")
