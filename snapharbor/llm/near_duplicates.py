@@ -118,7 +118,8 @@ def _split(regions: DataFrame, percent: int) -> DataFrame:
     reach = 2 * (1 - percent / 100) + 1e-9
     done, now, last = [], regions, None
     while True:
-        counts = now.groupBy("region").agg(F.count("*").alias("sets"))
+        order = F.xxhash64("set_id", "region")
+        counts = now.groupBy("region").agg(F.count("*").alias("sets"), F.min(order).alias("first"))
         large = counts.where(F.col("sets") > REGION)
         largest = large.agg(F.max("sets")).first()[0]
         if largest is None:
@@ -130,7 +131,8 @@ def _split(regions: DataFrame, percent: int) -> DataFrame:
             done.append(_blocks(big))
             break
         last = largest
-        chosen = F.pmod(F.xxhash64("set_id", "region"), F.greatest(F.floor(F.col("sets") / PIVOTS), F.lit(1))) == 0
+        # the first in order is always a pivot, so no region is without one
+        chosen = (order == F.col("first")) | (F.pmod(order, F.greatest(F.floor(F.col("sets") / PIVOTS), F.lit(1))) == 0)
         pivots = big.where(chosen).groupBy("region").agg(F.collect_list(F.struct("set_id", "runs")).alias("pivots"))
         both = lambda p: F.size(F.array_intersect("runs", p["runs"]))
         away = F.transform("pivots", lambda p: F.struct(
@@ -150,7 +152,7 @@ def _blocks(big: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("sets") * 2 / REGION)
     own = F.pmod(F.xxhash64("set_id"), blocks)
     met = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.struct(F.least(own, j), F.greatest(own, j)))
-    return big.withColumn("met", F.explode(met)).withColumn("region", F.xxhash64("region", "met")).drop("met", "sets")
+    return big.withColumn("met", F.explode(met)).withColumn("region", F.xxhash64("region", "met")).drop("met", "sets", "first")
 
 
 def connect(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

@@ -60,6 +60,14 @@ def test_near_duplicates_link_exactly_the_similar(spark, varied, region, monkeyp
     assert sorted(map(tuple, got)) == [(i, len(s), root[i]) for i, s in enumerate(sets)]
 
 
+def test_regions_keep_their_sets_when_hashes_choose_no_pivot(spark, monkeypatch):
+    """With one pivot expected in each of 40 regions, about a third of them draw none."""
+    monkeypatch.setattr(near_duplicates, "REGION", 20)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 1)
+    regions = spark.range(1200).selectExpr("id AS set_id", "array(id % 40, id, -id - 1) AS runs", "id % 40 AS region")
+    assert near_duplicates._split(regions, 80).select("set_id").distinct().count() == 1200
+
+
 def test_packing_holds_every_token_once(spark, varied, tokenizers):
     from tokenizers import Tokenizer
     path = os.path.join(tokenizers, "word_bpe_49k.json")
