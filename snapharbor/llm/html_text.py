@@ -26,12 +26,15 @@ from snapharbor.llm.tables import read
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-TAG = re.compile(r"""<!--(?:.*?-->|.*)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+# A quote opens a value only after an equals sign; a stray one does not reach beyond its tag.
+TAG = re.compile(r"""<!--(?:.*?-->|.*)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""
+                 r"""((?:[^>=]++|=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)|=)*+)>""", re.S)
 ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("head script style template noscript title iframe object datalist svg".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 RAW = frozenset("script style title textarea iframe".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr".split())
 BLOCK = APART | frozenset("address article aside body details dd div dt fieldset figcaption footer form header "
@@ -56,6 +59,8 @@ class Flow:
 
     def add(self, text: str) -> None:
         text = SPACE.sub(" ", text)
+        if not text:
+            return
         if self.words and (self.spaced or text[0] == " ") and text != " ":
             self.words.append(" ")
             self.spaced = False
@@ -105,7 +110,14 @@ class Page:
         self.lists: list[int | None] = []
         self.tables: list[tuple[Flow, list]] = []
 
+    def end_head(self) -> None:
+        """What cannot stand in the head ends it, as its closing tag may be left out."""
+        if self.open and self.open[-1][0] == "head":
+            self.close_to(len(self.open) - 1)
+
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag in ENDS:
             ended, until = ENDS[tag]
             if any(self.count[x] for x in ended):
@@ -183,6 +195,8 @@ class Page:
                 self.flow.gap() if tag in APART else self.flow.end_line()
 
     def text(self, data: str) -> None:
+        if self.unseen and data.strip(" \t\n\r\f"):
+            self.end_head()
         if not data or self.unseen:
             return
         data = unescape(data)

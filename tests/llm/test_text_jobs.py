@@ -139,6 +139,16 @@ def test_page_layout():
     assert html_text.visible_text("") == ""
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<head><title>T</title><p>Hello", "Hello"), ("<head><title>T</title> Hello<p>you", "Hello\n\nyou"),
+    ("<head><noscript><img src=x></noscript><style>a</style></head>b", "b"),
+    ('<a href="x"">One</a><a href="y"">Two</a>', "OneTwo"), ('<a title="1 > 0" href=a"b>One</a>', "One"),
+    ("a<b>&#1;</b>", "a"), ("a <b>&#1;</b>b", "a b")])
+def test_broken_markup_keeps_its_text(page, text):
+    """Deliberately broken pages, made up for the test."""
+    assert html_text.visible_text(page) == text
+
+
 def test_curve_visits_neighbours():
     cells = sorted(((sharding.curve_position((x, y, z), 2), (x, y, z)) for x in range(4) for y in range(4) for z in range(4)))
     assert [p for p, _ in cells] == list(range(64))
