@@ -5,10 +5,15 @@ card number stays valid, an address stays an address. The network is one to one,
 equal values get equal pseudonyms in every document and different values different ones, and records
 stay linked without anyone keeping a table of replacements.
 
-Replaced are e-mail addresses (all but the registered domain), phone numbers with a country code (all
-but the code), IPv4 addresses, numbers of 13 to 19 digits (with their check digit), dates written
-2015-03-28 or 28.03.2015 (a valid date stays in its century, others stay as they are) and hexadecimal
-secrets of 32 or more digits. Everything else in the text stays as it is, and so does its length.
+Replaced are e-mail addresses (all but the registered domain), phone numbers (all but the country
+code), IPv4 addresses, numbers of 13 to 19 digits (with their check digit; in groups, as on payment
+cards, only if the check digit is right), dates written 2015-03-28, 28.03.2015, 2015/03/28 or
+03/28/2015 (a valid date stays in its century, others stay as they are) and hexadecimal secrets of 32
+or more digits. Everything else in the text stays as it is.
+
+Separators stay in place and only the digits are permuted, so all spellings of a number stay linked, as
+do those of a date. A date with slashes is read month first, or day first if only that is valid; such a
+date may get the pseudonym of another one that is read the other way round.
 
 Null texts stay null, empty ones empty. Repeated rows are treated alike; other columns are passed on.
 """
@@ -25,11 +30,23 @@ SECRET_SETTING = "spark.snapharbor.pseudonyms.secret"
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
+# (743) 555-3824, 743-555-3824, 020 7946 0958, 0171/2345678, 01 23 45 67 89
+NATIONAL = (r"(?<![\p{L}\d])(?:\(\d{2,5}\) ?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\d{3}[ .-]\d{3}[ .-]\d{4}"
+            r"|0\d(?:[ .-]\d\d){4}|0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,4})(?![\p{L}\d])")
+# Groups as printed on cards, not begun by a year; then any other groups of four digits or more,
+# as groups of three are mostly amounts.
+PRINTED_CARD = (r"(?<![\p{L}\d])(?!(?:19|20)\d\d[ -])\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}(?:[ -]\d{3}(?!\d))?"
+                r"|\d{6}[ -]\d{4,5}|\d{3}[ -]\d{3}[ -]\d{3})(?![\p{L}\d])")
+GROUPED_CARD = (r"(?<![\p{L}\d])(?<!\d[ -])(?=\d(?:[ -]?\d){12,18}(?![ -]?\d))\d{4,}"
+                rf"(?:[ -](?!{PRINTED_CARD}|{NATIONAL})\d{{4,}})+(?![\p{{L}}\d]|[ -]\d)")
 IPV4 = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)"
 LONG_NUMBER = r"(?<![\p{L}\d])\d{13,19}(?![\p{L}\d])"
 HEX_SECRET = r"(?<![\p{L}\d])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![\p{L}\d])"
 DATE = r"(?<![\d.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4})(?![\d-]|\.\d)"
-PERSONAL = f"(?=[+0-9a-fA-F])(?:{PHONE}|{IPV4}|{LONG_NUMBER}|{HEX_SECRET}|{DATE})|{EMAIL}"
+SLASHED_DATE = r"(?<![\d./-])(?:\d{1,2}/\d{1,2}/\d{4}|\d{4}/\d\d/\d\d)(?![\d/-]|\.\d)"
+PERSONAL = (f"(?=[+(0-9a-fA-F])(?:{PHONE}|{IPV4}|{LONG_NUMBER}|{HEX_SECRET}|{DATE}|{SLASHED_DATE}|{PRINTED_CARD}|{NATIONAL}"
+            f"|{GROUPED_CARD})|{EMAIL}")
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ALPHABETS = [DIGITS, LOWER, LOWER.upper(), "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþßÿ"]
@@ -105,6 +122,31 @@ def _number(value: Column, secret: str) -> Column:
         new, ((check_digit(new) + last - check_digit(body) + 10) % 10).cast("string")))
 
 
+def _respelled(value: Column, use) -> Column:
+    """``value`` with its digits replaced by those that ``use`` makes of them, and all else in place."""
+    def put(new):
+        def step(done, c):
+            digit = c.between("0", "9")
+            return F.struct(F.concat(done["text"], F.when(digit, F.substring(new, done["next"], F.lit(1))).otherwise(c)).alias("text"),
+                            (done["next"] + digit.cast("int")).alias("next"))
+        start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+        return F.aggregate(F.split(value, ""), start, step, lambda done: done["text"])
+    return _let(use(F.regexp_replace(value, "[^0-9]", "")), put)
+
+
+def _card(value: Column, secret: str) -> Column:
+    """A number in groups; three digits after a valid number of 16 are no part of it."""
+    valid = lambda x: _let(F.regexp_replace(x, "[^0-9]", ""), lambda d: check_digit(
+        F.substring(d, F.lit(1), F.length(d) - 1)) == F.right(d, F.lit(1)).cast("int"))
+    first = F.regexp_extract(value, r"^(?:\d{4}[ -]){3}\d{4}|^.*", 0)
+
+    def run(part):
+        new = _respelled(part, lambda d: _number(d, secret))
+        return F.concat(new, F.substring(value, F.length(part) + 1, F.length(value)))
+    part = F.when(valid(first), first).when(valid(value), value)
+    return F.coalesce(_let(part, run), value)
+
+
 def _ipv4(value: Column, secret: str) -> Column:
     def run(parts):
         part = lambda i: F.get(parts, F.lit(i)).cast("bigint")
@@ -116,8 +158,10 @@ def _ipv4(value: Column, secret: str) -> Column:
 
 def _date(value: Column, secret: str) -> Column:
     """A century has 75 x 487 days if its first year is a leap year, else 92 x 397."""
-    iso = F.substring(value, 5, 1) == "-"
-    day = F.when(iso, F.try_to_date(value, "yyyy-MM-dd")).otherwise(F.try_to_date(value, "dd.MM.yyyy"))
+    spelled = [(r"^\d{4}-", "yyyy-MM-dd"), (r"[.]", "dd.MM.yyyy"), (r"^\d{4}/", "yyyy/MM/dd"),
+               (r"^\d\d/\d\d/", "MM/dd/yyyy"), ("/", "M/d/yyyy"), (r"^\d\d/\d\d/", "dd/MM/yyyy"), ("/", "d/M/yyyy")]
+    read = [F.when(value.rlike(like), F.try_to_date(value, form)) for like, form in spelled]
+    day = F.coalesce(*read)
 
     def run(d):
         century = (F.floor(F.year(d) / 100) * 100).cast("int")
@@ -128,21 +172,25 @@ def _date(value: Column, secret: str) -> Column:
             return _let(permute_pair(F.floor(n / columns), n % columns, (rows, columns), secret),
                         lambda p: F.date_add(first, (p["l"] * columns + p["r"]).cast("int")))
         new = F.when(century % 400 == 0, within(75, 487)).otherwise(within(92, 397))
-        return F.when(d.isNull() | (F.year(d) < 100), value).when(iso, F.date_format(new, "yyyy-MM-dd")) \
-            .otherwise(F.date_format(new, "dd.MM.yyyy"))
+        written = _let(new, lambda n: F.coalesce(*[F.when(x.isNotNull(), F.date_format(n, form))
+                                                   for x, (_, form) in zip(read, spelled)]))
+        return F.when(d.isNull() | (F.year(d) < 100), value).otherwise(written)
     return _let(day, run)
 
 
 def pseudonym(value: Column, secret: str) -> Column:
     """The pseudonym of one value that ``PERSONAL`` matches as a whole."""
     kept_end = F.regexp_extract(value, r"[@.][^@.]+\.[^@.]+$", 0)
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+\d", 0)
+    code = F.regexp_extract(value, COUNTRY_CODE, 0)
+    phone = lambda x: _respelled(x, lambda digits: permute_text(digits, secret))
     return (F.when(value.contains("@"), F.concat(
                 permute_text(F.substring(value, F.lit(1), F.length(value) - F.length(kept_end)), secret), kept_end))
             .when(value.startswith("+"), F.concat(
-                code, permute_text(F.substring(value, F.length(code) + 1, F.length(value)), secret)))
-            .when(value.rlike(r"^\d{4}-|^\d\d\.\d\d\.\d{4}$"), _date(value, secret))
-            .when(value.contains("."), _ipv4(value, secret))
+                code, phone(F.substring(value, F.length(code) + 1, F.length(value)))))
+            .when(value.rlike(r"^(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d+/\d+/\d+)$"), _date(value, secret))
+            .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _ipv4(value, secret))
+            .when(value.rlike(f"^(?:{PRINTED_CARD}|{GROUPED_CARD})$"), _card(value, secret))
+            .when(value.rlike("[^0-9a-fA-F]"), phone(value))
             .when(value.rlike(r"^\d{13,19}$"), _number(value, secret))
             .when(value.rlike("[a-f]"), permute_text(value, secret, HEX_ALPHABETS[:1]))
             .otherwise(permute_text(value, secret, HEX_ALPHABETS[1:])))

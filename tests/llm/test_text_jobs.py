@@ -124,6 +124,28 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert sum(digits[::2] + [sum(divmod(2 * d, 10)) for d in digits[1::2]]) % 10 == 0
 
 
+def test_pseudonyms_link_all_spellings(spark):
+    """Made-up phone numbers and dates, and the card number of a public example."""
+    same = [["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "4111 1111 1111 1111 123",
+             "41111111 11111111"],
+            ["(743) 555-3824", "743-555-3824", "743.555.3824", "+1 743 555 3824", "+17435553824"],
+            ["03/28/2015", "3/28/2015", "28/03/2015"], ["2015-03-28", "2015/03/28"], ["3782 822463 10005"],
+            ["020 7946 0958"], ["2027 4111 1111 1111 1111"], ["0171/2345678"], ["01 23 45 67 89"]]
+    kept = ["1990 1991 1992 1994", "4111 1111 1111 1112", "100 200 300 400 500 600 700", "13/32/2015", "1/2", "/2015/03/28/"]
+    texts = [f"a {x}, b" for x in [*sum(same, []), *kept]]
+    new = [r.text for r in pseudonyms.pseudonymise(table(spark, texts), "key").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()]
+    assert new[-len(kept):] == texts[-len(kept):]
+    for group in same:
+        got, new = new[:len(group)], new[len(group):]
+        assert all(a != f"a {b}, b" for a, b in zip(got, group))
+        if "/" not in group[0]:
+            assert [re.sub(r"\d", "9", a) for a in got] == [re.sub(r"\d", "9", f"a {b}, b") for b in group]
+            digits = [re.sub(r"\D", "", re.sub(r"\+1| 123,", "", a)) for a in got]
+        else:
+            digits = [sorted(int(x) for x in re.findall(r"\d+", a)) for a in got]
+        assert all(d == digits[0] for d in digits)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(urls.RULES, "host string, path string, verdict string")
     cases = {"http://A.Example.NET/en/1?x": "example.net/en/", "https://net/": "net/", "http://x.net?/": None, None: None,
