@@ -224,9 +224,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with only the lowest id of each component; of rows repeating that id, one stays."""
-    kept = near_duplicates(docs, **options).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """``docs`` with one row of each component, that with the lowest id. Rows are told apart by their
+    place in the table, so ids may be null, which counts as the highest, or repeated."""
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(rows, id_col="_row", **options).select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), "_row")
+    kept = (rows.select("_row", order.alias("order")).join(found, "_row").groupBy("component_id")
+            .agg(F.min("order").alias("order")).select("order._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

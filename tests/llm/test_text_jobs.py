@@ -68,6 +68,14 @@ def test_regions_keep_their_sets_when_hashes_choose_no_pivot(spark, monkeypatch)
     assert near_duplicates._split(regions, 80).select("set_id").distinct().count() == 1200
 
 
+def test_one_of_each_keeps_rows_with_null_or_repeated_ids(spark):
+    rows = [(1, "a b c d e f"), (1, "g h i j k l"), (None, "m n o p q r"), (None, "s t u v w x"), (None, "a b c d e f"),
+            (2, "g h i j k l"), (3, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    got = near_duplicates.one_of_each(docs, size=5, percent=80).collect()
+    assert collections.Counter(map(tuple, got)) == collections.Counter(rows[:4] + rows[6:])
+
+
 def test_packing_holds_every_token_once(spark, varied, tokenizers):
     from tokenizers import Tokenizer
     path = os.path.join(tokenizers, "word_bpe_49k.json")
