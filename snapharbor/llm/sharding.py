@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapharbor.llm.tables import keep, read
@@ -43,12 +43,22 @@ def curve_position(cell: Sequence[int], bits: int = BITS) -> int:
     return place
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """The column as a number in the same order; strings by their first seven bytes."""
-    if df.schema[name].dataType.simpleString() != "string":
-        return F.col(name).cast("double")
-    first = F.rpad(F.hex(F.substring(F.encode(F.col(name), "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(first, 16, 10).cast("bigint").cast("double")
+def _string_edges(df: DataFrame, name: str) -> list[str]:
+    """Whole values that cut a string column into ranges of about equally many rows: those at which
+    the running row count of the sorted distinct values passes another sixteenth."""
+    values = keep(df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+                  .repartitionByRange("value").withColumn("part", F.spark_partition_id()), "values")
+    before, rows = {}, 0
+    for part in values.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect():
+        before[part["part"]] = rows
+        rows += part["n"]
+    if not rows:
+        return []
+    start = F.get(F.lit([before.get(i, 0) for i in range(max(before) + 1)]), F.col("part"))
+    upto = start + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    passed = lambda n: F.least(F.floor(n * (1 << BITS) / rows), F.lit((1 << BITS) - 1))
+    found = values.withColumn("upto", upto).where(passed(F.col("upto")) > passed(F.col("upto") - F.col("n")))
+    return [r["value"] for r in found.select("value").collect()]
 
 
 def on_curve(df: DataFrame, columns: Sequence[str]) -> Column:
@@ -56,12 +66,16 @@ def on_curve(df: DataFrame, columns: Sequence[str]) -> Column:
     if not 1 <= len(columns) <= 4:
         raise ValueError("one to four columns")
     cuts = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    edges = df.agg(*[F.percentile_approx(_number(df, c), cuts, 10_000).alias(f"e{i}")
-                     for i, c in enumerate(columns)]).first()
+    strings = {c for c in columns if df.schema[c].dataType.simpleString() == "string"}
+    value = lambda c: F.col(c) if c in strings else F.col(c).cast("double")
+    numbers = [c for c in columns if c not in strings]
+    edges = {c: _string_edges(df, c) for c in strings}
+    if numbers:
+        edges |= zip(numbers, df.agg(*[F.percentile_approx(value(c), cuts, 10_000).alias(f"e{i}")
+                                       for i, c in enumerate(numbers)]).first())
     cell: Column = F.lit(0)
-    for i, c in enumerate(columns):
-        found = sorted(set(edges[i] or []))
-        above = sum((F.when(_number(df, c) >= e, 1).otherwise(0) for e in found), F.lit(0))
+    for c in columns:
+        above = sum((F.when(value(c) >= e, 1).otherwise(0) for e in sorted(set(edges[c] or []))), F.lit(0))
         cell = cell * (1 << BITS) + above
     places = [curve_position(x) for x in product(range(1 << BITS), repeat=len(columns))]
     return F.get(F.lit(places), cell.cast("int"))

@@ -185,6 +185,12 @@ def test_curve_visits_neighbours():
     assert all(sum(abs(a - b) for a, b in zip(c, d)) == 1 for (_, c), (_, d) in zip(cells, cells[1:]))
 
 
+def test_strings_with_one_beginning_are_told_apart(spark):
+    docs = spark.range(1600).selectExpr("concat('https://example.com/', lpad(id, 4, '0')) AS source")
+    counts = docs.groupBy(sharding.on_curve(docs, ["source"]).alias("place")).count().collect()
+    assert len(counts) == 16 and all(99 <= r["count"] <= 101 for r in counts)
+
+
 def test_shards_and_scores_of_odd_rows(spark, varied):
     docs = table(spark, varied)
     rows = sharding.shard(docs, ["lang", "text"], ["doc_id"], shards=4).collect()
