@@ -33,7 +33,7 @@ ROWS = 4000  # texts encoded at once
 MARKS = ".,;:!?%$&*#|"
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """Byte-level tokenizers write each byte as a visible letter: printable bytes as themselves,
     the others as the letters from 256 on."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -52,7 +52,7 @@ def encode_words(words: list[str], tokenizer_path: str) -> tuple[np.ndarray, np.
     cache, loaded = worker_cache(tokenizer_path), worker_cache("tokenizers")
     if tokenizer_path not in loaded:
         loaded[tokenizer_path] = Tokenizer.from_file(tokenizer_path)
-    model, letters = loaded[tokenizer_path].model, _byte_letters()
+    model, letters = loaded[tokenizer_path].model, byte_letters()
     runs: list[bytes] = [b""] * len(words)
     whole: dict[str, list[int]] = {}
     for i, word in enumerate(words):
