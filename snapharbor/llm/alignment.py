@@ -18,51 +18,83 @@ columns are dropped; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import sys
-from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapharbor.llm.packing import byte_letters
 from snapharbor.llm.tables import keep, read
 from snapharbor.llm.words import as_text, lookup_runs, worker_cache
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROWS = 1000             # texts aligned at once
-CACHED_PIECES = 300_000
-SENT = 1 << 20          # pairs sent to every task: 17 MB
+ROWS = 500       # texts aligned at once
+LONG = 1 << 16   # links of one group that are written out one by one
+SENT = 1 << 20   # pairs sent to every task: 17 MB
 SPACE = "▁"
 CUT = re.compile(r"(?<! ) (?=[!-~]|[^\W_])")
 
 
-def groups(a: list[int], b: list[int]) -> list[tuple[int, int]]:
+def groups(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ends of the groups of two token sequences, as numbers of tokens of each. ``a`` and ``b`` are
-    the tokens' ascending ends in bytes, and the last ones agree."""
-    out, todo = [], [(0, len(a), 0, len(b))]
-    while todo:
-        i0, i1, j0, j1 = todo.pop()
-        cut = None
-        if i1 - i0 > 1 and j1 - j0 > 1:
-            middle = (i0 + i1 - 2) // 2
-            for away in range(i1 - 1 - middle):
-                for i in {middle + away, max(middle - away, i0)}:
-                    j = bisect_left(b, a[i], j0, j1 - 1)
-                    if j < j1 - 1 and b[j] == a[i]:
-                        cut = i + 1, j + 1
-                        break
-                if cut:
-                    break
-        if cut:
-            todo += [(cut[0], i1, cut[1], j1), (i0, cut[0], j0, cut[1])]
-        else:
-            out.append((i1, j1))
-    return out
+    the tokens' ascending ends in bytes; the stretches between the known cuts ``i`` and ``j``, which
+    count tokens from 0 on, are divided all at once."""
+    stretch, away, out = np.array([i[:-1], i[1:], j[:-1], j[1:]]), np.zeros(len(i) - 1, np.int64), []
+    while len(away):
+        whole = (away >= stretch[1] - stretch[0] - 1) | (stretch[3] - stretch[2] < 2)
+        out.append(stretch[1::2, whole])
+        stretch, away = stretch[:, ~whole], away[~whole]
+        # the next token end to either side of the middle one
+        at = (stretch[0] + stretch[1] - 2) // 2 + np.where(away % 2, away // 2 + 1, -(away // 2))
+        there = np.searchsorted(b, a[at])
+        cut = b[there] == a[at]
+        left, right = stretch[:, cut], stretch[:, cut]
+        left[1], left[3] = right[0], right[2] = at[cut] + 1, there[cut] + 1
+        away = np.concatenate([away[~cut] + 1, np.zeros(2 * left.shape[1], np.int64)])
+        stretch = np.concatenate([stretch[:, ~cut], left, right], axis=1)
+    i, j = np.concatenate(out, axis=1)
+    order = np.argsort(i)
+    return i[order], j[order]
+
+
+def _links(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every group's pairs of ids end to end, how often each is meant, and the pairs per group. ``i`` and
+    ``j`` are the groups' bounds. Only groups too long to write out repeat no pair."""
+    n_a, n_b = np.diff(i), np.diff(j)
+    sizes = n_a * n_b
+    long = {g: [np.unique(x[k[g]:k[g + 1]], return_counts=True) for x, k in ((a, i), (b, j))]
+            for g in np.flatnonzero(sizes > LONG).tolist()}
+    for g, ((x, _), (y, _)) in long.items():
+        sizes[g] = len(x) * len(y)
+    ends = np.cumsum(sizes)
+    place = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes, sizes)
+    width = np.repeat(n_b, sizes)
+    first, second = np.repeat(i[:-1], sizes) + place // width, np.repeat(j[:-1], sizes) + place % width
+    if not long:
+        return a[first] << 32 | b[second], np.ones(len(place), np.int64), sizes
+    pairs, times = a[np.minimum(first, len(a) - 1)] << 32 | b[second], np.ones(len(place), np.int64)
+    for g, ((x, n), (y, m)) in long.items():
+        here = slice(ends[g] - sizes[g], ends[g])
+        pairs[here], times[here] = (x[:, None] << 32 | y).ravel(), (n[:, None] * m).ravel()
+    return pairs, times, sizes
+
+
+def _joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Runs of large strings or bytes as one each: the same buffer, cut at fewer places."""
+    offsets = np.frombuffer(parts.buffers()[1], np.int64)[parts.offset + bounds] if len(parts) else bounds
+    return pa.Array.from_buffers(parts.type, len(bounds) - 1, [None, pa.py_buffer(offsets), parts.buffers()[2]])
+
+
+def _bounds(sizes) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
 
 
 class Aligner:
@@ -72,19 +104,22 @@ class Aligner:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         import sentencepiece
         from tokenizers import Tokenizer
-        from snapharbor.llm.packing import byte_letters
         self.a = Tokenizer.from_file(byte_tokenizer)
         self.a.encode_special_tokens = True
         letter = {c: b for b, c in byte_letters().items()}
-        self.a_bytes = {i: bytes(letter[c] for c in t) if set(t) <= letter.keys() else t.encode()
-                        for t, i in self.a.get_vocab().items()}
+        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
+        a_bytes = [bytes(letter[c] for c in t) if set(t) <= letter.keys() else t.encode() for t in names]
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
-                        for i, p in enumerate(names)]
+        b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode()
+                   for i, p in enumerate(names)]
+        self.bytes = [pa.array(x, pa.large_binary()) for x in (a_bytes, b_bytes)]
+        self.lengths = [np.array([len(t) for t in x]) for x in (a_bytes, b_bytes)]
         # pieces that go on after a space would make the texts' pieces depend on each other
         self.apart = not any(SPACE in p.lstrip(SPACE) for p in names)
-        self.seen: dict[str, tuple] = {}
+        # each id as text, followed by the mark for "more of this group", "now the other kind" or "next group"
+        numbers = np.arange(max(map(len, self.bytes))).astype(str)
+        self.written = pa.array(np.concatenate([np.char.add(numbers, mark) for mark in ",|;"]), pa.large_string())
 
     def split(self, text: str) -> list[str]:
         """Pieces that both tokenizers encode alike alone and in the text, each without a first space."""
@@ -95,43 +130,39 @@ class Aligner:
         parts = CUT.split(" " + text)
         return [parts[0][1:], *parts[1:]] if parts[0] else parts[1:]
 
-    def align(self, pieces: list[str]) -> list[tuple]:
-        """Per piece: tokens of each kind, groups, the groups written out, linked pairs and how often
-        each; None if the tokens do not spell the piece."""
-        new = [p for p in pieces if p not in self.seen]
-        found = {}
-        for k in range(0, len(new), 20_000):
-            some = new[k:k + 20_000]
-            for piece, a, b in zip(some, self.a.encode_batch_fast([" " + p for p in some], add_special_tokens=False),
-                                   self.b.encode(some, num_threads=1)):
-                found[piece] = self._one(piece, a.ids, b)
-        out = [self.seen[p] if p in self.seen else found[p] for p in pieces]
-        if len(self.seen) < CACHED_PIECES:
-            self.seen |= found
-        return out
-
-    def _one(self, piece: str, a: list[int], b: list[int]) -> tuple | None:
-        spelled, a_bytes, b_bytes = (" " + piece).encode(), [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_bytes) != spelled or b"".join(b_bytes) != spelled:
-            return None
-        ends = [np.cumsum([len(t) for t in tokens]).tolist() for tokens in (a_bytes, b_bytes)]
-        links, written, i, j = {}, [], 0, 0
-        cuts = groups(*ends)
-        for i1, j1 in cuts:
-            written.append(f"{','.join(map(str, a[i:i1]))}|{','.join(map(str, b[j:j1]))}")
-            of_b = _times(b[j:j1])
-            for x, n in _times(a[i:i1]).items():
-                for y, m in of_b.items():
-                    links[x << 32 | y] = links.get(x << 32 | y, 0) + n * m
-            i, j = i1, j1
-        return len(a), len(b), len(cuts), ";".join(written), list(links), list(links.values())
-
-
-def _times(ids: list[int]) -> dict[int, int]:
-    out = {}
-    for i in ids:
-        out[i] = out.get(i, 0) + 1
-    return out
+    def encode(self, pieces: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Ids of both kinds end to end, how many each piece has, and which pieces they spell."""
+        of_a = [e.ids for e in self.a.encode_batch_fast([" " + p for p in pieces], add_special_tokens=False)]
+        ids, counts = [], []
+        for lists in (of_a, self.b.encode(pieces, num_threads=1)):
+            counts.append(np.fromiter(map(len, lists), np.int64, len(lists)))
+            ids.append(np.fromiter(itertools.chain.from_iterable(lists), np.int64, counts[-1].sum()))
+        spelled = pa.array([" " + p for p in pieces], pa.large_string()).cast(pa.large_binary())
+        right = np.ones(len(pieces), bool)
+        for x, n, table in zip(ids, counts, self.bytes):
+            right &= pc.equal(_joined(table.take(pa.array(x)), _bounds(n)), spelled).to_numpy(zero_copy_only=False)
+        ids = [x[np.repeat(right, n)] for x, n in zip(ids, counts)]
+        return ids, [n * right for n in counts], right
+
+    def align(self, pieces: list[str]) -> dict:
+        """Per piece: tokens of each kind, groups and the groups written out, and its links as pairs of
+        ids; tokens that do not spell a piece are left out, and it is not ``right``."""
+        (a, b), (n_a, n_b), right = self.encode(pieces)
+        i, j = groups(np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b]), _bounds(n_a[right]), _bounds(n_b[right]))
+        i, j = np.append(0, i), np.append(0, j)
+        pairs, times, sizes = _links(a, b, i, j)
+        owner = np.searchsorted(np.cumsum(n_a), i[1:], "left")  # the piece of each group
+        # groups written out: the tokens of one kind, then of the other, each with the mark after it
+        step = len(self.written) // 3
+        a_marked, b_marked = a.copy(), b.copy()
+        a_marked[i[1:] - 1] += step
+        b_marked[j[1:] - 1] += 2 * step
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(j[:-1], np.diff(i))] = a_marked
+        order[np.arange(len(b)) + np.repeat(i[1:], np.diff(j))] = b_marked
+        return {"n_a": n_a, "n_b": n_b, "n_groups": np.bincount(owner, minlength=len(pieces)), "right": right,
+                "groups": _joined(self.written.take(pa.array(order)), _bounds(n_a + n_b)), "pairs": pairs, "times": times,
+                "n_pairs": np.bincount(owner, sizes, len(pieces)).astype(np.int64)}
 
 
 def _align(paths: tuple[str, str]):
@@ -144,29 +175,25 @@ def _align(paths: tuple[str, str]):
             index: dict[str, int] = {}
             texts = [[index.setdefault(p, len(index)) for p in aligner.split(t)]
                      for t in as_text(batch.column(1)).to_pylist()]
-            known = aligner.align(list(index))
-            bad = {i for i, k in enumerate(known) if k is None}
-            if bad:
-                texts = [[] if not bad.isdisjoint(t) else t for t in texts]
-                known = [k or (0, 0, 0, "", [], []) for k in known]
-            n_a, n_b, n_groups, written, links, times = zip(*known) if known else [()] * 6
-            starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-            codes = np.fromiter((c for t in texts for c in t), np.int64, starts[-1])
-            sums = [np.diff(np.concatenate([[0], np.cumsum(np.array(n, np.int64)[codes])])[starts])
-                    for n in (n_a, n_b, n_groups)]
+            found = aligner.align(list(index))
+            codes = np.fromiter(itertools.chain.from_iterable(texts), np.int64)
+            owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+            whole = np.ones(len(texts), bool)
+            whole[owner[~found["right"][codes]]] = False
+            codes, owner = codes[whole[owner]], owner[whole[owner]]
+            starts = np.searchsorted(owner, np.arange(len(texts) + 1))
+            sums = {n: np.diff(_bounds(found[n][codes])[starts]) for n in ("n_a", "n_b", "n_groups")}
             # every link of a text's pieces, then each distinct one of the text with its total
-            sizes = np.array([len(x) for x in links], np.int64)
-            pairs, rank = np.unique(np.array([x for l in links for x in l], np.int64), return_inverse=True)
-            often = np.array([x for l in times for x in l], np.int64)
-            at = lookup_runs(sizes, codes)
-            owner = np.repeat(np.repeat(np.arange(len(texts)), np.diff(starts)), sizes[codes])
-            keys, place = np.unique(owner * max(len(pairs), 1) + rank[at], return_inverse=True)
-            total = np.bincount(place, often[at], len(keys)).astype(np.int64)
-            ends = pa.array(np.searchsorted(keys, np.arange(len(texts) + 1) * max(len(pairs), 1)).astype(np.int32))
+            pairs, rank = np.unique(found["pairs"], return_inverse=True)
+            at, width = lookup_runs(found["n_pairs"], codes), max(len(pairs), 1)
+            keys = np.repeat(owner, found["n_pairs"][codes]) * width + rank[at]
+            keys, place = np.unique(keys, return_inverse=True)
+            total = np.bincount(place, found["times"][at], len(keys)).astype(np.int64)
+            ends = pa.array(np.searchsorted(keys, np.arange(len(texts) + 1) * width).astype(np.int32))
             yield pa.record_batch({
-                "id": batch.column(0), **{n: pa.array(s) for n, s in zip(("n_a", "n_b", "n_groups"), sums)},
-                "groups": pa.array([";".join([written[c] for c in t]) for t in texts], pa.string()),
-                "pairs": pa.ListArray.from_arrays(ends, pa.array(pairs[keys % max(len(pairs), 1)] if len(keys) else pairs)),
+                "id": batch.column(0), **{n: pa.array(s) for n, s in sums.items()},
+                "groups": pc.utf8_rtrim(_joined(found["groups"].take(pa.array(codes)), starts), ";").cast(pa.string()),
+                "pairs": pa.ListArray.from_arrays(ends, pa.array(pairs[keys % width] if len(keys) else pairs[:0])),
                 "times": pa.ListArray.from_arrays(ends, pa.array(total))})
     return run
 

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 
+import numpy as np
 import pytest
 
 from snapharbor.llm import alignment
@@ -21,7 +22,7 @@ def plain_groups(aligner, text):
     if not text:
         return []
     a, b = aligner.a.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)
-    a_bytes, b_bytes = [aligner.a_bytes[i] for i in a], [aligner.b_bytes[i] for i in b]
+    a_bytes, b_bytes = ([spelled[i].as_py() for i in ids] for spelled, ids in zip(aligner.bytes, (a, b)))
     if not b"".join(a_bytes) == b"".join(b_bytes) == (" " + text).encode():
         return []
     out, i, j, at_a, at_b = [([], [])], 0, 0, 0, 0
@@ -58,9 +59,22 @@ def test_groups_and_support(spark, paths, sent, monkeypatch):
 
 
 def test_groups_far_from_the_middle():
-    a, b = [1, *range(100, 200)], [1, 150.5, 199]
-    assert alignment.groups(a, b) == [(1, 1), (len(a), 3)]
-    assert alignment.groups([3], [1, 2, 3]) == [(1, 3)]
+    a, b = np.array([1, *range(100, 200), 203]), np.array([1, 3, 4, 199, 201, 202, 203])
+    i, j = alignment.groups(a, b, np.array([0, len(a)]), np.array([0, len(b)]))
+    assert list(zip(i, j)) == [(1, 1), (101, 4), (102, 7)]
+
+
+def test_long_groups_count_each_pair_once(monkeypatch):
+    a, b = np.array([5, 6, 5, 9, 5]), np.array([1, 1, 2, 7])
+    bounds = np.array([0, 3, 5]), np.array([0, 3, 4])
+    totals = []
+    for longest in (1 << 16, 4):
+        monkeypatch.setattr(alignment, "LONG", longest)
+        pairs, times, sizes = alignment._links(a, b, *bounds)
+        totals.append(collections.Counter())
+        for g, pair, n in zip(np.repeat([0, 1], sizes), pairs, times):
+            totals[-1][int(g), int(pair)] += int(n)
+    assert totals[0] == totals[1] and totals[0].total() == 11
 
 
 def test_empty_table(spark, paths):
