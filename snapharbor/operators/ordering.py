@@ -5,10 +5,12 @@ Spark keeps no arrival order, so every function here takes the order as explicit
 * ``first_per_key`` / ``last_per_key`` aggregate with ``min_by`` / ``max_by`` over a struct of
   the ordering columns. The partial step keeps one row per key and task, so a hot key is
   reduced before the shuffle instead of being sorted whole in one task as a window would.
+* ``dense_ids`` numbers rows 1, 2, 3... without a single-partition window: the rows are written in
+  ranges of the order, each sorted and numbered by its own task, and a prefix sum over the sizes of
+  the ranges says where each one starts.
+* ``ordered_slice`` takes one page of an order by narrowing the scan to the keys around it.
 * ``range_bucket`` cuts a table into ranges of an order at bounds that are fixed once, so
   every later pass over the table sees the same ranges.
-* ``dense_ids`` numbers rows 1, 2, 3... without a single-partition window: rows are counted
-  per range, and each range is numbered by its own window, starting after the ranges before it.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapharbor.session import stored
+
 
 def _cols(cs) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cs]
@@ -74,37 +78,44 @@ def dense_ids(df: DataFrame, order: Sequence, start=1, id_col: str = "id",
     how the input is split: rows equal in ``order`` are equal rows or get ids in an order the
     caller declared irrelevant.
 
-    ``df`` is read a few times (for the ranges, for their row counts, for the result) but never
-    copied; a caller whose ``df`` is expensive writes it first. The only thing broadcast is one
-    count per range.
+    The rows are dealt out by range and written once, with their range and their place in it; the only
+    thing broadcast is one number per range. Nothing about the ranges passes through the driver, so the
+    cost per row does not depend on how many there are.
     """
     okeys = [f"_o{i}" for i in range(len(order))]
     keyed = df.withColumns(dict(zip(okeys, _cols(order))))
-    ranged = keyed.withColumn("_part", range_bucket(keyed, okeys, buckets=num_partitions))
+    ranged = keyed.repartitionByRange(*([num_partitions] if num_partitions else []), *okeys).sortWithinPartitions(*okeys)
+    place = F.monotonically_increasing_id()  # the partition's number in the upper bits, the row's in the lower 33
+    ranged = stored(ranged.drop(*okeys).withColumns({"_part": F.shiftright(place, 33),
+                                                     "_local": place.bitwiseAND(F.lit((1 << 33) - 1))}), "ranges")
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*okeys)) - 1
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (ranged.withColumn("_local", local).join(F.broadcast(offsets), "_part")
+    return (ranged.join(F.broadcast(offsets), "_part")
             .withColumn(id_col, (start_col + F.col("_off") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_off", *okeys))
-
-
-def ordered_slice(df: DataFrame, order: Sequence[str], offset: int, count: int, position: str) -> DataFrame:
-    """Rows offset .. offset + count - 1 of ``df`` in ``order``, with their ``position`` from 0."""
-    ranged = df.withColumn("_part", range_bucket(df, order))
-    before, starts = 0, {}
-    for part, rows in sorted(ranged.groupBy("_part").count().collect()):
-        if before < offset + count and before + rows > offset:
-            starts[part] = before
-        before += rows
-    if not starts:
-        return df.where(F.lit(False)).withColumn(position, F.lit(0).cast("bigint"))
-    start = F.get(F.array(*[F.lit(n).cast("bigint") for n in starts.values()]), F.col("_part") - min(starts))
-    at = start + F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
-    return (ranged.where(F.col("_part").between(min(starts), max(starts))).withColumn(position, at)
-            .where(F.col(position).between(offset, offset + count - 1)).drop("_part"))
+            .drop("_part", "_local", "_off"))
+
+
+def ordered_slice(df: DataFrame, key: str, offset: int, count: int, position: str) -> DataFrame:
+    """Rows offset .. offset + count - 1 of ``df`` in the order of a numeric ``key``, with their
+    ``position`` from 0; rows without a key are left out.
+
+    Approximate percentiles bound the page's keys, and rows below the bound are counted, so only the
+    rows around the page are sorted and the bounds reach the scan."""
+    found = df.where(F.col(key).isNotNull())
+    rows = found.count()
+    slack, accuracy = 0.0002, 10_000
+    edges = [F.lit(min(max(at, 0.0), 1.0)) for at in (offset / max(rows, 1) - slack, (offset + count) / max(rows, 1) + slack)]
+    low, high = found.agg(*[F.percentile_approx(key, e, accuracy) for e in edges]).first()
+    around, before = found, 0
+    if rows and offset:
+        below, up_to = found.agg(F.count_if(F.col(key) < low), F.count_if(F.col(key) <= high)).first()
+        if below <= offset and up_to >= min(offset + count, rows):
+            around, before = found.where(F.col(key).between(low, high)), below
+    first = around.orderBy(key).limit(offset - before + count)
+    return (first.withColumn(position, F.row_number().over(Window.orderBy(key)) + F.lit(before - 1).cast("bigint"))
+            .where(F.col(position) >= offset))
 
 
 def anti_join_probe(small: DataFrame, big: DataFrame, keys, max_rows: int = 2_000_000) -> DataFrame:

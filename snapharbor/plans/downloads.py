@@ -196,12 +196,9 @@ def record_next_offset(batch: DataFrame, batch_offsets: DataFrame, offsets_path:
 
 
 def offset_page(catalog: DataFrame, offset: int = 0, count: int = PAGE_COUNT) -> DataFrame:
-    """Rows at positions offset .. offset + count - 1 of the catalogue in id order.
-
-    Rows are counted per range of ids, and only the ranges that hold the page are sorted.
-    """
+    """Rows at positions offset .. offset + count - 1 of the catalogue in id order."""
     rows = catalog.select("id", "photo_id", "original_url")
-    return ordered_slice(rows, ["id"], offset, count, "position").select("position", *rows.columns)
+    return ordered_slice(rows, "id", offset, count, "position").select("position", *rows.columns)
 
 
 def fetch_plan_export(catalog: DataFrame, root: str = DEFAULT_ROOT, offset: int = 0,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from snapharbor.functions.ids import bigint_or_null, strip_ws
 from snapharbor.functions.licenses import OPEN_LICENSES
 from snapharbor.operators.ordering import dense_ids, first_per_key
-from snapharbor.session import materialize
+from snapharbor.session import materialize, stored
 from snapharbor.sources.dump import dump_attribution_load, dump_photos
 from snapharbor.sources.search import qualifying_elements
 from snapharbor.tables import read_table
@@ -128,25 +128,17 @@ def insert_ignore(catalog: DataFrame, harvest: DataFrame) -> DataFrame:
 
 def duplicate_report(catalog: DataFrame, harvest: DataFrame) -> DataFrame:
     """Incoming rows the append turns away: 'in_target' or 'repeat' (not first of its photo)."""
-    rows = _incoming_ranked(harvest).withColumn("_ord", F.struct("_r", "arrival_seq"))
+    rows = _incoming_ranked(harvest).select(*HARVEST_COLUMNS, F.struct("_r", "arrival_seq").alias("_ord"))
+    # Equal rows are counted and combined before any shuffle, and so is each photo's first position:
+    # no task has to hold all rows of one photo.
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    firsts = rows.groupBy("photo_id").agg(F.min("_ord").alias("_first"))
     known = catalog.select("photo_id").distinct().withColumn("_known", F.lit(True))
-    rows = rows.join(known, "photo_id", "left")
-    out = [*HARVEST_COLUMNS, "reason"]
-    in_target = rows.where(F.col("_known")).withColumn("reason", F.lit("in_target")).select(*out)
-    fresh = rows.where(F.col("_known").isNull())
-    # The first position per photo comes from a partial aggregate, so a hot photo is combined
-    # map-side; no window has to hold all of one photo's rows in one task.
-    firsts = fresh.groupBy("photo_id").agg(F.min("_ord").alias("_first"))
-    fresh = fresh.join(firsts, "photo_id")
-    later = fresh.where(F.col("_ord") > F.col("_first")).withColumn("reason", F.lit("repeat")).select(*out)
-    # Rows equal to the first in (rank, arrival) are exact copies: one is appended, the rest repeat.
-    payload = [c for c in HARVEST_COLUMNS if c != "photo_id"]
-    copies = (fresh.where(F.col("_ord") == F.col("_first")).groupBy("photo_id")
-              .agg(F.count(F.lit(1)).alias("_c"), F.any_value(F.struct(*payload)).alias("_row"))
-              .where(F.col("_c") > 1)
-              .select("photo_id", F.explode(F.array_repeat("_row", (F.col("_c") - 1).cast("int"))).alias("_row"))
-              .select("photo_id", "_row.*").withColumn("reason", F.lit("repeat")).select(*out))
-    return in_target.unionByName(later).unionByName(copies)
+    appended = F.col("_known").isNull() & (F.col("_ord") == F.col("_first"))
+    turned_away = F.col("_n") - appended.cast("int")
+    return (counted.join(firsts, "photo_id").join(known, "photo_id", "left").where(turned_away > 0)
+            .withColumn("reason", F.when(F.col("_known"), "in_target").otherwise("repeat"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), turned_away))).select(*HARVEST_COLUMNS, "reason"))
 
 
 def harvest_load(search_pages: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -337,7 +329,8 @@ def license_conflicts(catalog: DataFrame, harvest: DataFrame, dump_lines: DataFr
 
 def full_catalog_build_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The combined catalogue, written as a table under the checkpoint folder and read back."""
-    return materialize(full_catalog_build(*[read_table(spark, tables_dir, n) for n in ("harvest_photos", "dump_lines")]))
+    return stored(full_catalog_build(*[read_table(spark, tables_dir, n) for n in ("harvest_photos", "dump_lines")]),
+                  "full-catalog")
 
 
 def license_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

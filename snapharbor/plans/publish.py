@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from snapharbor.functions.licenses import DEFAULT_COMMONS_URL, license_phrase, license_url
 from snapharbor.functions.text import csv_field, format_utc, header_value_encode, html_escape, url_last_segment
 from snapharbor.operators.ordering import first_per_key, last_per_key
-from snapharbor.session import materialize
+from snapharbor.session import materialize, stored
 from snapharbor.sources.journal import journal_line, journal_load
 from snapharbor.sources.manifests import manifest_cells
 from snapharbor.sources.remote import remote_files, remote_metadata_load
@@ -355,6 +355,16 @@ def upload_control_headers(requests: DataFrame, merged: DataFrame, sizes: DataFr
             .select(*_ROW, "item", F.explode(applying).alias("_h")).select(*_ROW, "item", "_h.header", "_h.value"))
 
 
+def upload_holdbacks(requests: DataFrame, merged: DataFrame, remote: DataFrame) -> DataFrame:
+    """Items whose planned requests must wait, and why: their stored metadata could not be looked up
+    (``remote``: items with their ``state``), or ``merged`` metadata lacks a required field."""
+    planned = requests.where(F.col("item").isNotNull()).groupBy("item").agg(F.count(F.lit(1)).alias("requests"))
+    failed = remote.where(F.col("state") == "failed").select(
+        "item", F.lit("lookup_failed").alias("reason"), F.lit(None).cast("array<string>").alias("missing"))
+    lacking = required_metadata_check(merged).select("item", F.lit("missing_metadata").alias("reason"), "missing")
+    return planned.join(failed.unionByName(lacking), "item").select("item", "reason", "missing", "requests")
+
+
 def archive_upload_plan(manifests: DataFrame, store_listing: DataFrame, client_logs: DataFrame,
                         remote_items: DataFrame, host: str | None = None, force: bool = False,
                         mode: str = "update", no_derive: bool = True, check_remote: bool = True,
@@ -476,18 +486,35 @@ def upload_sequence_job(spark: SparkSession, tables_dir: str, no_derive: bool =
     return upload_sequence(metadata_only_items_job(spark, tables_dir, **options), no_derive)
 
 
-def upload_control_headers_job(spark: SparkSession, tables_dir: str, mode: str = "update", no_derive: bool = True,
-                               host: str | None = None, force: bool = False, ignore_nofile: bool = False) -> DataFrame:
-    manifests, listing, logs, remote = _t(spark, tables_dir, "manifests", "store_listing", "client_logs",
-                                          "remote_items")
+def planned_requests(manifests: DataFrame, listing: DataFrame, logs: DataFrame, remote: DataFrame, mode: str = "update",
+                     no_derive: bool = True, host: str | None = None, force: bool = False, ignore_nofile: bool = False):
+    """The upload requests, their inputs, and every planned item's merged and stored metadata."""
     m = ManifestInputs(manifests, listing)
     planned = changed_files(m.files, journal_load(logs), host, force)
-    requests = upload_sequence(metadata_only_items(planned, m.filled, ignore_nofile), no_derive)
-    merged = materialize(metadata_merge(item_metadata_collect(m.cells, m.filled), remote_metadata_load(remote), mode))
+    requests = stored(upload_sequence(metadata_only_items(planned, m.filled, ignore_nofile), no_derive), "requests")
+    found = item_metadata_collect(m.cells, m.filled)
+    # an item may have no metadata of its own but what the archive stores
+    bare = (requests.where(F.col("item").isNotNull()).select("item").distinct().join(found, "item", "left_anti")
+            .withColumn("metadata", F.create_map().cast("map<string,array<string>>")))
+    remote = remote_metadata_load(remote)
+    return requests, m, stored(metadata_merge(found.unionByName(bare), remote, mode), "merged-metadata"), remote
+
+
+UPLOAD_TABLES = ("manifests", "store_listing", "client_logs", "remote_items")
+
+
+def upload_control_headers_job(spark: SparkSession, tables_dir: str, mode: str = "update", **options) -> DataFrame:
+    """``options`` are those of ``planned_requests``, here and for the items held back."""
+    requests, m, merged, _ = planned_requests(*_t(spark, tables_dir, *UPLOAD_TABLES), mode, **options)
     complete = merged.join(required_metadata_check(merged), "item", "left_anti")
     return upload_control_headers(requests, complete, item_size(m.files), mode)
 
 
+def upload_holdbacks_job(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    requests, _, merged, remote = planned_requests(*_t(spark, tables_dir, *UPLOAD_TABLES), **options)
+    return upload_holdbacks(requests, merged, remote)
+
+
 def journal_append_job(spark: SparkSession, tables_dir: str, host: str | None = None, force: bool = False) -> DataFrame:
     return journal_append(changed_files_job(spark, tables_dir, host, force))
 

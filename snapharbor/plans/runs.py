@@ -13,6 +13,7 @@ from pyspark.sql.utils import AnalysisException
 
 from snapharbor.plans import downloads, harvest, publish, tasks
 from snapharbor.session import materialize
+from snapharbor.sources.dump import dump_attribution_load, dump_quarantine
 from snapharbor.sources.manifests import manifest_split
 from snapharbor.sources.search import SEARCH_PAGES_SCHEMA, parse_pages
 
@@ -71,6 +72,19 @@ def run_catalog_unify(spark: SparkSession, harvest_path: str, catalog_out: str,
     harvest.catalog_rejects(rows).write.mode("error").parquet(rejects_out)
 
 
+def run_full_catalog_build(spark: SparkSession, harvest_path: str, dump_path: str, catalog_out: str) -> None:
+    """Write the catalogue that combines what all harvests and the dump know of each photo."""
+    (harvest.full_catalog_build(spark.read.parquet(harvest_path), spark.read.parquet(dump_path))
+     .write.mode("error").parquet(catalog_out))
+
+
+def run_dump_load(spark: SparkSession, dump_path: str, photos_out: str, quarantine_out: str) -> None:
+    """Write the dump's photos with their attribution, and its unusable lines with the reason."""
+    lines = spark.read.parquet(dump_path)
+    dump_attribution_load(lines).write.mode("error").parquet(photos_out)
+    dump_quarantine(lines).write.mode("error").parquet(quarantine_out)
+
+
 def run_insert_ignore(spark: SparkSession, catalog_path: str, harvest_path: str, additions: str) -> int:
     """Append unseen photos to the catalogue additions table; a replay appends nothing."""
     target = spark.read.parquet(catalog_path).select("photo_id").unionByName(
@@ -159,6 +173,14 @@ def append_journal(lines: DataFrame, journal_dir: str) -> None:
     lines.select(F.col("line").alias("value")).write.mode("append").option("lineSep", "\n").text(journal_dir)
 
 
+def run_upload_holdbacks(spark: SparkSession, manifests_path: str, listing_path: str, logs_path: str, remote_path: str,
+                         holdbacks_out: str, host: str) -> None:
+    """Write the items whose uploads ``run_publish`` would hold back, with the reason."""
+    tables = [spark.read.parquet(p) for p in (manifests_path, listing_path, logs_path, remote_path)]
+    requests, _, merged, remote = publish.planned_requests(*tables, host=host)
+    publish.upload_holdbacks(requests, merged, remote).write.mode("error").parquet(holdbacks_out)
+
+
 def run_publish(spark: SparkSession, manifests_path: str, listing_path: str, logs_path: str, remote_path: str,
                 transport, host: str, dry_run: bool = False) -> DataFrame:
     """Plan, send, and journal: the successful file uploads are appended to the client logs as

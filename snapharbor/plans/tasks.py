@@ -219,21 +219,20 @@ def query_task_table(plan: DataFrame) -> DataFrame:
 def query_match(tasks: DataFrame, catalog: DataFrame) -> DataFrame:
     """(task_id, photo_id) for photos whose title holds every word of a phrase task.
 
-    Each query probes the photo index on its rarest word only, and candidates are checked
-    for the remaining words by array containment. Common words never drive the join, so the
-    candidate set stays near the size of the answer.
+    Each query probes the words of the titles with its rarest word only, and the few photos found
+    are then checked for the others. Common words never drive a join, and word lists are only read
+    where they are checked, never copied along with each word.
     """
     queries = (tasks.where(F.col("kind") == "query").select("task_id", tokens("query").alias("qt"))
                .where(F.size("qt") > 0))
     titles = catalog.select("photo_id", tokens("title").alias("tt")).where(F.size("tt") > 0)
-    postings = titles.select("photo_id", "tt", F.explode("tt").alias("token"))
+    postings = titles.select("photo_id", F.explode("tt").alias("token"))
     freq = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     qtok = queries.select("task_id", "qt", F.explode("qt").alias("token"))
-    rarest = (qtok.join(freq, "token", "left").withColumn("df", F.coalesce("df", F.lit(0)))
-              .groupBy("task_id").agg(F.min_by(F.struct("token", "qt"), F.struct("df", "token")).alias("_p"))
-              .select("task_id", "_p.token", "_p.qt"))
-    cand = postings.join(rarest, "token")
-    return (cand.where(F.size(F.array_except("qt", "tt")) == 0)
+    rarest = (qtok.join(freq, "token").groupBy("task_id", "qt")
+              .agg(F.min_by("token", F.struct("df", "token")).alias("token")))
+    found = postings.join(rarest, "token").select("task_id", "qt", "photo_id").distinct()
+    return (found.join(titles, "photo_id").where(F.size(F.array_except("qt", "tt")) == 0)
             .select("task_id", "photo_id").distinct())
 
 

@@ -496,6 +496,12 @@ _FIRST_KNOWN = ", ".join(f"arg_min({c}, o) FILTER ({c} <> '') AS {c}" for c in (
 
 QUERIES.update({
     "dump_attribution_load": _DUMP_ATTRIBUTION,
+    "dump_quarantine": f"""
+        WITH f AS (SELECT *, {_fields()} AS f FROM dump_lines),
+        r AS (SELECT file_name, line_no, line, len(f)::INT AS fields,
+                     CASE WHEN len(f) <> 23 THEN 'field_count' WHEN {_pid("f[1]")} IS NULL THEN 'photo_id'
+                          WHEN f[2] = '' THEN 'owner' WHEN f[15] = '' THEN 'original_url' END AS reason FROM f)
+        SELECT * FROM r WHERE reason IS NOT NULL""",
     "full_catalog_build": f"""
         WITH r AS (SELECT {_HARVEST_ID} AS photo_id, license, original_url, owner, owner_name, title, source,
                           (10 * {_RANK})::HUGEINT * 1000000000000000000 + arrival_seq AS o, {_RANK} AS k FROM harvest_photos

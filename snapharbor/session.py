@@ -69,3 +69,11 @@ def materialize(df):
     recomputation of everything before this point."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, purpose: str):
+    """``df`` written once as Parquet under the checkpoint folder and read back. Like ``materialize``,
+    but later steps read only the columns and row groups they need, and other jobs can read the table."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,10 +1,12 @@
 """Shared pieces of the file-stream jobs.
 
-Each micro-batch writes its rows under ``{out}/batch_id={N}``. A batch replayed after a crash has
-the same input files and id (the offset log records them before the batch runs). When its folder
-holds a marked write, the replay writes nothing. An attempt that died while committing may have left
-some of its files without the marker, so the state a batch is checked against includes its own
-folder: a replay adds only the missing rows. Nothing is ever deleted.
+What a stream has seen is kept as keyed state in Spark's state store, on disk and checkpointed, so no
+batch reads earlier output to find out. No event is ever too late, so no watermark may drop state.
+
+Each micro-batch writes its rows under ``{out}/batch_id={N}``. A batch replayed after a crash has the
+same input files, state and id. When its folder holds a marked write, the replay writes nothing. An
+attempt that died while committing may have left some of its files without the marker; the replay adds
+only the rows missing from that one folder. Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -13,30 +15,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
 
 def batch_path(out: str, batch_id: int) -> str:
     return f"{out.rstrip('/')}/batch_id={batch_id}"
 
 
-def write_batch_once(df: DataFrame, out: str, batch_id: int) -> None:
-    """Write one micro-batch's rows unless a committed write of that batch already exists."""
+def write_batch_once(df: DataFrame, out: str, batch_id: int, keys: list[str]) -> None:
+    """Write one micro-batch's rows, told apart by ``keys``, unless a committed write exists."""
     spark = df.sparkSession
     path = batch_path(out, batch_id)
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(spark._jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")):
         return
+    try:
+        df = df.join(spark.read.parquet(path).select(*keys), keys, "left_anti")
+    except AnalysisException:  # no attempt has left a file
+        pass
     df.write.mode("append").parquet(path)
 
 
-def written_rows(spark: SparkSession, out: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows written by earlier batches and by earlier attempts at this one."""
-    try:
-        df = spark.read.option("basePath", out).parquet(out)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    if "batch_id" not in df.columns:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("batch_id") <= batch_id).drop("batch_id")
+def first_arrivals(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Each key of a stream once, when it first arrives: of that batch the row first in ``order``.
+
+    The state remembers when a key came first and last; in its first batch both are the batch's own
+    time, which Spark logs and repeats when it replays the batch."""
+    payload = [c for c in rows.columns if c not in keys]
+    seen = rows.withColumn("_at", F.current_timestamp()).groupBy(*keys).agg(
+        F.min_by(F.struct(*payload), F.struct(*order)).alias("_row"), F.min("_at").alias("_since"), F.max("_at").alias("_at"))
+    return seen.where(F.col("_since") == F.col("_at")).select(*keys, "_row.*")
 
 
 def read_output(spark: SparkSession, out: str, schema: str) -> DataFrame:
@@ -61,10 +71,18 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, max_files_per_tr
     return reader.parquet(path)
 
 
-def run_available(stream_df: DataFrame, handler, checkpoint: str, max_files_per_trigger: int | None = None):
+def run_available(stream_df: DataFrame, handler, checkpoint: str):
     """Run a stream over everything available now, then stop (resumable from ``checkpoint``)."""
-    q = (stream_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    spark = stream_df.sparkSession
+    before = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    for k, v in STATE_STORE.items():
+        spark.conf.set(k, v)
+    try:
+        q = (stream_df.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -1,19 +1,18 @@
 """Streaming harvest: search response pages arrive as files; each unseen, downloadable, openly
 licensed photo is added to the output table exactly once, across stops and restarts.
 
-No streaming state store is used: duplicates can arrive years apart, so keeping seen ids in
-state (or forgetting them behind a watermark) would be unbounded or wrong. The catalogue and
-the rows already written are the state, and each batch anti-joins against them.
+Photos can turn up again years later, so the stream's state keeps every photo it has seen. The
+catalogue is a table of its own, and each batch's new photos are looked up there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapharbor.operators.ordering import anti_join_probe, first_per_key
-from snapharbor.session import scratch_path
+from snapharbor.operators.ordering import anti_join_probe
+from snapharbor.session import scratch_path, stored
 from snapharbor.sources.search import SEARCH_PAGES_SCHEMA, qualifying_elements
-from snapharbor.streaming.common import written_rows, read_output, run_available, stream_parquet, write_batch_once
+from snapharbor.streaming.common import first_arrivals, read_output, run_available, stream_parquet, write_batch_once
 from snapharbor.tables import table_path
 
 OUTPUT_SCHEMA = ("photo_id bigint, license int, original_url string, owner string, owner_name string, "
@@ -21,26 +20,18 @@ OUTPUT_SCHEMA = ("photo_id bigint, license int, original_url string, owner strin
 _COLS = ["photo_id", "license", "original_url", "owner", "owner_name", "title"]
 
 
-def ingest_batch(spark: SparkSession, pages: DataFrame, catalog: DataFrame, out: str, batch_id: int) -> None:
-    """Write this batch's new photos: qualifying, not catalogued, not written by an earlier batch."""
-    # A micro-batch is small and the catalogue and earlier output are large: the batch's ids
-    # probe them by broadcast, so neither large table is shuffled per batch.
-    candidates = qualifying_elements(pages).persist()
-    try:
-        known = catalog.select("photo_id").unionByName(
-            written_rows(spark, out, batch_id, OUTPUT_SCHEMA).select("photo_id"))
-        fresh = anti_join_probe(candidates, known, "photo_id")
-        firsts = first_per_key(fresh, ["photo_id"], ["fetched_at", "response_id", "position"]).select(*_COLS)
-        write_batch_once(firsts, out, batch_id)
-    finally:
-        candidates.unpersist()
+def ingest_batch(photos: DataFrame, catalog: DataFrame, out: str, batch_id: int) -> None:
+    """Write those of a batch's new photos that are not in the catalogue."""
+    # A micro-batch is small and the catalogue is large: the batch's ids probe it by broadcast.
+    write_batch_once(anti_join_probe(stored(photos, "arrivals"), catalog, "photo_id"), out, batch_id, ["photo_id"])
 
 
 def stream_ingest(spark: SparkSession, pages_path: str, catalog: DataFrame, out: str, checkpoint: str,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingest stream over the pages available now and return the photos it added."""
     pages = stream_parquet(spark, pages_path, SEARCH_PAGES_SCHEMA, max_files_per_trigger)
-    run_available(pages, lambda df, bid: ingest_batch(spark, df, catalog, out, bid), checkpoint)
+    photos = first_arrivals(qualifying_elements(pages), ["photo_id"], ["fetched_at", "response_id", "position"]).select(*_COLS)
+    run_available(photos, lambda df, bid: ingest_batch(df, catalog, out, bid), checkpoint)
     return read_output(spark, out, OUTPUT_SCHEMA)
 
 

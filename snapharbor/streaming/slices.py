@@ -1,10 +1,8 @@
 """Streaming slice progress: photos and 500-result pages per ten-minute upload slice, from
 bulk-dump lines arriving as files.
 
-No line is ever too late, so a watermark cannot evict anything. The kept state is instead
-the table of distinct (slice, photo) pairs on disk: each batch writes only pairs no earlier
-batch wrote, memory holds one batch at a time, and the totals are a grouped count of that
-table.
+The stream's state keeps the (slice, photo) pairs it has seen. Each batch writes only new pairs, and
+the totals are a grouped count of the written table.
 """
 
 from __future__ import annotations
@@ -12,29 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapharbor.operators.ordering import anti_join_probe
 from snapharbor.plans.tasks import SLICE_FROM, SLICE_STRIDE, slice_assign
 from snapharbor.session import scratch_path
 from snapharbor.sources.search import PAGE_SIZE
-from snapharbor.streaming.common import written_rows, read_output, run_available, stream_parquet, write_batch_once
+from snapharbor.streaming.common import read_output, run_available, stream_parquet, write_batch_once
 from snapharbor.tables import table_path
 
 DUMP_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 PAIRS_SCHEMA = "time_slice_id bigint, photo_id bigint"
 
 
-def slice_pairs_batch(spark: SparkSession, lines: DataFrame, out: str, batch_id: int) -> None:
-    pairs = (slice_assign(lines).where(F.col("time_slice_id").isNotNull())
-             .select("time_slice_id", "photo_id").distinct().persist())
-    try:
-        seen = written_rows(spark, out, batch_id, PAIRS_SCHEMA)
-        # The batch's pairs probe the stored pairs by broadcast: the stored table is scanned,
-        # never shuffled, per batch.
-        write_batch_once(anti_join_probe(pairs, seen, ["time_slice_id", "photo_id"]), out, batch_id)
-    finally:
-        pairs.unpersist()
-
-
 def slice_totals(pairs: DataFrame) -> DataFrame:
     """Per slice: its start, distinct photos and the pages of 500 they fill."""
     return (pairs.groupBy("time_slice_id").agg(F.count(F.lit(1)).alias("photos"))
@@ -48,7 +33,9 @@ def slice_totals(pairs: DataFrame) -> DataFrame:
 def stream_slice_progress(spark: SparkSession, lines_path: str, out: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     lines = stream_parquet(spark, lines_path, DUMP_LINES_SCHEMA, max_files_per_trigger)
-    run_available(lines, lambda df, bid: slice_pairs_batch(spark, df, out, bid), checkpoint)
+    pair = ["time_slice_id", "photo_id"]
+    pairs = slice_assign(lines).where(F.col("time_slice_id").isNotNull()).select(*pair).dropDuplicates(pair)
+    run_available(pairs, lambda df, bid: write_batch_once(df, out, bid, pair), checkpoint)
     return slice_totals(read_output(spark, out, PAIRS_SCHEMA))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "search_tasks", "search_pages", "harvest_photos", "dump_lines", "catalog", "download_log",
     "batch_offsets", "manifests", "store_listing", "client_logs", "remote_items", "phrase_log",
+    "image_responses",
 )
 
 

@@ -6,16 +6,21 @@ from snapharbor.plans import downloads
 from snapharbor.tables import table_path
 
 
-def test_page_equals_sorting_everything(spark, sf01, monkeypatch):
-    from snapharbor.operators import ordering
+def test_page_equals_sorting_everything(spark, sf01):
     catalog = spark.read.parquet(table_path(sf01, "catalog"))
     ids = [r[0] for r in catalog.select("id").orderBy("id").collect()]
-    cut = ordering.range_bucket
-    for ranges in (None, 40):
-        monkeypatch.setattr(ordering, "range_bucket", lambda df, keys: cut(df, keys, buckets=ranges))
-        page = downloads.offset_page(catalog, 100, 250).orderBy("position").collect()
-        assert [(r["position"], r["id"]) for r in page] == [(i, ids[i]) for i in range(100, 350)]
-    assert downloads.offset_page(catalog, 10 ** 6, 10).count() == 0
+    for offset, count in ((0, 3), (100, 250), (len(ids) - 5, 10), (len(ids), 10), (10 ** 6, 10)):
+        page = downloads.offset_page(catalog, offset, count).orderBy("position").collect()
+        assert [(r["position"], r["id"]) for r in page] == list(enumerate(ids))[offset:offset + count]
+
+
+def test_page_of_a_large_table_sorts_only_the_rows_around_it(spark):
+    from snapharbor.operators.ordering import ordered_slice
+    rows = spark.range(200_000).select((F.col("id") * 7919 % 200_003).alias("k"))
+    page = ordered_slice(rows, "k", 150_000, 5, "position")
+    keys = sorted(i * 7919 % 200_003 for i in range(200_000))[150_000:150_005]
+    assert [tuple(r) for r in page.collect()] == list(zip(keys, range(150_000, 150_005)))
+    assert "k#" in (plan := page._jdf.queryExecution().optimizedPlan().toString()) and "<=" in plan
 
 
 def test_next_batch_empty_and_range_scan(spark, sf01):

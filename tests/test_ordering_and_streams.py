@@ -69,42 +69,75 @@ def test_anti_join_probe_matches_anti_join(spark):
 def test_replayed_batch_writes_nothing(spark, tmp_dir):
     from snapharbor.streaming.common import read_output, write_batch_once
     df = spark.createDataFrame([(1,), (2,)], "photo_id bigint")
-    write_batch_once(df, f"{tmp_dir}/out", 0)
-    write_batch_once(df, f"{tmp_dir}/out", 0)
+    write_batch_once(df, f"{tmp_dir}/out", 0, ["photo_id"])
+    write_batch_once(df, f"{tmp_dir}/out", 0, ["photo_id"])
     assert sorted(r[0] for r in read_output(spark, f"{tmp_dir}/out", "photo_id bigint").collect()) == [1, 2]
 
 
-def test_stream_download_queue_restarts_without_refetching(spark, sf01, tmp_dir):
+class CountingHost:
+    """Made-up image host: a few bytes for every URL but those ending in 7, and a file per call."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, req):
+        import uuid
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as call:
+            call.write(req["url"])
+        return {"status": 404 if req["url"].endswith("7_o.jpg") else 200, "content": b"img"}
+
+
+def _calls(folder):
+    return sorted(open(os.path.join(folder, f)).read() for f in os.listdir(folder))
+
+
+def _queue_rows(spark, ids):
+    """Photo i is queued under i and again under i + 1000, where its URL differs."""
+    rows = [(i, i % 1000, f"https://h/{i % 1000}_{'b' * (i // 1000)}{i % 10}_o.jpg") for i in ids]
+    rows += [(5000 + i, 5000 + i, u) for i, u in enumerate(["", None, "https://h/video/1"])]
+    return spark.createDataFrame(rows, "id bigint, photo_id bigint, original_url string")
+
+
+def test_stream_download_queue_fetches_each_photo_once(spark, tmp_dir):
     import sys
     from pyspark import cloudpickle
     from snapharbor.streaming import downloads as sdl
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    catalog = spark.read.parquet(f"{sf01}/catalog.parquet")
-    original = spark.read.parquet(f"{sf01}/download_log.parquet")
-    ledger = f"{tmp_dir}/ledger"
-    original.write.parquet(ledger)
-    queue, ckpt, store = f"{tmp_dir}/queue", f"{tmp_dir}/ckpt", f"{tmp_dir}/store"
-    sdl.write_queue(catalog, queue, to_id=1000)
-    sdl.stream_download_queue(spark, queue, ledger, store, ByteHost(), ckpt, batches_per_trigger=2)
-    sdl.write_queue(catalog, queue, from_id=1000)
-    after = sdl.stream_download_queue(spark, queue, ledger, store, ByteHost(), ckpt, batches_per_trigger=2)
-    added = after.join(original.select("entry_seq"), "entry_seq", "left_anti")
-    expect = (catalog.where("original_url != ''").where(~F.col("original_url").contains("video"))
-              .join(original.select("photo_id"), "photo_id", "left_anti").select("photo_id").distinct())
-    per_photo = added.groupBy("photo_id").count()
-    assert per_photo.where("count != 2").count() == 0
-    assert sorted(r[0] for r in per_photo.select("photo_id").collect()) == sorted(r[0] for r in expect.collect())
-    # a replayed trigger over rows already handled adds nothing
-    before = spark.read.parquet(ledger).count()
-    sdl.download_trigger(spark, spark.read.parquet(queue), ledger, store, ByteHost(), "spark")
-    assert spark.read.parquet(ledger).count() == before
-
-
-class ByteHost:
-    """Made-up image host: a few bytes for every URL."""
-
-    def __call__(self, req):
-        return {"status": 200, "content": b"img"}
+    calls = os.path.join(tmp_dir, "calls")
+    os.makedirs(calls)
+    catalog = _queue_rows(spark, [*range(1, 41), *range(1021, 1061)])
+    recorded = spark.createDataFrame([(3,), (33,)], "photo_id bigint")
+    run = lambda: sdl.stream_download_queue(spark, f"{tmp_dir}/queue", f"{tmp_dir}/out", f"{tmp_dir}/store", CountingHost(calls),
+                                            f"{tmp_dir}/ckpt", recorded, batches_per_trigger=2)
+    sdl.write_queue(catalog, f"{tmp_dir}/queue", to_id=1000, size=10)
+    run()
+    sdl.write_queue(catalog, f"{tmp_dir}/queue", from_id=1000, size=10)  # photos 21 to 40 again, 41 to 60 new
+    got = {r["photo_id"]: r for r in run().collect()}
+    assert got.keys() == set(range(1, 61)) - {3, 33}
+    assert all(r["original_url"] == f"https://h/{i}_{'b' * (i > 40)}{i % 10}_o.jpg" for i, r in got.items())
+    assert all((r["status"], r["bytes"]) == ((1, None) if i % 10 == 7 else (0, 3)) for i, r in got.items())
+    assert _calls(calls) == sorted(r["original_url"] for r in got.values())
+    run()  # nothing new: failed photos are not fetched again either
+    assert len(_calls(calls)) == len(got)
+
+
+def test_stream_archive_keeps_both_ledgers(spark, tmp_dir):
+    from snapharbor.streaming import downloads as sdl
+    catalog = _queue_rows(spark, range(1, 31))
+    spark.createDataFrame([(1, 11)], "id bigint, ids_offset bigint").write.parquet(f"{tmp_dir}/offsets")
+    (spark.createDataFrame([(7, 12, "h", 0)], "entry_seq bigint, photo_id bigint, downloader string, status int")
+     .withColumn("started", F.current_timestamp()).write.parquet(f"{tmp_dir}/ledger"))
+    answers = catalog.selectExpr("original_url url", "200 status", "if(id % 2 = 0, 'body', '') body").where("url <> ''").distinct()
+    run = lambda: sdl.stream_archive(spark, catalog, f"{tmp_dir}/offsets", f"{tmp_dir}/ledger", f"{tmp_dir}/work",
+                                     f"{tmp_dir}/store", answers, size=10)
+    got = {r["photo_id"]: r["status"] for r in run().collect()}
+    assert got == {i: i % 2 for i in range(11, 31) if i != 12}
+    for _ in range(2):
+        ledger = spark.read.parquet(f"{tmp_dir}/ledger").orderBy("entry_seq").collect()
+        assert [r["entry_seq"] for r in ledger] == list(range(7, 8 + 2 * len(got)))
+        assert {r["photo_id"]: r["status"] for r in ledger if r["status"] >= 0 and r["photo_id"] != 12} == got
+        assert spark.read.parquet(f"{tmp_dir}/offsets").agg(F.max("ids_offset")).first()[0] == 5011
+        run()  # drained: a second run adds nothing
 
 
 def test_partitions_follow_the_number_of_requests(spark):
@@ -113,20 +146,28 @@ def test_partitions_follow_the_number_of_requests(spark):
 
 
 def test_replay_after_a_crash_in_commit_adds_only_what_is_missing(spark, sf01, tmp_dir):
-    from snapharbor.streaming.ingest import ingest_batch
-    from snapharbor.streaming.slices import slice_pairs_batch
-    pages = spark.read.parquet(f"{sf01}/search_pages.parquet")
+    pages, lines = (f"{sf01}/{t}.parquet" for t in ("search_pages", "dump_lines"))
     catalog = spark.read.parquet(f"{sf01}/catalog.parquet").limit(0)
-    lines = spark.read.parquet(f"{sf01}/dump_lines.parquet")
-    for name, key, run in (("photos", ["photo_id"], lambda out: ingest_batch(spark, pages, catalog, out, 0)),
-                           ("pairs", ["time_slice_id", "photo_id"], lambda out: slice_pairs_batch(spark, lines, out, 0))):
+    for name, key, run in (
+            ("photos", ["photo_id"], lambda out: stream_ingest(spark, pages, catalog, out, f"{out}-ckpt")),
+            ("pairs", ["time_slice_id", "photo_id"], lambda out: stream_slice_progress(spark, lines, out, f"{out}-ckpt"))):
         whole, out = f"{tmp_dir}/{name}-whole", f"{tmp_dir}/{name}"
         run(whole)
         expect = spark.read.parquet(whole)
         # the crash left some of the batch's rows and no marker
-        expect.where(F.col("photo_id") % 3 == 0).write.option(
+        expect.where(F.col("photo_id") % 3 == 0).drop("batch_id").write.option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/batch_id=0")
         assert not os.path.exists(f"{out}/batch_id=0/_SUCCESS")
         run(out)
         got = spark.read.parquet(out)
         assert got.count() == got.select(*key).distinct().count() == expect.count() > 0
+
+
+def test_batches_do_not_read_earlier_output(spark, sf01, tmp_dir):
+    """Later batches know what was written even when the written files are out of reach."""
+    pages, catalog = spark.read.parquet(f"{sf01}/search_pages.parquet"), spark.read.parquet(f"{sf01}/catalog.parquet").limit(0)
+    pages.coalesce(1).write.parquet(f"{tmp_dir}/pages/a")
+    first = stream_ingest(spark, f"{tmp_dir}/pages/*", catalog, f"{tmp_dir}/out", f"{tmp_dir}/ckpt").count()
+    pages.coalesce(1).write.parquet(f"{tmp_dir}/pages/b")
+    again = stream_ingest(spark, f"{tmp_dir}/pages/*", catalog, f"{tmp_dir}/elsewhere", f"{tmp_dir}/ckpt").count()
+    assert first > 0 and again == 0
