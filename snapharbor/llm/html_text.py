@@ -224,9 +224,12 @@ def hides(attributes: str) -> bool:
 
 def visible_text(html: str) -> str:
     page, at = Page(), 0
-    while found := TAG.search(html, at):
+    last = html.rfind(">") + 1  # what opens after it is no tag; looking for its end would take ever longer
+    while found := TAG.search(html, at, last):
         page.text(html[at:found.start()])
         at = found.end()
+        if found[0].startswith("<!--") and not found[0][4:].endswith("-->"):
+            at = len(html)
         if found[2]:
             tag = found[2].lower()
             if found[1]:
@@ -237,7 +240,7 @@ def visible_text(html: str) -> str:
                     stop = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(html, at)
                     page.text(html[at:stop.start() if stop else len(html)])
                     at = stop.start() if stop else len(html)
-    page.text(html[at:])
+    page.text(html[at:].partition("<!--")[0])
     page.close_to(0)
     return "\n".join(page.flow.done())
 

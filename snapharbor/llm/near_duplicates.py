@@ -45,15 +45,15 @@ def _lists(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-def _sets(size: int, whole: bool):
-    """Per document its set's size and identity, with all its hashes or the lowest quarter of them."""
+def _sets(size: int, quarters: int):
+    """Per document its set's size and identity, with so many quarters of its hashes, the lowest first."""
     def run(batches):
         for batch in batches:
             texts = as_text(batch.column(1))
             for k in range(0, max(len(texts), 1), 1000):
                 sets = shingle_sets(texts[k:k + 1000], size)
                 names = np.fromiter((xxhash.xxh3_64_intdigest(x.tobytes()) for x in sets), np.uint64, len(sets))
-                kept = sets if whole else [x[:np.searchsorted(x, np.uint64(1 << 62))] for x in sets]
+                kept = sets if quarters == 4 else [x[:np.searchsorted(x, np.uint64(quarters << 62))] for x in sets]
                 yield pa.record_batch({"id": batch.column(0)[k:k + 1000], "n": pa.array([len(x) for x in sets], pa.int64()),
                                        "set_id": pa.array(names.view(np.int64)), "runs": _lists(kept)})
     return run
@@ -79,7 +79,7 @@ def _marked_sets(size: int, marks):
         for batch in batches:
             bit = batch.column(2).to_numpy()
             yield batch.filter(pa.array((marks.value[bit >> 3] >> (bit & 7) & 1).astype(bool)))
-    return lambda batches: _sets(size, True)(marked(batches))
+    return lambda batches: _sets(size, 4)(marked(batches))
 
 
 def _shared(n: Column, percent: int) -> Column:
@@ -87,9 +87,9 @@ def _shared(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / 100)
 
 
-def _survivors(sizes: DataFrame, percent: int) -> DataFrame:
-    """One document of each set that may have a link."""
-    runs = sizes.select("set_id", F.explode("runs").alias("run"))
+def _survivors(sizes: DataFrame, some_runs: DataFrame, percent: int) -> DataFrame:
+    """One document of each set that may have a link, going by ``some_runs`` of all sets."""
+    runs = some_runs.select("set_id", F.explode("runs").alias("run"))
     alone = (runs.groupBy("run").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
              .where("set_id = other").groupBy("set_id").agg(F.count("*").alias("alone")))
     sets = sizes.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.max("n").alias("n"))
@@ -133,11 +133,16 @@ def _split(regions: DataFrame, percent: int) -> DataFrame:
         last = largest
         # the first in order is always a pivot, so no region is without one
         chosen = (order == F.col("first")) | (F.pmod(order, F.greatest(F.floor(F.col("sets") / PIVOTS), F.lit(1))) == 0)
-        pivots = big.where(chosen).groupBy("region").agg(F.collect_list(F.struct("set_id", "runs")).alias("pivots"))
+        # a region's few pivots go to every part of it, so that no task gets a whole region
+        part = F.floor(F.col("sets") / REGION)
+        pivots = (big.where(chosen).groupBy("region").agg(F.collect_list(F.struct("set_id", "runs")).alias("pivots"),
+                                                          F.first("sets").alias("sets"))
+                  .select("region", "pivots", F.explode(F.sequence(F.lit(0), part)).alias("part")))
         both = lambda p: F.size(F.array_intersect("runs", p["runs"]))
         away = F.transform("pivots", lambda p: F.struct(
             (1 - both(p) / (F.size("runs") + F.size(p["runs"]) - both(p))).alias("d"), p["set_id"].alias("p")))
-        placed = big.join(pivots, "region").withColumn("away", away).drop("pivots")
+        placed = (big.withColumn("part", F.pmod(F.xxhash64("set_id"), part + 1)).join(pivots, ["region", "part"])
+                  .withColumn("away", away).drop("pivots"))
         near = F.array_min("away")["d"] + reach
         now = keep(placed.withColumn("cell", F.explode(F.filter("away", lambda x: x["d"] <= near)))
                    .withColumn("region", F.xxhash64("region", "cell.p")).select(*regions.columns), "cells")
@@ -202,8 +207,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n bigint, set_id bigint, runs array<bigint>"
-    sizes = keep(rows.mapInArrow(_sets(size, False), schema), "set-sizes")
-    some = keep(_survivors(sizes, percent), "candidates")
+    sizes = keep(rows.mapInArrow(_sets(size, 0), schema).drop("runs"), "set-sizes")
+    # the runs are made again instead of stored: they would take half the space of the texts
+    some = keep(_survivors(sizes, rows.mapInArrow(_sets(size, 1), schema), percent), "candidates")
     # Texts stay where they are: only sets are shuffled, those of candidates and of the few other
     # ids that share a bit with one.
     marks = docs.sparkSession.sparkContext.broadcast(_marks(some))
@@ -224,14 +230,29 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one row of each component, that with the lowest id. Rows are told apart by their
-    place in the table, so ids may be null, which counts as the highest, or repeated."""
-    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    found = near_duplicates(rows, id_col="_row", **options).select("_row", "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"), "_row")
-    kept = (rows.select("_row", order.alias("order")).join(found, "_row").groupBy("component_id")
-            .agg(F.min("order").alias("order")).select("order._row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    """``docs`` with one row of each component, that with the lowest ``doc_id``; a null id counts as the
+    highest, and of rows that are equal in id and text one stays. Rows without words all stay.
+
+    Only rows that may have to go are shuffled: those whose key shares a bit with one that does."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("a"),
+                   F.xxhash64(F.lit(1), "text").alias("b"))
+    found = near_duplicates(docs.select(key.alias("key"), "text"), id_col="key", **options)
+    # whether one of the rows with this key stays, or none
+    changed = keep(found.where("n_shingles > 0").groupBy("key").agg(F.count("*").alias("rows"), F.first("component_id").alias("first"))
+                   .withColumn("one", F.col("key") == F.col("first")).where("rows > 1 or not one").select("key", "one"),
+                   "rows-to-go")
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(changed.select(F.col("key").alias("id"))))
+
+    def is_marked(bit: pa.Array) -> pa.Array:
+        bit = bit.to_numpy()
+        return pa.array((marks.value[bit >> 3] >> (bit & 7) & 1).astype(bool))
+
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).withColumn(
+        "marked", F.arrow_udf(is_marked, "boolean")(_mark("key")))
+    doubtful = rows.where("marked").join(changed, "key", "left")
+    repeated = doubtful.where("one").groupBy("key").agg(F.first("row").alias("row"))
+    return (rows.where("not marked").select("row.*").union(doubtful.where("one is null").select("row.*"))
+            .union(repeated.select("row.*")))
 
 
 def duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,22 +54,27 @@ def _repeated_lines(text: str) -> int:
     return len(worded) - len(set(worded))
 
 
+def _counts(column: pa.Array) -> pa.Array:
+    """The ``COUNTS`` of each text."""
+    texts = as_text(column)
+    starts, codes, distinct = word_codes(texts)
+    of_word = [pc.utf8_length(distinct), *(pc.count_substring_regex(distinct, p) for p in
+                                           (r"[#*$%&|<>]", r"\p{Lu}", r"[^\pL\pN]"))]
+    chars, symbols, capitals, marks = (
+        np.diff(np.concatenate([[0], np.cumsum(x.to_numpy()[codes], dtype=np.int64)])[starts]) for x in of_word)
+    mixed = scramble(codes.astype(np.uint64) + np.uint64(1))
+    windows = scramble(scramble(mixed[:-2] + np.uint64(1)) ^ scramble(mixed[1:-1] + np.uint64(2))
+                       ^ scramble(mixed[2:] + np.uint64(3)))
+    bounds = list(zip(starts[:-1].tolist(), starts[1:].tolist()))
+    repeats = [_repeated(windows[a:b - 2], b - a) if b - a > 3 else 0 for a, b in bounds]
+    lines = [_repeated_lines(t) for t in texts.to_pylist()]
+    return pa.StructArray.from_arrays([pa.array(v, pa.int64()) for v in (
+        np.diff(starts), chars, symbols, lines, repeats, capitals, marks)], COUNTS)
+
+
 def _measure(batches):
     for batch in batches:
-        texts = as_text(batch.column(1))
-        starts, codes, distinct = word_codes(texts)
-        of_word = [pc.utf8_length(distinct), *(pc.count_substring_regex(distinct, p) for p in
-                                               (r"[#*$%&|<>]", r"\p{Lu}", r"[^\pL\pN]"))]
-        chars, symbols, capitals, marks = (
-            np.diff(np.concatenate([[0], np.cumsum(x.to_numpy()[codes], dtype=np.int64)])[starts]) for x in of_word)
-        mixed = scramble(codes.astype(np.uint64) + np.uint64(1))
-        windows = scramble(scramble(mixed[:-2] + np.uint64(1)) ^ scramble(mixed[1:-1] + np.uint64(2))
-                           ^ scramble(mixed[2:] + np.uint64(3)))
-        bounds = list(zip(starts[:-1].tolist(), starts[1:].tolist()))
-        repeats = [_repeated(windows[a:b - 2], b - a) if b - a > 3 else 0 for a, b in bounds]
-        lines = [_repeated_lines(t) for t in texts.to_pylist()]
-        values = [np.diff(starts), chars, symbols, lines, repeats, capitals, marks]
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *(pa.array(v, pa.int64()) for v in values)],
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *_counts(batch.column(1)).flatten()],
                                          names=["id", "stratum", *COUNTS])
 
 
@@ -146,23 +151,45 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.05, erro
     return {k: c for k, c in each.items() if c is not None}
 
 
+def apply_cutoffs(measured: DataFrame, cutoffs: dict) -> DataFrame:
+    """``measured``, which has ``base_failed``, with ``failed_rules`` and ``kept``."""
+    failed = [F.when(F.coalesce(*[F.when(F.col("stratum") == s, steps > c) for (s, r), c in sorted(cutoffs.items())
+                                  if r == rule], F.lit(False)), F.lit(rule)) for rule, steps in _rules().items()]
+    return (measured.withColumn("failed_rules", F.array_compact(F.array(*failed)))
+            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
+
+
 def add_verdicts(measured: DataFrame, labels: DataFrame, base_failed, **limits) -> DataFrame:
     """``measured`` with ``base_failed`` (any boolean column), ``failed_rules`` and ``kept``.
     The cutoffs are learnt from documents that pass the base rule."""
     checked = measured.withColumn("base_failed", base_failed)
-    cutoffs = fit_cutoffs(checked.where(~F.col("base_failed")), labels, **limits)
-    failed = [F.when(F.coalesce(*[F.when(F.col("stratum") == s, steps > c) for (s, r), c in sorted(cutoffs.items())
-                                  if r == rule], F.lit(False)), F.lit(rule)) for rule, steps in _rules().items()]
-    return (checked.withColumn("failed_rules", F.array_compact(F.array(*failed)))
-            .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
+    return apply_cutoffs(checked, fit_cutoffs(checked.where(~F.col("base_failed")), labels, **limits))
+
+
+def _too_poor():
+    """Texts of under 50 words, or with over half of their words in repeated windows."""
+    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
+def _marked(labels: DataFrame) -> DataFrame:
+    return labels.where("quality is not null").select(F.col("doc_id").alias("id"), (F.col("quality") > 0).alias("good"))
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Verdicts on ``docs`` by ``labels`` (``doc_id``, ``quality`` 0 or 1). Texts of under 50 words,
     or with over half of their words in repeated windows, fail whatever the labels say."""
-    few = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    marked = labels.where("quality is not null").select(F.col("doc_id").alias("id"), (F.col("quality") > 0).alias("good"))
-    return add_verdicts(keep(measure(docs), "measures"), marked, few)
+    return add_verdicts(keep(measure(docs), "measures"), _marked(labels), _too_poor())
+
+
+def only_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps. Once the cutoffs are known each row is measured again
+    and judged where it stands, so texts are not shuffled and ids may be null or repeated."""
+    measured = keep(measure(docs), "measures").withColumn("base_failed", _too_poor())
+    cutoffs = fit_cutoffs(measured.where("not base_failed"), _marked(labels))
+    counts = F.arrow_udf(_counts, "struct<" + ", ".join(f"{c}: bigint" for c in COUNTS) + ">")
+    rows = (docs.select(F.struct("*").alias("row"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("stratum"),
+                        counts("text").alias("counts")).select("row", "stratum", "counts.*").withColumn("base_failed", _too_poor()))
+    return apply_cutoffs(rows, cutoffs).where("kept").select("row.*")
 
 
 def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -222,3 +222,13 @@ def test_empty_tables(spark, tokenizers):
     for result in (packing.pack(none, path), near_duplicates.near_duplicates(none), scoring.score(none),
                    search.search(none, none), sharding.shard(none, ["lang"], ["doc_id"])):
         assert result.count() == 0
+
+
+def test_unclosed_tags_and_comments_take_no_longer_than_others():
+    import time
+    start = time.monotonic()
+    assert html_text.visible_text("<p>Hi</p>" + "<a " * 350_000).startswith("Hi\n\n<a <a")
+    assert html_text.visible_text("Hi" + "<!x " * 250_000).startswith("Hi<!x")
+    assert time.monotonic() - start < 1
+    assert html_text.visible_text("a<!-- b <i>c</i> d") == "a" == html_text.visible_text("a<!-- b")
+    assert html_text.visible_text("<b>a</b> <!-- b --> c < d") == "a c < d"
