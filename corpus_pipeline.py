@@ -16,10 +16,8 @@ from snapharbor.llm.tables import keep, read
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules fitted to the labels. Of a repeated ``doc_id`` all rows
-    go if one is rejected."""
-    rejected = quality.judge(docs, read(spark, sf_dir, "labels")).where("not kept").select("id").distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["id"], "left_anti")
+    """Documents that pass the quality rules fitted to the labels, each row judged on its own."""
+    return quality.only_good(docs, read(spark, sf_dir, "labels"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
