@@ -31,6 +31,7 @@ from snapharbor.llm.words import as_text, scramble, word_codes
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks"]
+ROWS = 1000
 STEPS = 200  # cutoffs tried per measure, evenly spaced from 1 down to 0
 
 
@@ -55,8 +56,12 @@ def _repeated_lines(text: str) -> int:
 
 
 def _counts(column: pa.Array) -> pa.Array:
-    """The ``COUNTS`` of each text."""
-    texts = as_text(column)
+    """The ``COUNTS`` of each text, a thousand texts at a time."""
+    parts = [_count_some(as_text(column[k:k + ROWS])) for k in range(0, max(len(column), 1), ROWS)]
+    return pa.concat_arrays(parts)
+
+
+def _count_some(texts: pa.Array) -> pa.Array:
     starts, codes, distinct = word_codes(texts)
     of_word = [pc.utf8_length(distinct), *(pc.count_substring_regex(distinct, p) for p in
                                            (r"[#*$%&|<>]", r"\p{Lu}", r"[^\pL\pN]"))]
