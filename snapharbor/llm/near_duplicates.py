@@ -241,14 +241,16 @@ def one_of_each(docs: DataFrame, **options) -> DataFrame:
     changed = keep(found.where("n_shingles > 0").groupBy("key").agg(F.count("*").alias("rows"), F.first("component_id").alias("first"))
                    .withColumn("one", F.col("key") == F.col("first")).where("rows > 1 or not one").select("key", "one"),
                    "rows-to-go")
-    marks = docs.sparkSession.sparkContext.broadcast(_marks(changed.select(F.col("key").alias("id"))))
-
-    def is_marked(bit: pa.Array) -> pa.Array:
-        bit = bit.to_numpy()
-        return pa.array((marks.value[bit >> 3] >> (bit & 7) & 1).astype(bool))
-
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key")).withColumn(
-        "marked", F.arrow_udf(is_marked, "boolean")(_mark("key")))
+    # as many bits as the candidates' marks have, in pieces of 4 KB of which each row meets one
+    bit = _mark("key") + 1
+    bits = keep(changed.groupBy(F.bitmap_bucket_number(bit).alias("piece"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")), "marks")
+    at = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    rows = (rows.join(F.broadcast(bits), F.bitmap_bucket_number(bit) == F.col("piece"), "left")
+            .select("row", "key", marked.alias("marked")))
     doubtful = rows.where("marked").join(changed, "key", "left")
     repeated = doubtful.where("one").groupBy("key").agg(F.first("row").alias("row"))
     return (rows.where("not marked").select("row.*").union(doubtful.where("one is null").select("row.*"))
