@@ -36,6 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REGION = 1000   # sets compared in one task
 PIVOTS = 8
+SAMPLED = 16    # 64ths of all runs that tell most sets without neighbours apart
 MARKS = 1 << 25  # bits sent to every task (4 MB) to tell most texts without candidates apart
 
 
@@ -45,15 +46,15 @@ def _lists(sets: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
 
 
-def _sets(size: int, quarters: int):
-    """Per document its set's size and identity, with so many quarters of its hashes, the lowest first."""
+def _sets(size: int, share: int):
+    """Per document its set's size and identity, with ``share`` 64ths of its hashes, the lowest first."""
     def run(batches):
         for batch in batches:
             texts = as_text(batch.column(1))
             for k in range(0, max(len(texts), 1), 1000):
                 sets = shingle_sets(texts[k:k + 1000], size)
                 names = np.fromiter((xxhash.xxh3_64_intdigest(x.tobytes()) for x in sets), np.uint64, len(sets))
-                kept = sets if quarters == 4 else [x[:np.searchsorted(x, np.uint64(quarters << 62))] for x in sets]
+                kept = sets if share == 64 else [x[:np.searchsorted(x, np.uint64(share << 58))] for x in sets]
                 yield pa.record_batch({"id": batch.column(0)[k:k + 1000], "n": pa.array([len(x) for x in sets], pa.int64()),
                                        "set_id": pa.array(names.view(np.int64)), "runs": _lists(kept)})
     return run
@@ -79,7 +80,7 @@ def _marked_sets(size: int, marks):
         for batch in batches:
             bit = batch.column(2).to_numpy()
             yield batch.filter(pa.array((marks.value[bit >> 3] >> (bit & 7) & 1).astype(bool)))
-    return lambda batches: _sets(size, 4)(marked(batches))
+    return lambda batches: _sets(size, 64)(marked(batches))
 
 
 def _shared(n: Column, percent: int) -> Column:
@@ -209,7 +210,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     schema = f"id {kind}, n bigint, set_id bigint, runs array<bigint>"
     sizes = keep(rows.mapInArrow(_sets(size, 0), schema).drop("runs"), "set-sizes")
     # the runs are made again instead of stored: they would take half the space of the texts
-    some = keep(_survivors(sizes, rows.mapInArrow(_sets(size, 1), schema), percent), "candidates")
+    some = keep(_survivors(sizes, rows.mapInArrow(_sets(size, SAMPLED), schema), percent), "candidates")
     # Texts stay where they are: only sets are shuffled, those of candidates and of the few other
     # ids that share a bit with one.
     marks = docs.sparkSession.sparkContext.broadcast(_marks(some))
