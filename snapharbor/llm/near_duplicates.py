@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from snapharbor.llm.components import components
 from snapharbor.llm.tables import keep, read
-from snapharbor.llm.words import as_text, shingle_sets
+from snapharbor.llm.words import as_text, release_memory, shingle_sets
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -57,6 +57,8 @@ def _sets(size: int, share: int):
                 kept = sets if share == 64 else [x[:np.searchsorted(x, np.uint64(share << 58))] for x in sets]
                 yield pa.record_batch({"id": batch.column(0)[k:k + 1000], "n": pa.array([len(x) for x in sets], pa.int64()),
                                        "set_id": pa.array(names.view(np.int64)), "runs": _lists(kept)})
+            batch = texts = sets = kept = None
+            release_memory()
     return run
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapharbor.llm.tables import keep, read
-from snapharbor.llm.words import as_text, scramble, word_codes
+from snapharbor.llm.words import as_text, release_memory, scramble, word_codes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -58,6 +58,7 @@ def _repeated_lines(text: str) -> int:
 def _counts(column: pa.Array) -> pa.Array:
     """The ``COUNTS`` of each text, a thousand texts at a time."""
     parts = [_count_some(as_text(column[k:k + ROWS])) for k in range(0, max(len(column), 1), ROWS)]
+    release_memory()
     return pa.concat_arrays(parts)
 
 

@@ -87,6 +87,11 @@ def lookup_runs(lengths: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return np.repeat(ends[codes] - sizes - (done - sizes), sizes) + np.arange(done[-1] if len(done) else 0)
 
 
+def release_memory() -> None:
+    """Give back what Arrow holds for later use; a worker stays alive, idle, beside the next stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def worker_cache(name: str) -> dict:
     """A dict that lives as long as this Python worker, so that later tasks reuse its entries."""
     return vars(sys).setdefault(f"_snapharbor_{name}", {})
