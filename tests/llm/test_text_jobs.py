@@ -120,6 +120,14 @@ def test_search_equals_scoring_everything(spark, varied, monkeypatch):
         assert got[q] == pytest.approx(sorted((s for s in scores if s > 0), reverse=True)[:5], abs=1e-5)
 
 
+def test_search_ranks_ties_by_id_and_finds_rows_without_one(spark):
+    rows = [(3, "red fox"), (1, "red fox"), (None, "red fox"), (2, "blue whale"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = search.search(docs, docs, k=3).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.doc_id) for r in got] == [(1, 1), (1, 3), (1, None), (2, 2), (3, 1), (3, 3), (3, None)]
+    assert search.search(docs.limit(0), docs.limit(0)).collect() == []
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "und.34@mail7.example.com 97.51.17.173 4539578763621486 2015-03-28 30.02.2015 +1 (017) 555-7713 v2.0.1"
     rows = pseudonyms.pseudonymise(table(spark, [text, "x " + text, None, ""]), "key").collect()
