@@ -67,7 +67,8 @@ def on_curve(df: DataFrame, columns: Sequence[str]) -> Column:
         raise ValueError("one to four columns")
     cuts = [i / (1 << BITS) for i in range(1, 1 << BITS)]
     strings = {c for c in columns if df.schema[c].dataType.simpleString() == "string"}
-    value = lambda c: F.col(c) if c in strings else F.col(c).cast("double")
+    dates = {c for c in columns if df.schema[c].dataType.simpleString() == "date"}
+    value = lambda c: F.col(c) if c in strings else (F.unix_date(c) if c in dates else F.col(c)).cast("double")
     numbers = [c for c in columns if c not in strings]
     edges = {c: _string_edges(df, c) for c in strings}
     if numbers:

@@ -51,10 +51,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
 
     ``rules`` has ``host``, ``path`` and ``verdict``. The longest rule wins, among equals the one with
     the greater key. A null address, or one without ``://``, has an empty host that no rule fits.
-    Repeated rows are judged alike; columns of ``pages`` named like a result are replaced.
+    Repeated rows are judged alike; columns of ``pages`` named like a result are replaced. An empty table
+    of pages gives an empty result, one of rules fits nothing.
     """
     host, path = host_and_path(F.col(url_col))
-    cut = pages.withColumns({"host": host, "path": path}).drop("rule", "verdict")
+    cut = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
     longest = rules.agg(F.max(F.size(F.split("host", "[.]", -1)))).first()[0] or 0
     labels = F.reverse(F.split("host", "[.]", -1))
     asked = (cut.select("host", "path").where("host != ''").distinct()
@@ -74,13 +75,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", otherwi
     fits = F.filter(F.coalesce("last", "before"), lambda r: F.col("key").startswith(r["key"]))
     found = (swept.select("host", "path", F.array_max(fits).alias("best")).groupBy("host", "path")
              .agg(F.max("best").alias("best")).where("best is not null"))
-    return (cut.join(found, ["host", "path"], "left")
-            .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.verdict", F.lit(otherwise))})
-            .drop("best"))
+    others = [F.col("page").getField(c).alias(c) for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    return cut.join(found, ["host", "path"], "left").select(
+        *others, "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
 
 
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's address against ``RULES``."""
-    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    rules = spark.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(host).alias("host"), F.lit(path).alias("path"), F.lit(verdict).alias("verdict"))
+        for host, path, verdict in RULES])))
     pages = read(spark, tables_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
