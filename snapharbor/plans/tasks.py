@@ -22,6 +22,7 @@ SLICE_TO = 1455408000
 SLICE_STRIDE = 600
 
 MAX_QUERY_CHARS = 255
+TITLE_PARTS = 16  # tasks that share the titles of one word
 ALPHABET = "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -219,21 +220,30 @@ def query_task_table(plan: DataFrame) -> DataFrame:
 def query_match(tasks: DataFrame, catalog: DataFrame) -> DataFrame:
     """(task_id, photo_id) for photos whose title holds every word of a phrase task.
 
-    Each query probes the words of the titles with its rarest word only, and the few photos found
-    are then checked for the others. Common words never drive a join, and word lists are only read
-    where they are checked, never copied along with each word.
+    Each query meets the titles that hold its rarest word, which bring their other words along, so a
+    match is checked and returned where it is found. The matches may far outnumber both inputs; they
+    are never shuffled. Each is found once: a photo's titles travel together, and of several queries
+    stored under one task the first that fits counts.
     """
-    queries = (tasks.where(F.col("kind") == "query").select("task_id", tokens("query").alias("qt"))
-               .where(F.size("qt") > 0))
-    titles = catalog.select("photo_id", tokens("title").alias("tt")).where(F.size("tt") > 0)
-    postings = titles.select("photo_id", F.explode("tt").alias("token"))
-    freq = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    qtok = queries.select("task_id", "qt", F.explode("qt").alias("token"))
-    rarest = (qtok.join(freq, "token").groupBy("task_id", "qt")
-              .agg(F.min_by("token", F.struct("df", "token")).alias("token")))
-    found = postings.join(rarest, "token").select("task_id", "qt", "photo_id").distinct()
-    return (found.join(titles, "photo_id").where(F.size(F.array_except("qt", "tt")) == 0)
-            .select("task_id", "photo_id").distinct())
+    queries = (tasks.where(F.col("kind") == "query").select("task_id", F.sort_array(tokens("query")).alias("qt"))
+               .where(F.size("qt") > 0).groupBy("task_id").agg(F.sort_array(F.collect_set("qt")).alias("_all"))
+               .select("task_id", "_all", F.posexplode("_all").alias("_n", "qt"))
+               .select("task_id", "qt", F.slice("_all", F.lit(1), F.col("_n")).alias("earlier")))
+    titles = (catalog.where(F.col("photo_id").isNotNull()).select("photo_id", tokens("title").alias("tt"))
+              .where(F.size("tt") > 0))
+    freq = titles.select(F.explode("tt").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    rarest = (queries.select("task_id", "qt", "earlier", F.explode("qt").alias("token")).join(freq, "token", "left")
+              .groupBy("task_id", "qt", "earlier")
+              .agg(F.min_by("token", F.struct(F.coalesce("df", F.lit(0)).alias("df"), "token")).alias("token")))
+    # A frequent word's titles are dealt out over several tasks, each of which gets its queries.
+    rarest = rarest.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(TITLE_PARTS - 1))))
+    photos = (titles.groupBy("photo_id").agg(F.collect_set("tt").alias("titles"))
+              .select("photo_id", "titles", F.pmod(F.xxhash64("photo_id"), F.lit(TITLE_PARTS)).cast("int").alias("_part"),
+                      F.explode(F.array_distinct(F.flatten("titles"))).alias("token")))
+    fits = lambda words: F.exists("titles", lambda title: F.size(F.array_except(words, title)) == 0)
+    return (photos.join(rarest, ["token", "_part"])
+            .where(((F.size("qt") == 1) | fits(F.col("qt"))) & ~F.exists("earlier", fits))
+            .select("task_id", "photo_id"))
 
 
 # --- yield ----------------------------------------------------------------------------------------

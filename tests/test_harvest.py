@@ -91,6 +91,18 @@ def test_query_match_equals_brute_force(spark, sf01):
     assert got == expect
 
 
+def test_query_match_returns_each_match_once_without_shuffling_matches(spark):
+    ts = spark.createDataFrame([(1, "query", "Red fox"), (1, "query", "fox"), (1, "query", "fox"), (2, "query", "fox zebra"),
+                                (3, "query", "snow red"), (4, "time", "fox"), (5, "query", None)], "task_id bigint, kind string, query string")
+    cat = spark.createDataFrame([(7, "red FOX"), (7, "fox, red; snow"), (8, "a fox"), (9, "red"), (9, "snow"), (10, None)],
+                                "photo_id bigint, title string")
+    found = tasks.query_match(ts, cat)
+    assert sorted(map(tuple, found.collect())) == [(1, 7), (1, 8), (3, 7)]
+    # Matches may far outnumber both tables, so nothing regroups them after the join that finds them.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[:plan.index("Join")]
+
+
 def test_failure_summary_zones(spark):
     lines = ["Sun Aug 30 02:06:24 PDT 2015 - h1: EXIT DUE TO ERROR:  - download",
              "Mon Dec 14 15:33:01 PST 2015 - h1: EXIT DUE TO ERROR:  - download",
