@@ -5,8 +5,10 @@ import math
 import os
 import random
 import re
+import types
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from snapharbor.llm import (bpe, html_text, near_duplicates, packing, pseudonyms, quality, scoring, search, sharding,
@@ -128,6 +130,18 @@ def test_search_ranks_ties_by_id_and_finds_rows_without_one(spark):
     assert search.search(docs.limit(0), docs.limit(0)).collect() == []
 
 
+def test_search_returns_the_best_of_all_shards_of_a_task(monkeypatch):
+    monkeypatch.setattr(search, "SHARD", 5)
+    texts = ["red fox " + "snow " * (i % 7) for i in range(30)]
+    batch = pa.record_batch({"doc_id": pa.array([None, *range(1, 30)], pa.int64()), "text": pa.array(texts)})
+    index = list(search._index([batch]))
+    assert len(index) == 6
+    fox = search.word_hashes(pa.array(["fox"])).view("int64")
+    asked = search.Queries(pa.table({"query": [9], "term": [fox.tolist()], "w": [[1.0]]}))
+    found = pa.Table.from_batches(search._ask(types.SimpleNamespace(value=asked), 4.0, 3)(index)).to_pylist()
+    assert [r["doc_id"] for r in found] == [7, 14, 21] and {r["query_id"] for r in found} == {9}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     text = "und.34@mail7.example.com 97.51.17.173 4539578763621486 2015-03-28 30.02.2015 +1 (017) 555-7713 v2.0.1"
     rows = pseudonyms.pseudonymise(table(spark, [text, "x " + text, None, ""]), "key").collect()
