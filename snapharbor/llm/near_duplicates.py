@@ -37,6 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 REGION = 1000   # sets compared in one task
 PIVOTS = 8
 SAMPLED = 16    # 64ths of all runs that tell most sets without neighbours apart
+DROPPED = 24    # lowest bits of a run's hash that are not shuffled
 MARKS = 1 << 25  # bits sent to every task (4 MB) to tell most texts without candidates apart
 
 
@@ -90,9 +91,15 @@ def _shared(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / 100)
 
 
+def _short(runs: str) -> Column:
+    """A row per run with the highest bits of its hash, which take less room in a shuffle. Where two runs
+    look the same for it, a few more sets are compared in the end, whole; no link is lost."""
+    return F.explode(F.transform(runs, lambda run: run.bitwiseAND(F.lit(-1 << DROPPED)))).alias("run")
+
+
 def _survivors(sizes: DataFrame, some_runs: DataFrame, percent: int) -> DataFrame:
     """One document of each set that may have a link, going by ``some_runs`` of all sets."""
-    runs = some_runs.select("set_id", F.explode("runs").alias("run"))
+    runs = some_runs.select("set_id", _short("runs"))
     alone = (runs.groupBy("run").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
              .where("set_id = other").groupBy("set_id").agg(F.count("*").alias("alone")))
     sets = sizes.where("n > 0").groupBy("set_id").agg(F.min("id").alias("id"), F.max("n").alias("n"))
@@ -102,7 +109,7 @@ def _survivors(sizes: DataFrame, some_runs: DataFrame, percent: int) -> DataFram
 
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
     """``sets`` that share one of their rarest runs with another, with ``region``."""
-    runs = sets.select("set_id", "n", F.explode("runs").alias("run"))
+    runs = sets.select("set_id", "n", _short("runs"))
     common = runs.groupBy("run").agg(F.count("*").alias("sets")).where("sets > 1")
     ordered = (runs.join(common, "run").groupBy("set_id", "n")
                .agg(F.sort_array(F.collect_list(F.struct("sets", "run"))).alias("runs")))

@@ -107,6 +107,15 @@ def test_exact_binomial_chance():
     assert quality.choose_cutoff({0: 20}, {50: 10}, 0.01, 0.01) is None
 
 
+def test_near_duplicates_stay_exact_when_short_hashes_of_runs_collide(spark, monkeypatch):
+    # Made-up texts of thirty words: each group of three differs in its last word only.
+    docs = table(spark, [" ".join(f"w{i // 3}x{k}" for k in range(29)) + f" end{i}" for i in range(60)])
+    for dropped in (24, 58):
+        monkeypatch.setattr(near_duplicates, "DROPPED", dropped)
+        got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+        assert got == {i: i // 3 * 3 for i in range(60)}
+
+
 def test_search_equals_scoring_everything(spark, varied, monkeypatch):
     monkeypatch.setattr(search, "SHARD", 50)
     docs = table(spark, varied).dropDuplicates(["doc_id"])
