@@ -63,9 +63,9 @@ def _sets(size: int, share: int):
     return run
 
 
-def _marks(ids: DataFrame) -> np.ndarray:
-    """``MARKS`` bits, packed, with those set that the ids hash to."""
-    parts = (ids.select((_mark("id") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+def _marks(bits: DataFrame) -> np.ndarray:
+    """``MARKS`` bits, packed, with those set whose numbers the only column of ``bits`` holds."""
+    parts = (bits.toDF("bit").select((F.col("bit") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
     marks = np.zeros((MARKS >> 15, 4096), np.uint8)
     for part in parts:
@@ -77,13 +77,35 @@ def _mark(name: str) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(MARKS))
 
 
-def _marked_sets(size: int, marks):
-    """Whole sets of the rows whose third column names a set bit of the broadcast ``marks``."""
-    def marked(batches):
+def _set_mark(name: str) -> Column:
+    return F.col(name).bitwiseAND(F.lit(MARKS - 1))
+
+
+def _marked(marks: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    return (marks[bit >> 3] >> (bit & 7) & 1).astype(bool)
+
+
+def _marked_sets(size: int, ids, sets):
+    """Whole sets of the rows whose third column names a set bit of the broadcast ``ids``, if ``sets`` has
+    the set's bit too; a set comes once from each task."""
+    def run(batches):
+        some, seen = (batch.filter(pa.array(_marked(ids.value, batch.column(2).to_numpy()))) for batch in batches), set()
+        for batch in _sets(size, 64)(some):
+            names = batch["set_id"].to_numpy()
+            wanted = _marked(sets.value, names & (MARKS - 1))
+            for k in np.flatnonzero(wanted).tolist():
+                wanted[k] = names[k] not in seen
+                seen.add(names[k])
+            yield batch.filter(pa.array(wanted))
+    return run
+
+
+def _only_marked(sets):
+    """The rows whose ``set_id`` has its bit set in the broadcast ``sets``."""
+    def run(batches):
         for batch in batches:
-            bit = batch.column(2).to_numpy()
-            yield batch.filter(pa.array((marks.value[bit >> 3] >> (bit & 7) & 1).astype(bool)))
-    return lambda batches: _sets(size, 64)(marked(batches))
+            yield batch.filter(pa.array(_marked(sets.value, batch["set_id"].to_numpy() & (MARKS - 1))))
+    return run
 
 
 def _shared(n: Column, percent: int) -> Column:
@@ -108,19 +130,25 @@ def _survivors(sizes: DataFrame, some_runs: DataFrame, percent: int) -> DataFram
 
 
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
-    """``sets`` that share one of their rarest runs with another, with ``region``."""
-    runs = sets.select("set_id", "n", _short("runs"))
+    """``set_id``, ``runs`` and ``region`` of the ``sets`` that share one of their rarest runs with another.
+
+    Until those are known only short hashes travel, each with its row's number, which takes less room in a
+    shuffle than ``set_id``. A run's frequency and hash share one number, so the rarest sort first."""
+    runs = sets.select("row", _short("runs"))
     common = runs.groupBy("run").agg(F.count("*").alias("sets")).where("sets > 1")
-    ordered = (runs.join(common, "run").groupBy("set_id", "n")
-               .agg(F.sort_array(F.collect_list(F.struct("sets", "run"))).alias("runs")))
+    ranked = F.shiftleft(F.least("sets", F.lit((1 << DROPPED - 1) - 1)), 64 - DROPPED).bitwiseOR(F.shiftrightunsigned("run", DROPPED))
+    ordered = (runs.join(common, "run").groupBy("row").agg(F.sort_array(F.collect_list(ranked)).alias("runs"))
+               .join(sets.select("row", "set_id", "n"), "row"))
     spare = F.size("runs") - _shared(F.col("n"), percent) + 1
-    first = keep(ordered.where(spare > 0).select("set_id", F.explode(F.slice("runs", F.lit(1), spare.cast("int"))).alias("r"))
-                 .select("set_id", "r.run"), "first-runs")
+    first = keep(ordered.where(spare > 0).select("set_id", F.explode(F.slice("runs", F.lit(1), spare.cast("int"))).alias("run")),
+                 "first-runs")
     hubs = first.groupBy("run").agg(F.min("set_id").alias("hub"), F.count("*").alias("sets")).where("sets > 1")
     linked = first.join(hubs, "run").select("set_id", "hub")
     roots = components(linked)
     members = roots.union(roots.select("root", "root").distinct()).toDF("set_id", "region")
-    return sets.join(members, "set_id")
+    marks = sets.sparkSession.sparkContext.broadcast(_marks(members.select(_set_mark("set_id"))))
+    whole = sets.select("set_id", "runs")
+    return whole.mapInArrow(_only_marked(marks), whole.schema).join(members, "set_id").dropDuplicates(["set_id"])
 
 
 def _split(regions: DataFrame, percent: int) -> DataFrame:
@@ -220,13 +248,13 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     sizes = keep(rows.mapInArrow(_sets(size, 0), schema).drop("runs"), "set-sizes")
     # the runs are made again instead of stored: they would take half the space of the texts
     some = keep(_survivors(sizes, rows.mapInArrow(_sets(size, SAMPLED), schema), percent), "candidates")
-    # Texts stay where they are: only sets are shuffled, those of candidates and of the few other
-    # ids that share a bit with one.
-    marks = docs.sparkSession.sparkContext.broadcast(_marks(some))
-    whole = rows.withColumn("mark", _mark("id")).mapInArrow(_marked_sets(size, marks), schema)
-    sets = keep(whole.join(some.withColumnRenamed("id", "chosen"), "set_id").where("id = chosen")
-                .dropDuplicates(["set_id"]).select("set_id", "n", "runs"), "sets")
-    regions = _split(keep(_regions(sets, percent).select("set_id", "runs", "region"), "regions"), percent)
+    # Texts and whole sets stay where they are: those of candidates, and of the very few others that share
+    # both bits with one, which find no link.
+    send = docs.sparkSession.sparkContext.broadcast
+    whole = (rows.where("id is not null").withColumn("mark", _mark("id"))
+             .mapInArrow(_marked_sets(size, send(_marks(some.select(_mark("id")))), send(_marks(some.select(_set_mark("set_id"))))), schema))
+    sets = keep(whole.select(F.monotonically_increasing_id().alias("row"), "set_id", "n", "runs"), "sets")
+    regions = _split(keep(_regions(sets, percent), "regions"), percent)
     links = regions.groupBy("region").applyInArrow(_compare(percent), "a bigint, b bigint")
     roots = components(links)
     firsts = sizes.groupBy("set_id").agg(F.min("id").alias("first"))

@@ -116,6 +116,21 @@ def test_near_duplicates_stay_exact_when_short_hashes_of_runs_collide(spark, mon
         assert got == {i: i // 3 * 3 for i in range(60)}
 
 
+def test_only_sets_with_a_link_in_sight_are_shuffled_whole(spark, monkeypatch):
+    # Made-up texts of thirty words: the first two differ in their last word only.
+    docs = table(spark, [" ".join(f"w{max(i, 1)}x{k}" for k in range(29)) + f" end{i}" for i in range(40)])
+    plans, keep = {}, near_duplicates.keep
+
+    def watched(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return keep(df, purpose)
+
+    monkeypatch.setattr(near_duplicates, "keep", watched)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: 0 if i == 1 else i for i in range(40)}
+    assert "hashpartitioning" not in plans["sets"]
+
+
 def test_search_equals_scoring_everything(spark, varied, monkeypatch):
     monkeypatch.setattr(search, "SHARD", 50)
     docs = table(spark, varied).dropDuplicates(["doc_id"])
