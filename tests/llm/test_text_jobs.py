@@ -131,6 +131,15 @@ def test_only_sets_with_a_link_in_sight_are_shuffled_whole(spark, monkeypatch):
     assert "hashpartitioning" not in plans["sets"]
 
 
+def test_search_multiplies_matrices_for_frequent_words_only():
+    texts = [f"the word{i} of{i % 3}" for i in range(200)]
+    batch = pa.record_batch({"doc_id": pa.array(range(200)), "text": pa.array(texts)})
+    row = next(search._index([batch])).to_struct_array()[0]
+    shard = search.Shard({n: row[n].as_py() if n in ("docs", "times") else row[n].values if n == "ids"
+                          else row[n].values.to_numpy() for n in row}, 3.0)
+    assert shard.rows.shape[1] == 4  # the, of0, of1, of2
+
+
 def test_search_equals_scoring_everything(spark, varied, monkeypatch):
     monkeypatch.setattr(search, "SHARD", 50)
     docs = table(spark, varied).dropDuplicates(["doc_id"])
