@@ -100,12 +100,18 @@ def _marked_sets(size: int, ids, sets):
     return run
 
 
-def _only_marked(sets):
-    """The rows whose ``set_id`` has its bit set in the broadcast ``sets``."""
-    def run(batches):
-        for batch in batches:
-            yield batch.filter(pa.array(_marked(sets.value, batch["set_id"].to_numpy() & (MARKS - 1))))
-    return run
+def _pieces(ids: DataFrame, bit: Column) -> DataFrame:
+    """As many bits as ``_marks``, with each row's ``bit`` set, in pieces of 4 KB of which a row meets one."""
+    return (ids.groupBy(F.bitmap_bucket_number(bit + 1).alias("piece"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit + 1)).alias("bits")))
+
+
+def _with_marks(rows: DataFrame, pieces: DataFrame, bit: Column) -> DataFrame:
+    """``rows`` with ``marked``: whether their ``bit`` is set. They are not shuffled."""
+    at = F.bitmap_bit_position(bit + 1)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(pieces), F.bitmap_bucket_number(bit + 1) == F.col("piece"), "left")
+            .withColumn("marked", F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))).drop("piece", "bits"))
 
 
 def _shared(n: Column, percent: int) -> Column:
@@ -146,9 +152,9 @@ def _regions(sets: DataFrame, percent: int) -> DataFrame:
     linked = first.join(hubs, "run").select("set_id", "hub")
     roots = components(linked)
     members = roots.union(roots.select("root", "root").distinct()).toDF("set_id", "region")
-    marks = sets.sparkSession.sparkContext.broadcast(_marks(members.select(_set_mark("set_id"))))
-    whole = sets.select("set_id", "runs")
-    return whole.mapInArrow(_only_marked(marks), whole.schema).join(members, "set_id").dropDuplicates(["set_id"])
+    bit = _set_mark("set_id")
+    whole = _with_marks(sets.select("set_id", "runs"), _pieces(members, bit), bit).where("marked").drop("marked")
+    return whole.join(members, "set_id").dropDuplicates(["set_id"])
 
 
 def _split(regions: DataFrame, percent: int) -> DataFrame:
@@ -251,9 +257,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     # Texts and whole sets stay where they are: those of candidates, and of the very few others that share
     # both bits with one, which find no link.
     send = docs.sparkSession.sparkContext.broadcast
+    ids, names = send(_marks(some.select(_mark("id")))), send(_marks(some.select(_set_mark("set_id"))))
     whole = (rows.where("id is not null").withColumn("mark", _mark("id"))
-             .mapInArrow(_marked_sets(size, send(_marks(some.select(_mark("id")))), send(_marks(some.select(_set_mark("set_id"))))), schema))
+             .mapInArrow(_marked_sets(size, ids, names), schema))
     sets = keep(whole.select(F.monotonically_increasing_id().alias("row"), "set_id", "n", "runs"), "sets")
+    ids.destroy()
+    names.destroy()
     regions = _split(keep(_regions(sets, percent), "regions"), percent)
     links = regions.groupBy("region").applyInArrow(_compare(percent), "a bigint, b bigint")
     roots = components(links)
@@ -279,16 +288,8 @@ def one_of_each(docs: DataFrame, **options) -> DataFrame:
     changed = keep(found.where("n_shingles > 0").groupBy("key").agg(F.count("*").alias("rows"), F.first("component_id").alias("first"))
                    .withColumn("one", F.col("key") == F.col("first")).where("rows > 1 or not one").select("key", "one"),
                    "rows-to-go")
-    # as many bits as the candidates' marks have, in pieces of 4 KB of which each row meets one
-    bit = _mark("key") + 1
-    bits = keep(changed.groupBy(F.bitmap_bucket_number(bit).alias("piece"))
-                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")), "marks")
-    at = F.bitmap_bit_position(bit)
-    byte = F.conv(F.hex(F.substring("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    rows = (rows.join(F.broadcast(bits), F.bitmap_bucket_number(bit) == F.col("piece"), "left")
-            .select("row", "key", marked.alias("marked")))
+    bits = keep(_pieces(changed, _mark("key")), "marks")
+    rows = _with_marks(docs.select(F.struct("*").alias("row"), key.alias("key")), bits, _mark("key"))
     doubtful = rows.where("marked").join(changed, "key", "left")
     repeated = doubtful.where("one").groupBy("key").agg(F.first("row").alias("row"))
     return (rows.where("not marked").select("row.*").union(doubtful.where("one is null").select("row.*"))
